@@ -8,6 +8,8 @@ Text = Column | str
 # The accented letters of Portuguese and their base letters, position by position.
 ACCENTED_LETTERS = "áàâãäçéèêëíìîïñóòôõöúùûü"
 BASE_LETTERS = "aaaaaceeeeiiiinooooouuuu"
+# The same accents as separate marks: grave, acute, circumflex, tilde, diaeresis and cedilla.
+ACCENT_MARKS = "\u0300\u0301\u0302\u0303\u0308\u0327"
 
 
 def or_empty(text: Text) -> Column:
@@ -42,9 +44,8 @@ def search_form(text: Text) -> Column:
 
 def plain_words(text: Text) -> Column:
     """Lower-case words without accents or punctuation, one space apart."""
-    unaccented = F.translate(F.lower(text), ACCENTED_LETTERS, BASE_LETTERS)
-    without_marks = F.regexp_replace(unaccented, r"\p{M}+", "")
-    return F.trim(F.regexp_replace(without_marks, r"[^\p{L}\p{N}]+", " "))
+    unaccented = F.translate(F.lower(text), ACCENTED_LETTERS + ACCENT_MARKS, BASE_LETTERS)
+    return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " "))
 
 
 def trigrams(text: Text) -> Column:

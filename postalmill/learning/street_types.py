@@ -1,33 +1,50 @@
 """Predicting a street's type from its name.
 
-The model backs off from specific to general views of a name: the whole name, its first word, the
-ending of that word, its shape, and at last nothing. The first view that training saw often enough
-decides. The model is a table of counts, so neither vocabulary nor types need fit on one machine.
+The model backs off from specific to general views of a name: its first word, the ending of that
+word, the shape of the whole name, and at last nothing. The first view that training saw often
+enough decides. The model is a table of counts, so neither vocabulary nor types need fit on one
+machine. Learning and measuring work on a tally, which is far smaller than the street table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postalmill.functions.text import or_empty, search_form
 from postalmill.learning.holdout import is_held_out, share
 from postalmill.operators.joins import spread_join
+from postalmill.sources.batches import materialize
 
 MIN_SUPPORT = 10
-_ANY_NAME = 4
+
+_FEATURES = ("first_word", "shape")
+_ANY_NAME = 3
 
 
 def examples(streets: DataFrame) -> DataFrame:
-    """Each street row with its `known_type`, if any, and whether it is `held_out`."""
-    known_type = search_form("tlo_tx").alias("known_type")
-    return streets.select("log_nu", "log_no", known_type, is_held_out("log_nu").alias("held_out"))
+    """Each street row with its `known_type`, whether it is `held_out`, and its name's features."""
+    pattern = F.regexp_replace(F.lower(F.trim(or_empty("log_no"))), "[0-9]+", "9")
+    return streets.select(
+        "log_nu",
+        "log_no",
+        search_form("tlo_tx").alias("known_type"),
+        is_held_out("log_nu").alias("held_out"),
+        # The space stays on, so that a word that leads a name differs from one that is all of it.
+        F.regexp_extract(pattern, "^[^ ]* ?", 0).alias("first_word"),
+        F.regexp_replace(pattern, "[^ 9]{4,}", "w").alias("shape"),
+    )
+
+
+def tally(rows: DataFrame) -> DataFrame:
+    """How many `examples` there are of each kind."""
+    return materialize(rows.groupBy(*_FEATURES, "known_type", "held_out").count()).read()
 
 
-def train(rows: DataFrame) -> DataFrame:
-    """From `examples`, the commonest type and its smoothed share for each well-supported view."""
-    training = rows.where(F.col("known_type").isNotNull() & ~F.col("held_out"))
+def train(kinds: DataFrame) -> DataFrame:
+    """From a `tally`, the commonest type and its smoothed share for each well-supported view."""
+    training = kinds.where(F.col("known_type").isNotNull() & ~F.col("held_out"))
     commonest = F.min(F.struct(-F.col("n_rows"), "known_type"))["known_type"]
     return (
-        _with_views(training.groupBy("log_no", "known_type").count())
+        _with_views(training)
         .groupBy("level", "view", "known_type")
         .agg(F.sum("count").alias("n_rows"))
         .groupBy("level", "view")
@@ -40,47 +57,35 @@ def train(rows: DataFrame) -> DataFrame:
     )
 
 
-def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted_type` and `confidence`, worked out once for each distinct `log_no`."""
-    views = _with_views(rows.select("log_no").distinct())
-    verdicts = (
-        spread_join(views, model, ["level", "view"], "inner")
-        .groupBy("log_no")
-        .agg(F.min(F.struct("level", "predicted_type", "confidence")).alias("verdict"))
-    )
-    return spread_join(rows, verdicts, ["log_no"], nulls_equal=True).select(
-        *rows.columns,
-        "verdict.predicted_type",
-        F.coalesce("verdict.confidence", F.lit(0.0)).alias("confidence"),
+def verdicts(kinds: DataFrame, model: DataFrame) -> DataFrame:
+    """The model's `predicted_type` and `confidence` for each combination of features in a `tally`."""
+    best = (
+        spread_join(_with_views(kinds), model, ["level", "view"], "inner")
+        .groupBy(*_FEATURES)
+        .agg(F.min(F.struct("level", "predicted_type", "confidence")).alias("best"))
     )
+    return materialize(best.select(*_FEATURES, "best.predicted_type", "best.confidence")).read()
+
 
+def predict(rows: DataFrame, answers: DataFrame) -> DataFrame:
+    """`examples` with their `verdicts` in place of their features."""
+    return spread_join(rows, answers, _FEATURES).drop(*_FEATURES).fillna(0.0, "confidence")
 
-def evaluate(predictions: DataFrame, model: DataFrame) -> DataFrame:
+
+def evaluate(kinds: DataFrame, answers: DataFrame, model: DataFrame) -> DataFrame:
     """One row with the held-out accuracy, beside that of always answering the commonest type."""
     default = model.where(F.col("level") == _ANY_NAME).first()
     commonest = F.lit(default.predicted_type if default else None).cast("string")
-    known = F.col("known_type")
-    return predictions.where(F.col("held_out") & known.isNotNull()).agg(
-        F.count("*").alias("n_held_out"),
-        share(known == F.col("predicted_type")).alias("accuracy"),
+    known, n_rows = F.col("known_type"), F.col("count")
+    return predict(kinds.where(F.col("held_out") & known.isNotNull()), answers).agg(
+        F.coalesce(F.sum(n_rows), F.lit(0)).alias("n_held_out"),
+        share(known == F.col("predicted_type"), n_rows).alias("accuracy"),
         commonest.alias("commonest_type"),
-        share(known == commonest).alias("commonest_type_accuracy"),
+        share(known == commonest, n_rows).alias("commonest_type_accuracy"),
     )
 
 
-def _with_views(names: DataFrame) -> DataFrame:
-    """One row per `view` of each name. A lower `level` is more specific."""
-    name = or_empty(search_form("log_no"))
-    pattern = F.regexp_replace(name, "[0-9]+", "9")
-    # The space stays on, so that a word that leads a name differs from one that is the whole name.
-    first_word = F.regexp_extract("_pattern", "^[^ ]* ?", 0)
-    views: list[Column] = [
-        F.col("_name"),
-        first_word,
-        F.right(first_word, F.lit(4)),
-        F.regexp_replace("_pattern", r"\p{L}{4,}", "w"),
-        F.lit(""),
-    ]
-    return names.withColumns({"_name": name, "_pattern": pattern}).select(
-        *names.columns, F.posexplode(F.array(*views)).alias("level", "view")
-    )
+def _with_views(kinds: DataFrame) -> DataFrame:
+    """One row per `view` of a name. A lower `level` is more specific."""
+    views = F.array("first_word", F.right("first_word", F.lit(4)), "shape", F.lit(""))
+    return kinds.select("*", F.posexplode(views).alias("level", "view"))

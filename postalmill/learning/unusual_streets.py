@@ -1,94 +1,114 @@
 """Finding street rows that look wrong, so that people can check them before publication.
 
 Every row has traits: the sector of its code, its state, how its name is written, and whether the
-locality and district tables agree with it. Training counts which values are usual, for most traits
-within each locality. A value's surprise is how much rarer it is than the commonest, in bits.
-Names are also judged by their least likely letter, given the two letters before it.
+locality and district tables agree with it. Training counts which values are usual, within each
+locality or overall. A value's surprise is how much rarer it is than the commonest, in bits.
+The words of a name are also judged by their least likely letter, given the two letters before it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmill.functions.codes import code_class, sector, typed_code
+from postalmill.functions.codes import code_class, digits, is_valid_code, sector
 from postalmill.functions.text import is_blank, trigrams
 from postalmill.operators.joins import flag_matches, spread_join
-from postalmill.sources.batches import materialize
+from postalmill.sources.batches import materialize, materialize_all
 
 # Smaller surprises are everyday variation and do not count towards a score.
 MIN_BITS = 2.0
-MIN_SCORE = 4.0
+MIN_SCORE = 5.0
 # Letters vary more than other traits, so this much of their surprise is taken as ordinary.
 ORDINARY_LETTER_BITS = 4.0
 
+LOCAL_TRAITS = ("code_sector", "state", "name_style")
+GENERAL_TRAITS = ("code_format", "name_missing", "locality_mismatch", "district_mismatch")
+SPELLING = "name_spelling"
+
 _ROW = ("log_nu", "ufe_sg", "loc_nu", "bai_nu_ini", "cep", "tlo_tx", "log_no")
-_TRAIT = ("trait", "context", "value")
-_SPELLING = "name_spelling"
+_OBSERVATION = ("trait", "context", "value")
 
 
 def describe(streets: DataFrame, localities: DataFrame, districts: DataFrame) -> DataFrame:
-    """The distinct street rows, with whether their locality and district confirm them."""
+    """The distinct street rows with a text column for each trait; null where it does not apply."""
     homes = districts.withColumnRenamed("bai_nu", "bai_nu_ini")
-    rows = flag_matches(streets.select(*_ROW), localities, ["loc_nu", "ufe_sg"], "locality_agrees")
-    rows = flag_matches(rows, homes, ["bai_nu_ini", "loc_nu"], "district_agrees")
-    return materialize(rows.distinct()).read()
+    rows = flag_matches(streets.select(*_ROW), localities, ["loc_nu", "ufe_sg"], "in_locality")
+    rows = flag_matches(rows, homes, ["bai_nu_ini", "loc_nu"], "in_district")
+    traits = {
+        "code_sector": F.when(is_valid_code(digits("cep")), sector(digits("cep"))),
+        "state": F.col("ufe_sg"),
+        "name_style": _name_style(F.col("log_no")),
+        "code_format": code_class("cep"),
+        "name_missing": is_blank("log_no"),
+        "locality_mismatch": ~F.col("in_locality"),
+        "district_mismatch": F.when(F.col("bai_nu_ini").isNotNull(), ~F.col("in_district")),
+    }
+    as_text = (value.cast("string").alias(name) for name, value in traits.items())
+    return materialize(rows.distinct().select(*_ROW, *as_text)).read()
 
 
 def train(rows: DataFrame) -> DataFrame:
-    """From `describe`d rows, the `bits` of surprise of each unusual value of each trait."""
-    seen = _traits(rows).select(*_TRAIT).unionByName(_letters(rows).select(*_TRAIT))
-    counts = materialize(seen.groupBy(*_TRAIT).count()).read()
-    commonest = counts.groupBy("trait", "context").agg(F.max("count").alias("n_commonest"))
-    allowance = F.when(F.col("trait") == _SPELLING, ORDINARY_LETTER_BITS).otherwise(0)
-    bits = F.round(F.log2(F.col("n_commonest") / F.col("count")) - allowance, 2)
-    return (
-        spread_join(counts, commonest, ["trait", "context"], "inner")
-        .select(*_TRAIT, bits.alias("bits"))
-        .where(F.col("bits") >= MIN_BITS)
+    """From described rows, the `bits` of surprise of each unusual trait value and word."""
+    kinds = rows.groupBy("loc_nu", *LOCAL_TRAITS, *GENERAL_TRAITS).count()
+    traits, words = materialize_all(
+        _traits(kinds, "count").groupBy(*_OBSERVATION).agg(F.sum("count").alias("count")),
+        _words(rows).groupBy(*_OBSERVATION).count(),
+    )
+    runs = words.withColumn("run", F.explode_outer(trigrams(F.format_string(" %s ", "value"))))
+    run_counts = runs.groupBy("run").agg(F.sum("count").alias("count"))
+    odd_runs = _surprises(
+        run_counts.withColumn("lead", F.substring("run", 1, 2)), ["lead"], ORDINARY_LETTER_BITS
+    )
+    odd_words = (
+        spread_join(runs, odd_runs.select("run", "bits"), ["run"], "inner")
+        .groupBy(*_OBSERVATION)
+        .agg(F.max("bits").alias("bits"))
     )
+    odd_traits = _surprises(traits, ["trait", "context"])
+    return odd_traits.select(*_OBSERVATION, "bits").unionByName(odd_words)
 
 
 def rank(rows: DataFrame, model: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The `describe`d rows that look wrong, worst first, with their `score` and its `reasons`."""
-    odd_traits = spread_join(_traits(rows), model, _TRAIT, "inner")
-    odd_names = (
-        spread_join(_letters(rows), model, _TRAIT, "inner")
-        .groupBy("log_no", "trait")
-        .agg(F.max("bits").alias("bits"))
-    )
-    columns = (*_ROW, "trait", "bits")
-    misspelled = spread_join(rows, odd_names, ["log_no"], "inner")
-    # A row has at most one finding per trait, which bounds the list.
-    findings = F.sort_array(F.collect_list(F.struct("bits", "trait")), asc=False)
-    return (
-        odd_traits.select(*columns)
-        .unionByName(misspelled.select(*columns))
+    """The described rows that look wrong, worst first, with their `score` and its `reasons`."""
+    names = (*LOCAL_TRAITS, *GENERAL_TRAITS, SPELLING)
+    observed = _traits(rows, *_ROW).unionByName(_words(rows, *_ROW))
+    bits = (F.max(F.when(F.col("trait") == name, F.col("bits"))).alias(name) for name in names)
+    score = sum(F.coalesce(name, F.lit(0.0)) for name in names)
+    reasons = F.concat_ws(",", *(F.when(F.col(name).isNotNull(), name) for name in names))
+    flagged = (
+        spread_join(observed, model, _OBSERVATION, "inner")
         .groupBy(*_ROW)
-        .agg(
-            F.round(F.sum("bits"), 2).alias("score"),
-            F.array_join(findings["trait"], ",").alias("reasons"),
-        )
-        .where(F.col("score") >= min_score)
-        .orderBy(F.desc("score"), *_ROW)
+        .agg(*bits)
+        .select(*_ROW, F.round(score, 2).alias("score"), reasons.alias("reasons"))
     )
+    return flagged.where(F.col("score") >= min_score).orderBy(F.desc("score"), *_ROW)
 
 
-def _traits(rows: DataFrame) -> DataFrame:
-    in_locality, anywhere = F.col("loc_nu").cast("string"), F.lit("")
-    district_agrees = F.when(F.col("bai_nu_ini").isNotNull(), F.col("district_agrees"))
-    traits = {
-        "code_sector": (in_locality, sector(typed_code("cep"))),
-        "state": (in_locality, F.col("ufe_sg")),
-        "name_style": (in_locality, _name_style(F.col("log_no"))),
-        "name_missing": (anywhere, is_blank("log_no")),
-        "code_format": (anywhere, code_class("cep")),
-        "locality": (anywhere, F.col("locality_agrees")),
-        "district": (anywhere, district_agrees),
-    }
-    entries = (
-        F.struct(F.lit(name).alias("trait"), scope.alias("context"), value.cast("string").alias("value"))
-        for name, (scope, value) in traits.items()
+def _surprises(counts: DataFrame, context: list[str], allowance: float = 0.0) -> DataFrame:
+    """The counted values that are markedly rarer than the commonest of their context."""
+    commonest = counts.groupBy(*context).agg(F.max("count").alias("n_commonest"))
+    bits = F.log2(F.col("n_commonest") / F.col("count")) - allowance
+    compared = spread_join(counts, commonest, context, "inner").withColumn("bits", bits)
+    return compared.where(F.col("bits") >= MIN_BITS)
+
+
+def _traits(rows: DataFrame, *keep: str) -> DataFrame:
+    values = rows.withColumn("place", F.col("loc_nu").cast("string")).unpivot(
+        [*keep, "place"], [*LOCAL_TRAITS, *GENERAL_TRAITS], "trait", "value"
+    )
+    context = F.when(F.col("trait").isin(*LOCAL_TRAITS), F.col("place")).otherwise("")
+    return values.select(*keep, "trait", context.alias("context"), "value").dropna(
+        subset=_OBSERVATION
+    )
+
+
+def _words(rows: DataFrame, *keep: str) -> DataFrame:
+    words = F.regexp_extract_all(F.lower("log_no"), F.lit(r"[\p{L}\p{M}]{2,}"), 0)
+    return rows.select(
+        *keep,
+        F.lit(SPELLING).alias("trait"),
+        F.lit("").alias("context"),
+        F.explode(words).alias("value"),
     )
-    return rows.select(*_ROW, F.inline(F.array(*entries))).dropna(subset=_TRAIT)
 
 
 def _name_style(name: Column) -> Column:
@@ -99,16 +119,3 @@ def _name_style(name: Column) -> Column:
         .when(name.rlike(r"\p{Lu}{4}"), "capitals")
         .otherwise("plain"),
     )
-
-
-def _letters(rows: DataFrame) -> DataFrame:
-    """Each letter of each distinct name as a `value`, with the two before it as its `context`."""
-    pattern = F.regexp_replace(F.lower(F.trim("log_no")), "[0-9]+", "9")
-    runs = F.explode_outer(trigrams(F.concat(F.lit(" "), pattern, F.lit(" "))))
-    names = rows.where(~is_blank("log_no")).select("log_no").distinct()
-    return names.withColumn("run", runs).select(
-        "log_no",
-        F.lit(_SPELLING).alias("trait"),
-        F.substring("run", 1, 2).alias("context"),
-        F.substring("run", 3, 1).alias("value"),
-    )

@@ -2,23 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
 def count_sides(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each combination of `columns` with `n_old` and `n_new`, from one shuffle and no join."""
-    sides = old.select(*columns, F.lit(True).alias("_is_old")).unionByName(
+    return _both_sides(old, new, columns).groupBy(*columns).agg(*_side_counts())
+
+
+def differing_keys(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ in `columns`, with `n_old` and `n_new`.
+
+    Only a count and a sum of 64-bit row hashes is shuffled for each key, not the rows.
+    """
+    is_old = F.col("_is_old")
+    keys = _both_sides(old, new, columns).groupBy(key)
+    balance = F.sum(_row_hash(columns) * F.when(is_old, -1).otherwise(1)).alias("_balance")
+    differs = (F.col("n_old") != F.col("n_new")) | (F.col("_balance") != 0)
+    return keys.agg(*_side_counts(), balance).where(differs).drop("_balance")
+
+
+def fingerprint(rows: DataFrame) -> Row:
+    """The row count and the sum of 64-bit row hashes: equal for equal bags, and cheap to get."""
+    hash_sum = F.sum(_row_hash(rows.columns)).alias("hash_sum")
+    return rows.agg(F.count("*").alias("n_rows"), hash_sum).first()
+
+
+def _both_sides(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return old.select(*columns, F.lit(True).alias("_is_old")).unionByName(
         new.select(*columns, F.lit(False).alias("_is_old"))
     )
-    return sides.groupBy(*columns).agg(
-        F.count_if("_is_old").alias("n_old"), F.count_if(~F.col("_is_old")).alias("n_new")
-    )
 
 
-def fingerprint(rows: DataFrame) -> Row:
-    """The row count and the sum of 64-bit row hashes: equal for equal bags, without a shuffle."""
+def _side_counts() -> tuple[Column, Column]:
+    return F.count_if("_is_old").alias("n_old"), F.count_if(~F.col("_is_old")).alias("n_new")
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    """A hash that can be summed without overflow."""
     # The hash passes over nulls, so each value goes in with a flag that keeps its position.
-    fields = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
-    row_hash = F.xxhash64(*fields).cast("decimal(28, 0)")
-    return rows.agg(F.count("*").alias("n_rows"), F.sum(row_hash).alias("hash_sum")).first()
+    fields = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    return F.xxhash64(*fields).cast("decimal(28, 0)")

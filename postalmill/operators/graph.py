@@ -4,8 +4,10 @@ Each pass is written to the cluster's shared folder, so plans stay short and a l
 costs no more than part of one pass.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -51,14 +53,15 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (`a`, `b`) with one node of their component.
 
-    Returns `node` and `component`. In every pass each node takes the name of its lowest neighbour,
-    itself included, in a freshly hashed order. Edges between nodes of one name vanish, which
-    shrinks even a long path by a constant factor (Bögeholz, Brand and Todor, 2020).
+    Returns `node` and `component`. In every pass each node takes the name of the lowest node that
+    it is seen to reach, in a freshly hashed order, and edges between nodes of one name vanish. Even
+    if a node sees only its neighbours, that shrinks a long path by a constant factor (Bögeholz,
+    Brand and Todor, 2020). Where connected nodes sort close together, one pass settles nearly all.
     """
     renamings: list[DataFrame] = []
     remaining = materialize(edges.select("a", "b"))
     for seed in count():
-        renaming = materialize(_lowest_neighbours(remaining.read(), seed)).read()
+        renaming = materialize(_lowest_in_reach(remaining.read(), seed)).read()
         renamings.append(renaming)
         remaining = materialize(_rename_ends(remaining.read(), renaming))
         if not remaining.n_rows:
@@ -72,12 +75,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("place"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the lowest node that the edges of any one Arrow batch connect it to."""
+
+    def offer_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            names, places = ends.field("name").to_pylist(), ends.field("place").to_pylist()
+            first_seen: dict[str, int] = {}
+            parent = [first_seen.setdefault(name, i) for i, name in enumerate(names)]
+
+            def root(i: int, parent: list[int] = parent) -> int:
+                while parent[i] != i:
+                    parent[i] = parent[parent[i]]
+                    i = parent[i]
+                return i
+
+            for edge in range(len(batch)):
+                low, high = sorted((root(edge), root(edge + len(batch))), key=places.__getitem__)
+                parent[high] = low
+            offers = ends.take(pa.array(map(root, range(len(ends))), pa.int64()))
+            yield pa.record_batch([ends.field("node"), offers], ["node", "offer"])
+
+    ranked = edges.orderBy("a", "b").select(
+        [
+            F.struct(
+                F.xxhash64(end, F.lit(seed)).alias("place"),
+                F.to_json(F.array(end)).alias("name"),
+                F.col(end).alias("node"),
+            ).alias(end)
+            for end in ("a", "b")
+        ]
+    )
+    offers = ranked.mapInArrow(offer_lowest, ranked.select("a.node", F.col("a").alias("offer")).schema)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 

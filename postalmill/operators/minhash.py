@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmill.functions.text import trigrams
 from postalmill.operators.joins import spread_join
 
 # The chance of missing a pair that is just similar enough. It falls steeply for closer pairs.
@@ -20,11 +19,21 @@ GROWTH_PER_HASH = 4.0
 
 
 def trigram_similarity(first: Column | str, second: Column | str) -> Column:
-    """The trigrams that two texts share, as a fraction of those that either has."""
-    ours, theirs = trigrams(first), trigrams(second)
-    return F.try_divide(
-        F.array_size(F.array_intersect(ours, theirs)), F.array_size(F.array_union(ours, theirs))
-    )
+    """The trigrams that two texts share, as a fraction of those that either has.
+
+    Both texts need three code points. Sets, built once per text and batch, do this many times
+    faster than Spark's array functions.
+    """
+
+    @F.arrow_udf("double")
+    def jaccard(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        ours, theirs = firsts.to_pylist(), seconds.to_pylist()
+        grams = {text: {text[i : i + 3] for i in range(len(text) - 2)} for text in {*ours, *theirs}}
+        pairs = ((grams[one], grams[other]) for one, other in zip(ours, theirs))
+        return pa.array([len(one & other) / len(one | other) for one, other in pairs], pa.float64())
+
+    # Declared so, it is not copied into filters and joins, where it would run once for every band.
+    return jaccard.asNondeterministic()(first, second)
 
 
 def similarity_join(
@@ -49,8 +58,7 @@ def similarity_join(
         for rows, text in zip(sides, texts)
     )
     proposed = spread_join(ours, theirs, [*on, "_band"], "inner").drop("_band").distinct()
-    # Behind a generator, the test stays after `distinct` and runs once per pair, not per band.
-    similarity = F.explode(F.array(trigram_similarity(*texts)))
+    similarity = trigram_similarity(*texts)
     return proposed.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
 
 

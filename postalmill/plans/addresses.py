@@ -9,7 +9,7 @@ from postalmill.functions.codes import typed_code
 from postalmill.functions.text import search_form
 from postalmill.functions.tokens import token
 from postalmill.operators.edit_distance import edit_distance_join
-from postalmill.operators.joins import spread_join, unmatched
+from postalmill.operators.joins import matched, spread_join, unmatched
 from postalmill.plans.pseudonyms import typed_street_token
 from postalmill.plans.refresh import loadable_rows
 from postalmill.sources.batches import materialize, materialize_all
@@ -37,8 +37,8 @@ def address_tokens(addresses: DataFrame, salt: str) -> DataFrame:
 
 def dimension_tokens(dimension: DataFrame, salt: str) -> DataFrame:
     """The codes and street tokens that a refresh with this salt would store."""
-    streets = loadable_rows(dimension).select("codigo", "token_input").dropna().distinct()
-    return streets.select("codigo", token("token_input", salt).alias("rua_hash"))
+    rows = loadable_rows(dimension).select("codigo", "token_input").dropna().distinct()
+    return rows.select("codigo", token("token_input", salt).alias("rua_hash"))
 
 
 def match_by_token(addresses: DataFrame, known: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def match_by_token(addresses: DataFrame, known: DataFrame) -> DataFrame:
     Adds `n_codes`, the codes known for the token, and whether the address's code is `confirmed`.
     """
     key = ["codigo", "rua_hash"]
-    pairs = materialize(known.select(*key).distinct()).read().dropna()
-    per_token = pairs.groupBy("rua_hash").agg(F.count("*").alias("n_codes"))
+    addresses, pairs = materialize_all(addresses, known.select(*key).distinct())
+    per_token = pairs.groupBy("rua_hash").agg(F.count("codigo").alias("n_codes"))
     counted = spread_join(addresses, per_token, ["rua_hash"])
     checked = spread_join(counted, pairs.withColumn("confirmed", F.lit(True)), key)
     return checked.fillna({"n_codes": 0, "confirmed": False})
@@ -58,7 +58,8 @@ def suggest_codes(addresses: DataFrame, warehouse: DataFrame, max_distance: int
     """For addresses with a missing or unknown code, the code of the closest street in their city.
 
     Ties go to the smallest code, then the smallest stored street. Without a street in reach the
-    suggestion is null. Each distinct typed street of a city is looked up only once.
+    suggestion is null. Each distinct typed street of a city is looked up only once, and typos
+    are tried only for those that are not listed as typed.
     """
     place = ["state", "city"]
     in_place = search_form("uf").alias("state"), search_form("cidade").alias("city")
@@ -72,9 +73,15 @@ def suggest_codes(addresses: DataFrame, warehouse: DataFrame, max_distance: int
         .agg(F.min(F.struct("codigo", "rua")).alias("stored"))
     )
     lost, streets = materialize_all(lost.distinct(), streets)
-    sought = lost.select(*place, "typed").distinct()
+    listed = streets.withColumnRenamed("street", "typed")
+    sought = lost.select(*place, "typed").dropna().distinct()
+    sought = materialize(sought.join(listed, [*place, "typed"], "left")).read()
+    exact = sought.where(F.col("stored").isNotNull()).withColumn("distance", F.lit(0))
+    unlisted = sought.where(F.col("stored").isNull()).drop("stored")
+    nearby = matched(streets, unlisted, place)
+    close = edit_distance_join(unlisted, nearby, place, ("typed", "street"), max_distance)
     best = (
-        edit_distance_join(sought, streets, place, ("typed", "street"), max_distance)
+        exact.unionByName(close.drop("street"))
         .groupBy(*place, "typed")
         .agg(F.min(F.struct("distance", "stored")).alias("best"))
     )

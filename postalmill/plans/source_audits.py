@@ -46,11 +46,12 @@ def reconcile(sources: Sources) -> DataFrame:
     measures = ("n_read", "n_no_code", "n_covered", "n_kept", "n_joined", "n_distinct")
 
     def tally(rows: DataFrame, **amounts: Column | int) -> DataFrame:
-        columns = (F.lit(amounts.get(name, 0)).cast("bigint").alias(name) for name in measures)
-        return rows.select("source", *columns)
+        sums = (F.sum(F.lit(amount).cast("bigint")).alias(name) for name, amount in amounts.items())
+        zeros = {name: F.lit(0) for name in measures if name not in amounts}
+        return rows.groupBy("source").agg(*sums).withColumns(zeros)
 
     tallies = [
-        tally(literal_rows(streets.sparkSession, names, "source string")),
+        tally(literal_rows(streets.sparkSession, names, "source string"), n_read=0),
         tally(dimension.street_entries(streets), n_read=1, n_kept=1),
         tally(
             fallbacks,

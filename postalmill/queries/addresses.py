@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postalmill.plans import addresses
-from postalmill.queries.dimension import build_dimension
+from postalmill.plans import addresses, dimension
 from postalmill.queries.workspace import PUBLIC_SALT
 from postalmill.schemas import ADDRESSES, WAREHOUSE
-from postalmill.sources.inputs import read_table
+from postalmill.sources.inputs import read_sources, read_table
 
 
 def enrich_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +19,9 @@ def match_addresses_by_token(
 ) -> DataFrame:
     """Match addresses to the refreshed dimension without exchanging clear street text."""
     typed = addresses.address_tokens(read_table(spark, data_dir, ADDRESSES), salt)
-    known = addresses.dimension_tokens(build_dimension(spark, data_dir), salt)
-    return addresses.match_by_token(typed, known)
+    # Repeats do not matter to the match, so the dimension's own shuffle to remove them is spared.
+    rows = dimension.without_separators(dimension.candidates(read_sources(spark, data_dir)))
+    return addresses.match_by_token(typed, addresses.dimension_tokens(rows, salt))
 
 
 def suggest_codes_by_street(spark: SparkSession, data_dir: str) -> DataFrame:

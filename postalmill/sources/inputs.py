@@ -1,12 +1,14 @@
 """Reading input folders, in which each table is a Parquet file or folder `<name>.parquet`."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postalmill.schemas import SCHEMAS, SOURCE_TABLES
+from postalmill.session import concurrently
 
 Sources = Mapping[str, DataFrame]
 
@@ -28,7 +30,9 @@ def read_sources(spark: SparkSession, data_dir: str) -> Sources:
 
 def discover_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Sources:
     """Any tables by lower-case name, with the columns and types found in their files."""
-    return {name: spark.read.parquet(table_path(data_dir, name)) for name in map(str.lower, names)}
+    paths = {name: table_path(data_dir, name) for name in map(str.lower, names)}
+    reads = (partial(spark.read.parquet, path) for path in paths.values())
+    return dict(zip(paths, concurrently(spark, *reads)))
 
 
 def with_declared_types(tables: Sources) -> Sources:
