@@ -58,7 +58,7 @@ def train(kinds: DataFrame) -> DataFrame:
 
 
 def verdicts(kinds: DataFrame, model: DataFrame) -> DataFrame:
-    """The model's `predicted_type` and `confidence` for each combination of features in a `tally`."""
+    """The `predicted_type` and `confidence` for each combination of features in a `tally`."""
     best = (
         spread_join(_with_views(kinds), model, ["level", "view"], "inner")
         .groupBy(*_FEATURES)

@@ -3,7 +3,8 @@
 Every row has traits: the sector of its code, its state, how its name is written, and whether the
 locality and district tables agree with it. Training counts which values are usual, within each
 locality or overall. A value's surprise is how much rarer it is than the commonest, in bits.
-The words of a name are also judged by their least likely letter, given the two letters before it.
+Each word of a name is also judged by its least likely letter, once given the two letters before it
+and once given the two after it. A typo is surprising from both sides.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from postalmill.sources.batches import materialize, materialize_all
 MIN_BITS = 2.0
 MIN_SCORE = 5.0
 # Letters vary more than other traits, so this much of their surprise is taken as ordinary.
-ORDINARY_LETTER_BITS = 4.0
+ORDINARY_LETTER_BITS = 10.0
 
 LOCAL_TRAITS = ("code_sector", "state", "name_style")
 GENERAL_TRAITS = ("code_format", "name_missing", "locality_mismatch", "district_mismatch")
@@ -53,18 +54,8 @@ def train(rows: DataFrame) -> DataFrame:
         _traits(kinds, "count").groupBy(*_OBSERVATION).agg(F.sum("count").alias("count")),
         _words(rows).groupBy(*_OBSERVATION).count(),
     )
-    runs = words.withColumn("run", F.explode_outer(trigrams(F.format_string(" %s ", "value"))))
-    run_counts = runs.groupBy("run").agg(F.sum("count").alias("count"))
-    odd_runs = _surprises(
-        run_counts.withColumn("lead", F.substring("run", 1, 2)), ["lead"], ORDINARY_LETTER_BITS
-    )
-    odd_words = (
-        spread_join(runs, odd_runs.select("run", "bits"), ["run"], "inner")
-        .groupBy(*_OBSERVATION)
-        .agg(F.max("bits").alias("bits"))
-    )
-    odd_traits = _surprises(traits, ["trait", "context"])
-    return odd_traits.select(*_OBSERVATION, "bits").unionByName(odd_words)
+    surprises = _with_surprise(traits, "bits", ["trait", "context"]).drop("count")
+    return surprises.unionByName(_spelling_surprises(words)).where(F.col("bits") >= MIN_BITS)
 
 
 def rank(rows: DataFrame, model: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -83,12 +74,22 @@ def rank(rows: DataFrame, model: DataFrame, min_score: float = MIN_SCORE) -> Dat
     return flagged.where(F.col("score") >= min_score).orderBy(F.desc("score"), *_ROW)
 
 
-def _surprises(counts: DataFrame, context: list[str], allowance: float = 0.0) -> DataFrame:
-    """The counted values that are markedly rarer than the commonest of their context."""
-    commonest = counts.groupBy(*context).agg(F.max("count").alias("n_commonest"))
-    bits = F.log2(F.col("n_commonest") / F.col("count")) - allowance
-    compared = spread_join(counts, commonest, context, "inner").withColumn("bits", bits)
-    return compared.where(F.col("bits") >= MIN_BITS)
+def _with_surprise(counts: DataFrame, name: str, context: list[str]) -> DataFrame:
+    """Add by how many bits each counted value is rarer than the commonest of its context."""
+    commonest = counts.groupBy(*context).agg(F.max("count").alias(name))
+    compared = spread_join(counts, commonest, context, "inner")
+    return compared.withColumn(name, F.log2(F.col(name) / F.col("count")))
+
+
+def _spelling_surprises(words: DataFrame) -> DataFrame:
+    runs = words.withColumn("run", F.explode_outer(trigrams(F.format_string(" %s ", "value"))))
+    counts = materialize(runs.groupBy("run").agg(F.sum("count").alias("count"))).read()
+    for direction, start in (("forward", 1), ("backward", 2)):
+        in_context = counts.withColumn("neighbours", F.substring("run", start, 2))
+        counts = _with_surprise(in_context, direction, ["neighbours"])
+    bits = F.max("forward") + F.max("backward") - ORDINARY_LETTER_BITS
+    scored = spread_join(runs, counts.drop("count"), ["run"], "inner")
+    return scored.groupBy(*_OBSERVATION).agg(bits.alias("bits"))
 
 
 def _traits(rows: DataFrame, *keep: str) -> DataFrame:

@@ -107,7 +107,8 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
             for end in ("a", "b")
         ]
     )
-    offers = ranked.mapInArrow(offer_lowest, ranked.select("a.node", F.col("a").alias("offer")).schema)
+    schema = ranked.select("a.node", F.col("a").alias("offer")).schema
+    offers = ranked.mapInArrow(offer_lowest, schema)
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 

@@ -80,4 +80,4 @@ def _require_equal_key_types(rows: DataFrame, lookup: DataFrame, on: Sequence[st
     ours, theirs = dict(rows.dtypes), dict(lookup.dtypes)
     for key in on:
         if ours[key] != theirs[key]:
-            raise TypeError(f"join key {key} is {ours[key]} on one side, {theirs[key]} on the other")
+            raise TypeError(f"join key {key} is {ours[key]} in rows, {theirs[key]} in the lookup")

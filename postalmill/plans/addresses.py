@@ -29,6 +29,17 @@ def enrich(addresses: DataFrame, warehouse: DataFrame) -> DataFrame:
     return spread_join(codes, places, ["codigo"]).fillna(0, "n_matches")
 
 
+def forward_codes(addresses: DataFrame, successors: DataFrame, streets: DataFrame) -> DataFrame:
+    """The addresses whose code has moved on and is on none of today's streets, with the new code.
+
+    `successors` is the result of `changes.code_successors`.
+    """
+    forwards = successors.select(F.col("old_code").alias("cep"), "final_code", "n_steps")
+    retired = unmatched(forwards, streets, ["cep"]).withColumnRenamed("cep", "codigo")
+    codes = addresses.select("addr_id", typed_code("cep").alias("codigo"))
+    return spread_join(codes, retired, ["codigo"], "inner").distinct()
+
+
 def address_tokens(addresses: DataFrame, salt: str) -> DataFrame:
     """What the owner of the addresses hands over for matching: codes and street tokens."""
     typed = addresses.select("addr_id", typed_code("cep").alias("codigo"), "rua").distinct()

@@ -27,12 +27,15 @@ def is_valid_change() -> Column:
 def street_states(changes: DataFrame) -> DataFrame:
     """Each valid change as the state in which it leaves its street."""
     return changes.where(is_valid_change()).select(
-        *STREET_COLUMNS, "change_id", "changed_at", (F.col("operacao") == DELETE).alias("is_deleted")
+        *STREET_COLUMNS,
+        "change_id",
+        "changed_at",
+        (F.col("operacao") == DELETE).alias("is_deleted"),
     )
 
 
 def latest_states(states: DataFrame) -> DataFrame:
-    """The last state of each street. Deleted streets stay, so that late changes cannot revive them."""
+    """The last state of each street. Deleted ones stay, so late changes cannot revive them."""
     return latest(states, ["log_nu"], CHANGE_ORDER)
 
 
@@ -42,10 +45,15 @@ def with_states_applied(streets: DataFrame, states: DataFrame) -> DataFrame:
     return unmatched(streets, states, ["log_nu"]).unionByName(living)
 
 
+def with_changes_applied(streets: DataFrame, changes: DataFrame) -> DataFrame:
+    """The street table after a batch of changes."""
+    return with_states_applied(streets, latest_states(street_states(changes)))
+
+
 def apply_changes(changes: DataFrame, streets: Target, quarantine: Target) -> None:
     """Merge a batch of changes into the stored street table. Doing so again changes nothing."""
     quarantine.replace(changes.where(~is_valid_change()).distinct())
-    streets.replace(with_states_applied(streets.read(), latest_states(street_states(changes))))
+    streets.replace(with_changes_applied(streets.read(), changes))
 
 
 def street_history(changes: DataFrame, max_whole_group: int = MAX_WHOLE_GROUP) -> DataFrame:

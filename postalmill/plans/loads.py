@@ -64,7 +64,11 @@ def field_counts(lines: DataFrame) -> DataFrame:
 def reload_from_lines(lines: DataFrame, warehouse: Target, quarantine: Target) -> Counts:
     """Replace the warehouse's rows with the accepted lines, once every line has been checked."""
     checked = screen(
-        parse_lines(lines), is_rejected(), warehouse.new_folder(), WAREHOUSE_COLUMNS, REJECTED_COLUMNS
+        parse_lines(lines),
+        is_rejected(),
+        warehouse.new_folder(),
+        WAREHOUSE_COLUMNS,
+        REJECTED_COLUMNS,
     )
     quarantine.replace(checked.rejected)
     warehouse.replace(checked.accepted)

@@ -97,7 +97,8 @@ class Run:
 
     def _build(self) -> Counts:
         if "import" in self.stages:
-            sources = with_declared_types({name: self.staged(name).read() for name in SOURCE_TABLES})
+            staged = {name: self.staged(name).read() for name in SOURCE_TABLES}
+            sources = with_declared_types(staged)
         else:
             sources = read_sources(self.home.spark, self.source_dir)
         return Counts(self.dimension.replace(build_dimension(sources)).n_rows)

@@ -78,7 +78,7 @@ def orphan_references(sources: Sources) -> DataFrame:
     """Locality and district numbers that are null, lead nowhere or lead to another state."""
     targets = _lookup_rows(sources)
     checked = flag_matches(_pointers(sources), targets, ["lookup", "number", "ufe_sg"], "is_sound")
-    unsound = flag_matches(checked.where(~F.col("is_sound")), targets, ["lookup", "number"], "found")
+    unsound = flag_matches(checked.where("NOT is_sound"), targets, ["lookup", "number"], "found")
     problem = (
         F.when(F.col("number").isNull(), "no_value")
         .when(F.col("found"), "other_state")

@@ -63,7 +63,8 @@ def spelling_clusters(streets: DataFrame) -> DataFrame:
 
 def _typo_links(spellings: DataFrame) -> DataFrame:
     spelling = F.col("spelling")
-    eligible = spellings.where((F.length(spelling) >= MIN_CHARS_FOR_TYPOS) & ~spelling.rlike("[0-9]"))
+    is_long_enough = F.length(spelling) >= MIN_CHARS_FOR_TYPOS
+    eligible = spellings.where(is_long_enough & ~spelling.rlike("[0-9]"))
     others = eligible.toDF("bai_nu_ini", "other", "n_other_rows")
     pairs = edit_distance_join(eligible, others, ["bai_nu_ini"], ("spelling", "other"), 1)
     return pairs.where(spelling < F.col("other")).select(

@@ -109,7 +109,10 @@ def _areas_of_row() -> Column:
 def _runs_within_sectors(owners: DataFrame) -> DataFrame:
     ascending = Window.partitionBy("sector").orderBy("codigo")
     neighbours = owners.withColumns(
-        {"before": F.lag("cod_cidade").over(ascending), "after": F.lead("cod_cidade").over(ascending)}
+        {
+            "before": F.lag("cod_cidade").over(ascending),
+            "after": F.lead("cod_cidade").over(ascending),
+        }
     )
     run = F.count_if(~F.col("cod_cidade").eqNullSafe(F.col("before"))).over(ascending)
     return (
@@ -127,7 +130,8 @@ def _runs_within_sectors(owners: DataFrame) -> DataFrame:
 
 def _join_across_sectors(edge_runs: DataFrame) -> DataFrame:
     """There are at most 1,000 sectors with two edge runs each, however large the table is."""
-    in_use = sorted(row.sector for row in edge_runs.where("opens_sector").select("sector").collect())
+    sectors = edge_runs.where("opens_sector").select("sector")
+    in_use = sorted(row.sector for row in sectors.collect())
     place = F.find_in_set(F.col("sector").cast("string"), F.lit(",".join(map(str, in_use))))
     ascending = Window.partitionBy("cod_cidade").orderBy("first_code")
     continues = (

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postalmill.plans import addresses, dimension
+from postalmill.plans import addresses, changes, dimension
 from postalmill.queries.workspace import PUBLIC_SALT
-from postalmill.schemas import ADDRESSES, WAREHOUSE
+from postalmill.schemas import ADDRESSES, STREET_CHANGES, STREETS, WAREHOUSE
 from postalmill.sources.inputs import read_sources, read_table
 
 
@@ -14,6 +14,14 @@ def enrich_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.enrich(typed, read_table(spark, data_dir, WAREHOUSE))
 
 
+def forward_former_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the current code for addresses whose typed code has since been replaced."""
+    feed = read_table(spark, data_dir, STREET_CHANGES)
+    streets = changes.with_changes_applied(read_table(spark, data_dir, STREETS), feed)
+    typed = read_table(spark, data_dir, ADDRESSES)
+    return addresses.forward_codes(typed, changes.code_successors(feed), streets)
+
+
 def match_addresses_by_token(
     spark: SparkSession, data_dir: str, salt: str = PUBLIC_SALT
 ) -> DataFrame:

@@ -46,7 +46,7 @@ def fallback_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.select(key, F.lit(name), label).toDF("merge_key", "source", "label")
 
     urgent, high = (
-        source(orders.where(F.col("o_orderpriority") == priority), name, "o_custkey", "o_orderstatus")
+        source(orders.where(orders.o_orderpriority == priority), name, "o_custkey", "o_orderstatus")
         for name, priority in (("urgent", "1-URGENT"), ("high", "2-HIGH"))
     )
     everyone = source(customers, "customer", "c_custkey", "c_mktsegment")

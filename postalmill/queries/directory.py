@@ -40,7 +40,7 @@ def apply_street_changes(
     """Merge a batch of inserts, updates and deletes into the street table."""
     work = Workspace(spark, data_dir, work_dir)
     table = work.copy_of(STREETS)
-    changes.apply_changes(work.read(STREET_CHANGES), table, work.quarantine)
+    changes.apply_changes(work.read(STREET_CHANGES), table, work.quarantine("changes"))
     return table.read()
 
 

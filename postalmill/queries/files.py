@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postalmill.plans import exports, loads
-from postalmill.queries.dimension import build_dimension
 from postalmill.queries.workspace import PUBLIC_SALT, Workspace
 from postalmill.schemas import FILE_LINES, WAREHOUSE
-from postalmill.sources.inputs import read_table
+from postalmill.sources.inputs import as_file_lines, read_table
 
 
 def export_dimension_file(
@@ -14,18 +13,33 @@ def export_dimension_file(
 ) -> DataFrame:
     """Export the dimension with street tokens; return the exported and the quarantined lines."""
     work = Workspace(spark, data_dir, work_dir)
-    export = work.table("export", "text")
-    exports.export_dimension(build_dimension(spark, data_dir), salt, export, work.quarantine)
-    return exports.with_line_check(export.read()).unionByName(work.quarantine.read())
+    export, quarantine = work.table("export", "text"), work.quarantine("export")
+    exports.export_dimension(work.dimension(), salt, export, quarantine)
+    return exports.with_line_check(export.read()).unionByName(quarantine.read())
 
 
-def export_backup_file(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def reload_from_export(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str = PUBLIC_SALT
+) -> DataFrame:
+    """Hand the dimension over as files: export it, then reload the warehouse from the files."""
+    work = Workspace(spark, data_dir, work_dir)
+    export, warehouse = work.table("export", "text"), work.copy_of(WAREHOUSE)
+    exports.export_dimension(work.dimension(), salt, export, work.quarantine("export"))
+    loads.reload_from_lines(as_file_lines(export.read()), warehouse, work.quarantine("lines"))
+    return warehouse.read()
+
+
+def export_backup_file(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Export the warehouse in the legacy backup format and flag the rows that it damages."""
     work = Workspace(spark, data_dir, work_dir)
     return exports.export_legacy_backup(work.read(WAREHOUSE), work.table("legacy_backup", "text"))
 
 
-def export_quoted_file(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def export_quoted_file(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Export the warehouse so that it loads back without loss; return the records read back."""
     work = Workspace(spark, data_dir, work_dir)
     loaded = exports.export_quoted(work.read(WAREHOUSE), work.table("quoted_export", "text"))
@@ -40,14 +54,14 @@ def field_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine and list the lines that a load would refuse, with file and reason."""
     work = Workspace(spark, data_dir, work_dir)
-    return work.quarantine.replace(loads.rejected_lines(work.read(FILE_LINES))).read()
+    return work.quarantine("lines").replace(loads.rejected_lines(work.read(FILE_LINES))).read()
 
 
 def reload_from_file(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replace the warehouse table with the accepted lines of delimited files."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.copy_of(WAREHOUSE)
-    loads.reload_from_lines(work.read(FILE_LINES), warehouse, work.quarantine)
+    loads.reload_from_lines(work.read(FILE_LINES), warehouse, work.quarantine("lines"))
     return warehouse.read()
 
 
@@ -56,4 +70,5 @@ def load_whole_files_only(
 ) -> DataFrame:
     """Append each delimited file completely or not at all, and report on every file."""
     work = Workspace(spark, data_dir, work_dir)
-    return loads.load_whole_files(work.read(FILE_LINES), work.table("loaded"), work.quarantine)
+    target = work.table("loaded_files")
+    return loads.load_whole_files(work.read(FILE_LINES), target, work.quarantine("files"))

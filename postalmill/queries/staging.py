@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from postalmill.plans import staging
-from postalmill.queries.dimension import build_dimension
 from postalmill.queries.workspace import Workspace
 from postalmill.schemas import SOURCE_TABLES, UNITS, WAREHOUSE_SCHEMA
 from postalmill.sources.inputs import discover_tables, literal_rows
@@ -42,7 +41,7 @@ def import_source_tables(
     report = staging.import_tables(
         discover_tables(spark, data_dir, tables),
         staging=lambda name: work.table(f"staging/{name}"),
-        quarantine=lambda name: work.table(f"quarantine/{name}"),
+        quarantine=work.quarantine,
     )
     columns = "table_name string, n_columns int, n_read bigint, n_loaded bigint, n_rejected bigint"
     return literal_rows(spark, report, columns)
@@ -51,8 +50,6 @@ def import_source_tables(
 def load_query_result(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the dimension to an existing staging table by position, and return that table."""
     work = Workspace(spark, data_dir, work_dir)
-    target = work.table("staging/dimension")
-    if not target.version:
-        target.create(WAREHOUSE_SCHEMA[:-1])
-    staging.append_by_position(build_dimension(spark, data_dir), target, work.quarantine)
+    target = work.table("staging/dimension").create_if_missing(WAREHOUSE_SCHEMA[:-1])
+    staging.append_by_position(work.dimension(), target, work.quarantine("staged_dimension"))
     return target.read()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postalmill.queries.workspace import PUBLIC_SALT, Workspace
 from postalmill.schemas import ADDRESSES, FILE_LINES, STREET_CHANGES, WAREHOUSE
-from postalmill.sources.inputs import read_sources
 from postalmill.streaming import addresses, changes, lines
 from postalmill.streaming.dimension import LiveDimension
 
@@ -13,7 +12,8 @@ def stream_load_lines(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Load delimited lines as their files arrive, setting bad lines aside."""
     work = Workspace(spark, data_dir, work_dir)
     target = work.table("loaded_lines")
-    lines.load_lines(work.feed(FILE_LINES), target, work.quarantine).catch_up(work.checkpoint)
+    job = lines.load_lines(work.feed(FILE_LINES), target, work.quarantine("streamed_lines"))
+    job.catch_up(work.checkpoint("load_lines"))
     return target.read()
 
 
@@ -23,8 +23,9 @@ def stream_upsert_streets(
     """Keep the latest state of every changed street, despite late and repeated deliveries."""
     work = Workspace(spark, data_dir, work_dir)
     states = changes.street_state_table(work.folder / "street_states")
-    job = changes.upsert_streets(work.feed(STREET_CHANGES), states, work.quarantine)
-    job.catch_up(work.checkpoint)
+    quarantine = work.quarantine("streamed_changes")
+    job = changes.upsert_streets(work.feed(STREET_CHANGES), states, quarantine)
+    job.catch_up(work.checkpoint("upsert_streets"))
     return states.read()
 
 
@@ -33,8 +34,8 @@ def stream_maintain_dimension(
 ) -> DataFrame:
     """Keep the dimension current, fallback rows included, while street changes stream in."""
     work = Workspace(spark, data_dir, work_dir)
-    dimension = LiveDimension(read_sources(spark, data_dir), work.folder / "live_dimension")
-    dimension.follow(work.feed(STREET_CHANGES)).catch_up(work.checkpoint)
+    dimension = LiveDimension(work.sources(), work.folder / "live_dimension")
+    dimension.follow(work.feed(STREET_CHANGES)).catch_up(work.checkpoint("maintain_dimension"))
     return dimension.read()
 
 
@@ -44,7 +45,8 @@ def stream_daily_changes(
     """Count the changes per day and state, by kind, and how many came late."""
     work = Workspace(spark, data_dir, work_dir)
     counts = changes.daily_count_table(work.folder / "daily_changes")
-    changes.count_daily(work.feed(STREET_CHANGES), counts).catch_up(work.checkpoint)
+    job = changes.count_daily(work.feed(STREET_CHANGES), counts)
+    job.catch_up(work.checkpoint("daily_changes"))
     return counts.read()
 
 
@@ -55,7 +57,7 @@ def stream_pseudonymize_addresses(
     work = Workspace(spark, data_dir, work_dir)
     output = work.table("pseudonymous_addresses")
     job = addresses.pseudonymize(work.feed(ADDRESSES), work.read(WAREHOUSE), salt, output)
-    job.catch_up(work.checkpoint)
+    job.catch_up(work.checkpoint("pseudonymize_addresses"))
     return output.read()
 
 
@@ -66,5 +68,5 @@ def stream_unknown_codes(
     work = Workspace(spark, data_dir, work_dir)
     watch_list = addresses.watch_list_table(work.folder / "unknown_codes")
     job = addresses.watch_unknown_codes(work.feed(ADDRESSES), work.read(WAREHOUSE), watch_list)
-    job.catch_up(work.checkpoint)
+    job.catch_up(work.checkpoint("unknown_codes"))
     return watch_list.read()

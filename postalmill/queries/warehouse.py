@@ -10,7 +10,7 @@ from postalmill.plans import backups, refresh
 from postalmill.plans.runs import STAGES, Run
 from postalmill.queries.dimension import build_dimension
 from postalmill.queries.workspace import PUBLIC_SALT, Workspace
-from postalmill.schemas import BACKUP, WAREHOUSE
+from postalmill.schemas import ADDRESSES, BACKUP, WAREHOUSE
 from postalmill.sources.inputs import literal_rows, read_table
 
 
@@ -20,7 +20,7 @@ def refresh_dimension(
     """Build the dimension, add street tokens, export it and replace the warehouse's rows."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse, export = work.copy_of(WAREHOUSE), work.table("export", "text")
-    refresh.refresh(build_dimension(spark, data_dir), salt, warehouse, work.quarantine, export)
+    refresh.refresh(work.dimension(), salt, warehouse, work.quarantine("refresh"), export)
     return warehouse.read()
 
 
@@ -30,21 +30,48 @@ def refresh_all_or_nothing(
     """Refresh only if no row is malformed, and report the outcome in one row."""
     work = Workspace(spark, data_dir, work_dir)
     outcome = refresh.refresh_strictly(
-        build_dimension(spark, data_dir), salt, work.copy_of(WAREHOUSE), work.quarantine
+        work.dimension(), salt, work.copy_of(WAREHOUSE), work.quarantine("refresh")
     )
     columns = "status string, n_candidates bigint, n_bad bigint, n_before bigint, n_after bigint"
     return literal_rows(spark, [outcome], columns)
 
 
+def refresh_repairing_rows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str = PUBLIC_SALT
+) -> DataFrame:
+    """Refresh without losing a row: separators and line breaks are repaired, not quarantined."""
+    work = Workspace(spark, data_dir, work_dir)
+    warehouse, export = work.copy_of(WAREHOUSE), work.table("export", "text")
+    repaired = refresh.repair(work.dimension())
+    refresh.refresh(repaired, salt, warehouse, work.quarantine("refresh"), export)
+    return warehouse.read()
+
+
+def refresh_stable_states(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    salt: str = PUBLIC_SALT,
+    max_loss_percent: float = 5,
+) -> DataFrame:
+    """Refresh every state except those that would lose too many codes, which keep their rows."""
+    work = Workspace(spark, data_dir, work_dir)
+    warehouse, quarantine = work.copy_of(WAREHOUSE), work.quarantine("refresh")
+    report = refresh.refresh_stable_states(
+        work.dimension(), salt, warehouse, quarantine, max_loss_percent
+    )
+    work.table("drift_report").replace(report)
+    return warehouse.read()
+
+
 def merge_changed_codes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str = PUBLIC_SALT
 ) -> DataFrame:
     """Refresh only the codes whose rows changed; return the table with each code's action."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.copy_of(WAREHOUSE)
-    actions = refresh.merge_changed_codes(
-        build_dimension(spark, data_dir), salt, warehouse, work.quarantine
-    )
+    quarantine = work.quarantine("refresh")
+    actions = refresh.merge_changed_codes(work.dimension(), salt, warehouse, quarantine)
     merged = spread_join(warehouse.read(), actions, ["codigo"], nulls_equal=True)
     return merged.fillna("kept", "action")
 
@@ -60,8 +87,7 @@ def reload_chosen_states(
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.copy_of(WAREHOUSE)
     refresh.shard_by_state(warehouse)
-    dimension = build_dimension(spark, data_dir)
-    refresh.reload_states(dimension, states, salt, warehouse, work.quarantine)
+    refresh.reload_states(work.dimension(), states, salt, warehouse, work.quarantine("refresh"))
     return warehouse.read()
 
 
@@ -78,6 +104,12 @@ def refresh_drift_check(
     return refresh.drift(build_dimension(spark, data_dir), warehouse, max_loss_percent)
 
 
+def codes_lost_to_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the codes that a refresh would quarantine whole, and how many addresses use them."""
+    addresses = read_table(spark, data_dir, ADDRESSES)
+    return refresh.codes_lost_to_quarantine(build_dimension(spark, data_dir), addresses)
+
+
 def backup_dimension(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append a snapshot of the warehouse to its backup table, and return the backup table."""
     work = Workspace(spark, data_dir, work_dir)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postalmill.schemas import SCHEMAS
+from postalmill.plans.dimension import build_dimension
+from postalmill.schemas import SCHEMAS, SOURCE_TABLES
 from postalmill.sources.folders import Folder, scratch_folder
-from postalmill.sources.inputs import read_table, table_path
+from postalmill.sources.inputs import Sources, read_table, table_path
 from postalmill.sources.tables import Table
 from postalmill.streaming.runner import read_feed
 
@@ -16,14 +17,23 @@ NEXT_PUBLIC_SALT = "public-test-salt-2"
 class Workspace:
     """An input folder that is only read, and a work folder for everything that is written."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None):
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = Folder(spark, work_dir) if work_dir else scratch_folder(spark, "work")
 
     def read(self, name: str) -> DataFrame:
-        """An input table."""
-        return read_table(self.spark, self.data_dir, name)
+        """An input table, with whatever earlier jobs in this work folder have done to it."""
+        table = self.table(name)
+        return table.read() if table.version else read_table(self.spark, self.data_dir, name)
+
+    def sources(self) -> Sources:
+        """The six source tables."""
+        return {name: self.read(name) for name in SOURCE_TABLES}
+
+    def dimension(self) -> DataFrame:
+        """The dimension of the source tables."""
+        return build_dimension(self.sources())
 
     def feed(self, name: str) -> DataFrame:
         """An input table as a stream of its files."""
@@ -36,15 +46,12 @@ class Workspace:
 
     def copy_of(self, name: str) -> Table:
         """A table in the work folder that starts with the rows of an input table."""
-        table = self.table(name)
-        return table if table.version else table.create(SCHEMAS[name], table_path(self.data_dir, name))
+        return self.table(name).create_if_missing(SCHEMAS[name], table_path(self.data_dir, name))
 
-    @property
-    def quarantine(self) -> Table:
-        """The table for refused rows."""
-        return self.table("quarantine")
+    def quarantine(self, name: str) -> Table:
+        """The table for refused rows of one kind."""
+        return self.table(f"quarantine/{name}")
 
-    @property
-    def checkpoint(self) -> Folder:
+    def checkpoint(self, name: str) -> Folder:
         """Where a stream records its progress."""
-        return self.folder / "checkpoint"
+        return self.folder / "checkpoints" / name

@@ -8,6 +8,7 @@ Nothing is changed or deleted in place. A table expects one writer at a time.
 """
 
 from collections.abc import Collection
+from functools import cached_property
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -60,9 +61,13 @@ class Table:
     def __init__(self, folder: Folder, file_format: str = "parquet"):
         self.spark = folder.spark
         self.file_format = file_format
-        self._data = Folder(self.spark, folder.qualified()) / "data"
+        self._folder = folder
         self._versions = folder / "versions"
 
+    @cached_property
+    def _data(self) -> Folder:
+        return Folder(self.spark, self._folder.qualified()) / "data"
+
     @property
     def version(self) -> int:
         """The number of changes so far; 0 if the table does not exist."""
@@ -90,9 +95,14 @@ class Table:
     def create(self, schema: T.StructType, files: str | None = None) -> "Table":
         """Define the table anew: empty, or starting from existing files, which are not copied."""
         folders = [Folder(self.spark, files).qualified()] if files else []
-        self._publish(self.version, {"schema": schema.jsonValue(), "folders": folders, "steps": {}})
+        record = {"schema": schema.toNullable().jsonValue(), "folders": folders, "steps": {}}
+        self._publish(self.version, record)
         return self
 
+    def create_if_missing(self, schema: T.StructType, files: str | None = None) -> "Table":
+        """As `create`, but an existing table stays as it is."""
+        return self if self.version else self.create(schema, files)
+
     def new_folder(self) -> Folder:
         """A place for a batch that the table can take over without rewriting it."""
         return self._data.fresh("rows")

@@ -28,12 +28,15 @@ def pseudonymize(addresses: DataFrame, warehouse: DataFrame, salt: str, output:
         .select("addr_id", "entered_at", "codigo", typed_street_token(salt))
     )
 
+    def with_cities(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        tagged = spread_join(rows, lookup, ["codigo"])
+        return tagged.select("addr_id", "entered_at", "codigo", "cod_cidade", "rua_hash")
+
     def store(batch: DataFrame, step: Step) -> None:
         arrived = write_batch(batch, scratch_folder(output.spark, "addresses")).read()
-        tagged = spread_join(arrived, matched(cities, arrived, ["codigo"]), ["codigo"])
-        columns = ("addr_id", "entered_at", "codigo", "cod_cidade", "rua_hash")
-        output.append_once(tagged.select(*columns), step)
+        output.append_once(with_cities(arrived, matched(cities, arrived, ["codigo"])), step)
 
+    output.create_if_missing(with_cities(tokenized, cities).schema)
     return StreamJob(tokenized, store)
 
 
@@ -60,6 +63,7 @@ def watch_unknown_codes(
         seen = write_batch(_add_up_sightings(batch), folder).read()
         watch_list.upsert(seen.join(matched(known, seen, ["codigo"]), "codigo", "anti"), step)
 
+    watch_list.table.create_if_missing(_add_up_sightings(sightings).schema)
     return StreamJob(sightings.dropDuplicates(["addr_id"]), store)
 
 

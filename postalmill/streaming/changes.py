@@ -26,6 +26,8 @@ def street_state_table(folder: Folder) -> RollingTable:
 
 def upsert_streets(changes: DataFrame, states: RollingTable, quarantine: Table) -> StreamJob:
     """Keep a `street_state_table` current, and set each invalid delivery aside."""
+    states.table.create_if_missing(rules.street_states(changes).schema)
+    quarantine.create_if_missing(changes.schema)
 
     def store(batch: DataFrame, step: Step) -> None:
         concurrently(
@@ -62,12 +64,14 @@ def count_daily(changes: DataFrame, counts: RollingTable, late_hours: int = 24)
         "ufe_sg",
         *(condition.cast("bigint").alias(name) for name, condition in counted.items()),
     )
+    once = ones.dropDuplicates(["change_id"]).drop("change_id")
+    counts.table.create_if_missing(once.schema)
 
     def store(batch: DataFrame, step: Step) -> None:
         # Even a repeated batch is computed, or the state store would miss its ids.
         counts.upsert(write_batch(_add_up_counts(batch), counts.table.new_folder()), step)
 
-    return StreamJob(ones.dropDuplicates(["change_id"]).drop("change_id"), store)
+    return StreamJob(once, store)
 
 
 def _add_up_counts(counts: DataFrame) -> DataFrame:

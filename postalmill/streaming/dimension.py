@@ -43,9 +43,9 @@ class LiveDimension:
         """Write the initial dimension, unless it is there, and return the job that maintains it."""
         if not self._rows.table.version:
             self._rows.table.replace(_stored_rows(dimension.candidates(self._sources), revision=0))
-        if not self._states.table.version:
-            self._states.table.create(street_states(changes).schema)
-        return StreamJob(street_states(changes), self._apply)
+        states = street_states(changes)
+        self._states.table.create_if_missing(states.schema)
+        return StreamJob(states, self._apply)
 
     def _apply(self, batch: DataFrame, step: Step) -> None:
         # The states are stored last, so a repeated batch still finds the units its streets left.
@@ -74,7 +74,7 @@ class LiveDimension:
         return rows.unionByName(markers, allowMissingColumns=True)
 
     def _touched_units(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
-        """The units that the changed streets enter or may leave, and their codes' fallback units."""
+        """The units that changed streets enter or may leave, and their codes' fallback units."""
         earlier = (matched(rows, arrived, ["log_nu"]) for rows in (self._sources[STREETS], known))
         street_and_fallback = F.explode(F.array(street_text(), F.lit(None))).alias("street")
         units = (rows.select("cep", street_and_fallback) for rows in (arrived, *earlier))

@@ -13,10 +13,14 @@ _LOADED_COLUMNS = ("line_id", "file_name", *WAREHOUSE_COLUMNS)
 
 def load_lines(lines: DataFrame, target: Table, quarantine: Table) -> StreamJob:
     """Append each line exactly once: parsed to the target, or with its reason to the quarantine."""
+    parsed = parse_lines(lines)
+    target.create_if_missing(parsed.select(*_LOADED_COLUMNS).schema)
+    quarantine.create_if_missing(parsed.select(*REJECTED_COLUMNS).schema)
 
     def store(batch: DataFrame, step: Step) -> None:
-        checked = screen(batch, is_rejected(), target.new_folder(), _LOADED_COLUMNS, REJECTED_COLUMNS)
+        folder = target.new_folder()
+        checked = screen(batch, is_rejected(), folder, _LOADED_COLUMNS, REJECTED_COLUMNS)
         quarantine.append_once(checked.rejected, step)
         target.append_once(checked.accepted, step)
 
-    return StreamJob(parse_lines(lines), store)
+    return StreamJob(parsed, store)

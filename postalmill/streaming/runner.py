@@ -16,8 +16,8 @@ MAX_BATCH_BYTES = 64 * 2**30
 def read_feed(
     spark: SparkSession, path: str, schema: T.StructType, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files arriving in a folder or under a glob. A backlog comes in bounded batches."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+    """The Parquet files arriving in a folder or under a glob, in batches of bounded size."""
+    return spark.readStream.load(path, "parquet", schema, maxBytesPerTrigger=max_batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -47,4 +47,4 @@ class StreamJob:
             query_id = context.getLocalProperty("sql.streaming.queryId")
             self.store(batch, Step(f"stream {query_id}", batch_id))
 
-        return self.rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint.path)
+        return self.rows.writeStream.foreachBatch(store).options(checkpointLocation=checkpoint.path)

@@ -34,10 +34,11 @@ def source_frames(spark, **rows):
 
 
 def write_data_dir(path, **rows):
-    """An input folder with all postal tables, empty unless rows are given."""
+    """Add to an input folder the postal tables that it lacks, empty unless rows are given."""
     path.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(rows.get(name, []), schema), path / f"{name}.parquet")
+        if not (file := path / f"{name}.parquet").exists():
+            pq.write_table(arrow_table(rows.get(name, []), schema), file)
     return str(path)
 
 
