@@ -61,17 +61,29 @@ def join_fields(*values: Column) -> Column:
     return F.concat_ws(SEPARATOR, *(or_empty(value.cast("string")) for value in values))
 
 
-def _occurrences(text: Text, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
-
-
 def count_fields(line: Text) -> Column:
     """The number of separators plus one, without regard to quotes."""
     return _occurrences(line, SEPARATOR) + 1
 
 
-def split_fields(line: Column) -> Column:
-    """The raw fields of a line, split at separators outside quotes; null if a quote stays open."""
+def field_values(line: Column) -> Column:
+    """The values of a line's fields, or null if a quote stays open.
+
+    An empty field is null, unless quotes make it empty text.
+    """
+    return F.transform(_split_outside_quotes(line), _unquote)
+
+
+def integer_value(text: Column) -> Column:
+    """A 64-bit integer from ASCII digits with an optional sign and outer spaces, else null."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+
+
+def _occurrences(text: Text, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
+
+
+def _split_outside_quotes(line: Column) -> Column:
     terminated = F.concat(line, F.lit(SEPARATOR))
     return F.when(~line.contains(QUOTE), F.split(line, SEPARATOR)).when(
         _occurrences(line, QUOTE) % 2 == 0,
@@ -79,12 +91,6 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def field_value(field: Column) -> Column:
-    """The value of a raw field. An empty field is null, unless quotes make it empty text."""
+def _unquote(field: Column) -> Column:
     unquoted = F.replace(F.regexp_replace(field, _QUOTED_RUN, "$1"), F.lit(QUOTE * 2), F.lit(QUOTE))
     return F.when(field.contains(QUOTE), unquoted).when(field != "", field)
-
-
-def integer_value(text: Column) -> Column:
-    """A 64-bit integer from ASCII digits with an optional sign and outer spaces, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

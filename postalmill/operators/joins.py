@@ -40,13 +40,22 @@ def spread_join(
     if all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_SETTINGS):
         conditions.append(F.xxhash64(*on) == F.xxhash64(*theirs))
     else:
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+        lookup = never_broadcast(lookup.withColumn("_salt", salts))
         conditions.append(F.pmod(F.hash(*rows.columns), F.lit(SALTS)) == F.col("_salt"))
     if where is not None:
         conditions.append(where)
     return rows.join(lookup, reduce(and_, conditions), how).drop(*theirs, "_salt")
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Keep both sides of a join from being broadcast.
+
+    Spark sizes an exploded side as if each row had stayed one, so its size check cannot be trusted.
+    """
+    return side.hint("merge")
+
+
 def flag_matches(
     rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str, *, nulls_equal: bool = False
 ) -> DataFrame:

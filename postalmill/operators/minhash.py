@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmill.operators.joins import spread_join
+from postalmill.operators.joins import never_broadcast, spread_join
 
 # The chance of missing a pair that is just similar enough. It falls steeply for closer pairs.
 MISS_RATE = 0.002
@@ -57,7 +57,8 @@ def similarity_join(
         )
         for rows, text in zip(sides, texts)
     )
-    proposed = spread_join(ours, theirs, [*on, "_band"], "inner").drop("_band").distinct()
+    meetings = spread_join(ours, never_broadcast(theirs), ["_band", *on], "inner")
+    proposed = meetings.drop("_band").distinct()
     similarity = trigram_similarity(*texts)
     return proposed.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
 

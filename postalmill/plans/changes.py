@@ -12,6 +12,7 @@ from postalmill.operators.graph import follow_chains
 from postalmill.operators.joins import unmatched
 from postalmill.operators.ordering import MAX_WHOLE_GROUP, OrderedGroups
 from postalmill.schemas import STREET_COLUMNS
+from postalmill.sources.batches import materialize
 from postalmill.sources.tables import Target
 
 INSERT, UPDATE, DELETE = "INS", "UPD", "DEL"
@@ -66,9 +67,10 @@ def street_history(changes: DataFrame, max_whole_group: int = MAX_WHOLE_GROUP) -
     is_deleted = F.col("is_deleted")
     content = F.when(~is_deleted, F.struct(*tracked))
     states = street_states(changes).select("log_nu", *CHANGE_ORDER, "is_deleted", *tracked)
+    states = materialize(states.distinct()).read()
     starts = ~is_deleted & ~content.eqNullSafe(F.col("content_before"))
     return (
-        OrderedGroups.of(states.distinct(), ["log_nu"], CHANGE_ORDER, max_whole_group)
+        OrderedGroups.of(states, ["log_nu"], CHANGE_ORDER, max_whole_group)
         .with_previous("content_before", content)
         .where(starts | is_deleted)
         .with_running_total("version_no", starts.cast("int"))
@@ -97,7 +99,7 @@ def code_successors(changes: DataFrame) -> DataFrame:
     )
     both_ends = F.stack(F.lit(2), former, code, code, F.lit(None)).alias("node", "target")
     last_moves = latest(moves.select(both_ends, *CHANGE_ORDER), ["node"], CHANGE_ORDER)
-    links = last_moves.where(F.col("target").isNotNull()).select("node", "target")
+    links = materialize(last_moves.select("node", "target").dropna()).read()
     return links.join(follow_chains(links), "node").select(
         F.col("node").alias("old_code"),
         F.col("target").alias("next_code"),

@@ -22,10 +22,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is the first of 'open_quote', 'too_few_fields', 'too_many_fields' and 'bad_number'.
     """
     fields = F.col("_fields")
-    values = {
-        name: delimited.field_value(F.get(fields, position))
-        for position, name in enumerate(WAREHOUSE_COLUMNS)
-    }
+    values = {name: F.get(fields, position) for position, name in enumerate(WAREHOUSE_COLUMNS)}
     city_number = delimited.integer_value(values["cod_cidade"])
     reason = (
         F.when(fields.isNull(), "open_quote")
@@ -33,10 +30,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) > _N_FIELDS, "too_many_fields")
         .when(values["cod_cidade"].isNotNull() & city_number.isNull(), "bad_number")
     )
-    # A generator keeps the optimizer from copying the split into every filter on `reason`.
-    split_once = F.explode(F.array(delimited.split_fields(F.col("line_text"))))
     return (
-        lines.withColumn("_fields", split_once)
+        lines.withColumn("_fields", delimited.field_values(F.col("line_text")))
         .withColumns(values | {"cod_cidade": city_number, "reason": reason})
         .drop("_fields")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postalmill.operators.graph import follow_chains
 from postalmill.operators.joins import matched
+from postalmill.sources.batches import materialize
 
 
 def roots(localities: DataFrame) -> DataFrame:
@@ -20,8 +21,9 @@ def roots(localities: DataFrame) -> DataFrame:
         .groupBy(F.col("loc_nu").alias("node"))
         .agg(F.min("loc_nu_sub").alias("target"))
     )
+    chains = follow_chains(materialize(parents).read())
     is_root = F.col("node").isNull()
-    return numbers.join(follow_chains(parents), F.col("loc_nu") == F.col("node"), "left").select(
+    return numbers.join(chains, F.col("loc_nu") == F.col("node"), "left").select(
         "loc_nu",
         F.when(is_root, F.col("loc_nu")).otherwise(F.col("end")).alias("root_nu"),
         F.when(is_root, 0).otherwise(F.col("n_steps")).cast("int").alias("depth"),

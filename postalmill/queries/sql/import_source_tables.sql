@@ -11,9 +11,10 @@ WITH source_rows AS (
     FROM (SELECT length(COLUMNS(*)::VARCHAR) FROM log_grande_usuario)
     UNION ALL SELECT 'log_unid_oper', list_value(*COLUMNS(*))
     FROM (SELECT length(COLUMNS(*)::VARCHAR) FROM log_unid_oper)
-), counted AS (
-    SELECT table_name, len(lengths)::INT AS n_columns, count(*) AS n_read,
+), listed AS (SELECT table_name, max(ordinal) AS n_columns FROM ({{source_columns}}) GROUP BY ALL),
+counted AS (
+    SELECT table_name, n_columns, count(lengths) AS n_read,
            count(*) FILTER (list_max(lengths) > 255) AS n_rejected
-    FROM source_rows GROUP BY ALL
+    FROM listed LEFT JOIN source_rows USING (table_name) GROUP BY ALL
 )
 SELECT table_name, n_columns, n_read, n_read - n_rejected AS n_loaded, n_rejected FROM counted

@@ -1,4 +1,4 @@
--- Every value of the six source tables as text, with its column's position and type.
+-- Every value of the six source tables as text, with its length if the column is text.
 WITH cells AS (
     SELECT 'log_logradouro' AS table_name, *
     FROM (SELECT log_nu AS record_nu, COLUMNS(*)::VARCHAR FROM log_logradouro)
@@ -19,6 +19,5 @@ WITH cells AS (
     FROM (SELECT uop_nu AS record_nu, COLUMNS(*)::VARCHAR FROM log_unid_oper)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (record_nu))))
 )
-SELECT cells.*, ordinal_position AS ordinal, data_type,
-       CASE WHEN data_type = 'VARCHAR' THEN length(text)::INT END AS n_chars
-FROM cells JOIN information_schema.columns USING (table_name, column_name)
+SELECT cells.*, CASE WHEN data_type = 'VARCHAR' THEN length(text)::INT END AS n_chars
+FROM cells JOIN ({{source_columns}}) USING (table_name, column_name)

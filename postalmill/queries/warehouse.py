@@ -1,5 +1,6 @@
 """Refreshing, backing up and repairing the warehouse table."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from postalmill.plans import backups, refresh
 from postalmill.plans.runs import STAGES, Run
 from postalmill.queries.dimension import build_dimension
 from postalmill.queries.workspace import PUBLIC_SALT, Workspace
-from postalmill.schemas import ADDRESSES, BACKUP, WAREHOUSE
+from postalmill.schemas import ADDRESSES, BACKUP, SOURCE_TABLES, WAREHOUSE
 from postalmill.sources.inputs import literal_rows, read_table
 
 
@@ -138,10 +139,20 @@ def restore_missing_codes(
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str = PUBLIC_SALT
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    salt: str = PUBLIC_SALT,
+    tables: Sequence[str] = SOURCE_TABLES,
+    stages: Sequence[str] = STAGES,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Back up, import, build, export and reload in one run, and report on each stage."""
-    report = _run(Workspace(spark, data_dir, work_dir), "all-stages", STAGES).execute(salt)
+    """Back up, import, build, export and reload in one run, and report on each stage.
+
+    Every call is a new run, unless `run_id` names one to resume.
+    """
+    work = Workspace(spark, data_dir, work_dir)
+    report = _run(work, run_id or uuid.uuid4().hex, stages, tables).execute(salt)
     rows = [(stage, *counts) for stage, counts in report.items()]
     return literal_rows(spark, rows, "stage string, n_rows bigint, n_rejected bigint")
 
@@ -154,15 +165,17 @@ def resume_after_stop(
     The stops fall after the backup and between export and reload. A last restart finds the run
     finished. Each start knows only what the earlier ones stored.
     """
-    work = Workspace(spark, data_dir, work_dir)
+    work, run_id = Workspace(spark, data_dir, work_dir), uuid.uuid4().hex
     for stop_after in ("backup", "export", None, None):
-        _run(work, "drill", ("backup", "build", "export", "reload")).execute(salt, stop_after)
+        _run(work, run_id, ("backup", "build", "export", "reload")).execute(salt, stop_after)
     return union_all(
         work.table(name).read().select(F.lit(name).alias("table_name"), "*")
         for name in (BACKUP, WAREHOUSE)
     )
 
 
-def _run(work: Workspace, run_id: str, stages: Sequence[str]) -> Run:
+def _run(
+    work: Workspace, run_id: str, stages: Sequence[str], tables: Sequence[str] = SOURCE_TABLES
+) -> Run:
     warehouse, backup = work.copy_of(WAREHOUSE), work.copy_of(BACKUP)
-    return Run(run_id, work.data_dir, work.folder, warehouse, backup, stages)
+    return Run(run_id, work.data_dir, work.folder, warehouse, backup, stages, tables)

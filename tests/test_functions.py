@@ -103,17 +103,9 @@ def test_fields_follow_the_rules_of_bulk_loaders(spark):
         ' a ;"\\";\\': [" a ", "\\", "\\"],
         'a;"b': None,
     }
-    assert_maps(
-        spark,
-        lambda line: F.transform(delimited.split_fields(line), delimited.field_value),
-        expected,
-    )
+    assert_maps(spark, delimited.field_values, expected)
 
 
 def test_a_line_of_many_quotes_does_not_overflow_the_stack(spark):
     line = '"' + 'a""' * 50_000 + '";' + '"b"c' * 50_000
-    assert_maps(
-        spark,
-        lambda value: F.transform(delimited.split_fields(value), delimited.field_value),
-        {line: ['a"' * 50_000, "bc" * 50_000]},
-    )
+    assert_maps(spark, delimited.field_values, {line: ['a"' * 50_000, "bc" * 50_000]})
