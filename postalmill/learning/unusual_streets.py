@@ -26,6 +26,9 @@ GENERAL_TRAITS = ("code_format", "name_missing", "locality_mismatch", "district_
 SPELLING = "name_spelling"
 
 _ROW = ("log_nu", "ufe_sg", "loc_nu", "bai_nu_ini", "cep", "tlo_tx", "log_no")
+_TRAITS = (*LOCAL_TRAITS, *GENERAL_TRAITS)
+# Rows of one kind are equally surprising apart from spelling, and most rows share a kind.
+_KIND = ("loc_nu", *_TRAITS)
 _OBSERVATION = ("trait", "context", "value")
 
 
@@ -33,7 +36,7 @@ def describe(streets: DataFrame, localities: DataFrame, districts: DataFrame) ->
     """The distinct street rows with a text column for each trait; null where it does not apply."""
     homes = districts.withColumnRenamed("bai_nu", "bai_nu_ini")
     rows = flag_matches(streets.select(*_ROW), localities, ["loc_nu", "ufe_sg"], "in_locality")
-    rows = flag_matches(rows, homes, ["bai_nu_ini", "loc_nu"], "in_district")
+    rows = flag_matches(rows, homes, ["bai_nu_ini", "loc_nu"], "in_district", keys_like=streets)
     traits = {
         "code_sector": F.when(is_valid_code(digits("cep")), sector(digits("cep"))),
         "state": F.col("ufe_sg"),
@@ -49,7 +52,7 @@ def describe(streets: DataFrame, localities: DataFrame, districts: DataFrame) ->
 
 def train(rows: DataFrame) -> DataFrame:
     """From described rows, the `bits` of surprise of each unusual trait value and word."""
-    kinds = rows.groupBy("loc_nu", *LOCAL_TRAITS, *GENERAL_TRAITS).count()
+    kinds = rows.groupBy(*_KIND).count()
     traits, words = materialize_all(
         _traits(kinds, "count").groupBy(*_OBSERVATION).agg(F.sum("count").alias("count")),
         _words(rows).groupBy(*_OBSERVATION).count(),
@@ -60,17 +63,24 @@ def train(rows: DataFrame) -> DataFrame:
 
 def rank(rows: DataFrame, model: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The described rows that look wrong, worst first, with their `score` and its `reasons`."""
-    names = (*LOCAL_TRAITS, *GENERAL_TRAITS, SPELLING)
-    observed = _traits(rows, *_ROW).unionByName(_words(rows, *_ROW))
-    bits = (F.max(F.when(F.col("trait") == name, F.col("bits"))).alias(name) for name in names)
-    score = sum(F.coalesce(name, F.lit(0.0)) for name in names)
-    reasons = F.concat_ws(",", *(F.when(F.col(name).isNotNull(), name) for name in names))
-    flagged = (
-        spread_join(observed, model, _OBSERVATION, "inner")
-        .groupBy(*_ROW)
-        .agg(*bits)
-        .select(*_ROW, F.round(score, 2).alias("score"), reasons.alias("reasons"))
+    bits = (F.max(F.when(F.col("trait") == name, F.col("bits"))).alias(name) for name in _TRAITS)
+    kinds, names = materialize_all(
+        rows.select(F.struct(*_KIND).alias("kind")).distinct(), rows.select("log_no").distinct()
     )
+    odd_kinds, odd_names = materialize_all(
+        spread_join(_traits(kinds.select("kind", "kind.*"), "kind"), model, _OBSERVATION, "inner")
+        .groupBy("kind")
+        .agg(*bits),
+        spread_join(_words(names, "log_no"), model, _OBSERVATION, "inner")
+        .groupBy("log_no")
+        .agg(F.max("bits").alias(SPELLING)),
+    )
+    scored = spread_join(rows.select(*_ROW, F.struct(*_KIND).alias("kind")), odd_kinds, ["kind"])
+    scored = spread_join(scored, odd_names, ["log_no"], keys_like=rows)
+    findings = (*_TRAITS, SPELLING)
+    score = sum(F.coalesce(name, F.lit(0.0)) for name in findings)
+    reasons = F.concat_ws(",", *(F.when(F.col(name).isNotNull(), name) for name in findings))
+    flagged = scored.select(*_ROW, F.round(score, 2).alias("score"), reasons.alias("reasons"))
     return flagged.where(F.col("score") >= min_score).orderBy(F.desc("score"), *_ROW)
 
 
@@ -94,7 +104,7 @@ def _spelling_surprises(words: DataFrame) -> DataFrame:
 
 def _traits(rows: DataFrame, *keep: str) -> DataFrame:
     values = rows.withColumn("place", F.col("loc_nu").cast("string")).unpivot(
-        [*keep, "place"], [*LOCAL_TRAITS, *GENERAL_TRAITS], "trait", "value"
+        [*keep, "place"], list(_TRAITS), "trait", "value"
     )
     context = F.when(F.col("trait").isin(*LOCAL_TRAITS), F.col("place")).otherwise("")
     return values.select(*keep, "trait", context.alias("context"), "value").dropna(

@@ -113,9 +113,10 @@ def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _rename_ends(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    renamed = edges
     for end in ("a", "b"):
-        edges = spread_join(edges, renaming.toDF(end, f"new_{end}"), [end])
-    between = edges.where(F.col("new_a") != F.col("new_b"))
+        renamed = spread_join(renamed, renaming.toDF(end, f"new_{end}"), [end], keys_like=edges)
+    between = renamed.where(F.col("new_a") != F.col("new_b"))
     return between.select(
         F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     ).distinct()

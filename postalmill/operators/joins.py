@@ -1,4 +1,7 @@
-"""Joins of many rows to a lookup that stay balanced when one key dominates the rows."""
+"""Joins of many rows to a lookup that stay balanced when one key dominates the rows.
+
+Apart from the key columns `on`, the two sides of a join must have no column name in common.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,8 +10,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
-_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+# A key is hot if it is among this many commonest and has about this many rows or more.
+MAX_HOT_KEYS = 100
+MIN_HOT_ROWS = 10_000
+_SAMPLE_FRACTION = 0.01
 
 
 def spread_join(
@@ -19,33 +24,61 @@ def spread_join(
     *,
     nulls_equal: bool = False,
     where: Column | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the rows of a hot key go to many tasks.
 
-    Spark broadcasts the lookup if it finds it small enough. Otherwise adaptive execution splits
-    oversized partitions, but only in a join whose two sides were shuffled just for it. A lookup
-    that was grouped by the key, or a later grouping by the key, would share the join's
-    partitioning and silently switch the splitting off. Joining on the key's hash as well rules
-    out that sharing. Sessions without adaptive execution get a salted join instead.
+    Spark broadcasts the lookup if it finds it small enough. Otherwise a quick pass over the keys
+    finds the hot ones. Their rows are salted by the partition they come from, which separates even
+    exact copies and stays the same when a task is repeated. Only their lookup rows are replicated.
+
+    The pass decides where rows go, never which are kept. So it may read `keys_like` instead, a
+    frame that is cheaper to compute than `rows` and has much the same keys.
+    """
+    keys = rows if keys_like is None else keys_like
+    if not _is_small(lookup) and not _is_small(keys) and (hot := _hot_key_hashes(keys, on)):
+        n_partitions = shuffle_partitions(rows)
+        n_salts = F.when(F.xxhash64(*on).isin(hot), n_partitions).otherwise(1)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        on = [*on, "_salt"]
+    joined = splittable_join(rows, lookup, on, how, nulls_equal=nulls_equal, where=where)
+    return joined.drop("_salt") if "_salt" in on else joined
+
+
+def splittable_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_equal: bool = False,
+    where: Column | None = None,
+) -> DataFrame:
+    """A join whose oversized partitions adaptive execution is always free to split.
 
-    Apart from `on`, the two sides must have no column name in common.
+    It splits none if the join shares its partitioning with a grouping before or after it. Joining
+    on the key's hash as well rules that out. Sizes are measured in compressed bytes, so this alone
+    serves for distinct rows but not for masses of copies.
     """
     _require_equal_key_types(rows, lookup, on)
-    theirs = [f"_lookup_{key}" for key in on]
-    lookup = lookup.withColumnsRenamed(dict(zip(on, theirs)))
+    names = {key: f"_lookup_{key}" for key in on}
     conditions = [
-        F.col(ours).eqNullSafe(F.col(other)) if nulls_equal else F.col(ours) == F.col(other)
-        for ours, other in zip(on, theirs)
+        F.col(ours).eqNullSafe(F.col(theirs)) if nulls_equal else F.col(ours) == F.col(theirs)
+        for ours, theirs in names.items()
     ]
-    if all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_SETTINGS):
-        conditions.append(F.xxhash64(*on) == F.xxhash64(*theirs))
-    else:
-        salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-        lookup = never_broadcast(lookup.withColumn("_salt", salts))
-        conditions.append(F.pmod(F.hash(*rows.columns), F.lit(SALTS)) == F.col("_salt"))
+    conditions.append(F.xxhash64(*names) == F.xxhash64(*names.values()))
     if where is not None:
         conditions.append(where)
-    return rows.join(lookup, reduce(and_, conditions), how).drop(*theirs, "_salt")
+    joined = rows.join(lookup.withColumnsRenamed(names), reduce(and_, conditions), how)
+    return joined.drop(*names.values())
+
+
+def broadcast_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join to a lookup whose size the caller has bounded. Null keys are equal."""
+    return splittable_join(rows, F.broadcast(lookup), on, how, nulls_equal=True)
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:
@@ -57,26 +90,21 @@ def never_broadcast(side: DataFrame) -> DataFrame:
 
 
 def flag_matches(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str, *, nulls_equal: bool = False
+    rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str, **options
 ) -> DataFrame:
-    """Add a boolean column that says whether `other` has the row's key."""
+    """Add a column that says whether `other` has the row's key. Options go to `spread_join`."""
     keys = other.select(*on).distinct().withColumn(flag, F.lit(True))
-    joined = spread_join(rows, keys, on, nulls_equal=nulls_equal)
-    return joined.withColumn(flag, F.col(flag).isNotNull())
+    return spread_join(rows, keys, on, **options).withColumn(flag, F.col(flag).isNotNull())
 
 
-def matched(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], *, nulls_equal: bool = False
-) -> DataFrame:
-    """The rows whose key occurs in `other`."""
-    return spread_join(rows, other.select(*on).distinct(), on, "semi", nulls_equal=nulls_equal)
+def matched(rows: DataFrame, other: DataFrame, on: Sequence[str], **options) -> DataFrame:
+    """The rows whose key occurs in `other`. Options go to `spread_join`."""
+    return spread_join(rows, other.select(*on).distinct(), on, "semi", **options)
 
 
-def unmatched(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], *, nulls_equal: bool = False
-) -> DataFrame:
-    """The rows whose key does not occur in `other`."""
-    return spread_join(rows, other.select(*on).distinct(), on, "anti", nulls_equal=nulls_equal)
+def unmatched(rows: DataFrame, other: DataFrame, on: Sequence[str], **options) -> DataFrame:
+    """The rows whose key does not occur in `other`. Options go to `spread_join`."""
+    return spread_join(rows, other.select(*on).distinct(), on, "anti", **options)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -84,6 +112,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session of these rows shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within its limit for broadcasts."""
+    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    seen = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0)
+    counts = seen.groupBy(F.xxhash64(*on).alias("key_hash")).count()
+    frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * _SAMPLE_FRACTION)
+    return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
 def _require_equal_key_types(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> None:
     """Equal numbers of different widths have different hashes and would never meet."""
     ours, theirs = dict(rows.dtypes), dict(lookup.dtypes)

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmill.operators.joins import never_broadcast, spread_join
+from postalmill.operators.joins import never_broadcast, splittable_join, spread_join
+from postalmill.sources.batches import materialize_all
 
 # The chance of missing a pair that is just similar enough. It falls steeply for closer pairs.
 MISS_RATE = 0.002
@@ -46,10 +47,12 @@ def similarity_join(
     """
     if not 0.5 <= threshold < 1:
         raise ValueError("the threshold must be at least 0.5 and below 1")
-    sides = [
-        rows.select(*on, text).dropna().where(F.length(text) >= 3).distinct()
-        for rows, text in zip((left, right), texts)
-    ]
+    sides = materialize_all(
+        *(
+            rows.select(*on, text).dropna().where(F.length(text) >= 3).distinct()
+            for rows, text in zip((left, right), texts)
+        )
+    )
     widths = _band_widths(*sides, on)
     ours, theirs = (
         spread_join(rows, widths, on, "inner").select(
@@ -57,7 +60,7 @@ def similarity_join(
         )
         for rows, text in zip(sides, texts)
     )
-    meetings = spread_join(ours, never_broadcast(theirs), ["_band", *on], "inner")
+    meetings = splittable_join(ours, never_broadcast(theirs), ["_band", *on], "inner")
     proposed = meetings.drop("_band").distinct()
     similarity = trigram_similarity(*texts)
     return proposed.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from postalmill.operators.joins import spread_join
+from postalmill.operators.joins import broadcast_join, shuffle_partitions, spread_join
 from postalmill.sources.batches import materialize
 
 # One task sorts a group of this size faster than the cluster could split it.
@@ -85,7 +85,7 @@ class OrderedGroups:
         in_slices = self.rows.where(F.col(_SLICE).isNotNull())
         summaries = in_slices.groupBy(*key).agg(summary.alias("_summary"))
         carries = materialize(summaries.select(*key, carry.alias("_carry"))).read()
-        return spread_join(self.rows, F.broadcast(carries), key, nulls_equal=True)
+        return broadcast_join(self.rows, carries, key)
 
     def _add(self, rows: DataFrame, name: str, value: Column) -> "OrderedGroups":
         return replace(self, rows=rows.withColumn(name, value).drop("_carry"))
@@ -125,10 +125,11 @@ def with_rank(
 
 def first_ranked(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows of rank one in each group, found by a minimum instead of a sort."""
-    firsts = rows.groupBy(*group).agg(F.min(F.struct(*order)).alias("_first"))
-    return spread_join(
-        rows, firsts.select(*group, "_first.*"), [*group, *order], "semi", nulls_equal=True
-    )
+    place = F.struct(*order)
+    bounds = rows.groupBy(*group).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    # Only groups whose rows do not all tie have any to lose.
+    mixed = bounds.where(F.col("_first") < F.col("_last")).drop("_last")
+    return spread_join(rows, mixed, group, "anti", nulls_equal=True, where=place > F.col("_first"))
 
 
 def split_off_hot_groups(
@@ -138,17 +139,13 @@ def split_off_hot_groups(
 
     Only the P largest groups can be hot: any other is no larger than an average partition.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
     largest = sizes.where(F.col("_size") > max_whole_group).orderBy(F.desc("_size"))
-    hot = materialize(largest.limit(n_partitions).select(*group))
+    hot = materialize(largest.limit(shuffle_partitions(rows)).select(*group))
     if not hot.n_rows:
         return rows, None
-    keys = F.broadcast(hot.read())
-    return (
-        spread_join(rows, keys, group, "anti", nulls_equal=True),
-        spread_join(rows, keys, group, "semi", nulls_equal=True),
-    )
+    keys = hot.read()
+    return broadcast_join(rows, keys, group, "anti"), broadcast_join(rows, keys, group, "semi")
 
 
 def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -24,9 +24,9 @@ def determined_by_code(warehouse: DataFrame, columns: Sequence[str]) -> DataFram
 
 def enrich(addresses: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Add to each address what its code determines beyond doubt."""
-    codes = addresses.select("addr_id", typed_code("cep").alias("codigo")).distinct()
+    codes = addresses.select("addr_id", typed_code("cep").alias("codigo"))
     places = determined_by_code(warehouse, ["uf", "cod_cidade", "cidade", "bairro", "rua"])
-    return spread_join(codes, places, ["codigo"]).fillna(0, "n_matches")
+    return spread_join(codes.distinct(), places, ["codigo"], keys_like=codes).fillna(0, "n_matches")
 
 
 def forward_codes(addresses: DataFrame, successors: DataFrame, streets: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def forward_codes(addresses: DataFrame, successors: DataFrame, streets: DataFram
 
     `successors` is the result of `changes.code_successors`.
     """
-    forwards = successors.select(F.col("old_code").alias("cep"), "final_code", "n_steps")
-    retired = unmatched(forwards, streets, ["cep"]).withColumnRenamed("cep", "codigo")
+    forwards = successors.select(F.col("old_code").alias("codigo"), "final_code", "n_steps")
+    retired = forwards.join(streets.select("cep").toDF("codigo").distinct(), "codigo", "anti")
     codes = addresses.select("addr_id", typed_code("cep").alias("codigo"))
     return spread_join(codes, retired, ["codigo"], "inner").distinct()
 
@@ -61,7 +61,8 @@ def match_by_token(addresses: DataFrame, known: DataFrame) -> DataFrame:
     addresses, pairs = materialize_all(addresses, known.select(*key).distinct())
     per_token = pairs.groupBy("rua_hash").agg(F.count("codigo").alias("n_codes"))
     counted = spread_join(addresses, per_token, ["rua_hash"])
-    checked = spread_join(counted, pairs.withColumn("confirmed", F.lit(True)), key)
+    confirming = pairs.withColumn("confirmed", F.lit(True))
+    checked = spread_join(counted, confirming, key, keys_like=addresses)
     return checked.fillna({"n_codes": 0, "confirmed": False})
 
 

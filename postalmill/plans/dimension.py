@@ -4,7 +4,7 @@ All five sources are first brought to one shape, called entries. That way the wh
 three joins and one `distinct`, however many sources there are.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +40,14 @@ PROVIDERS = {
 Comparison = Callable[[str], Column]
 
 
-def build_dimension(sources: Sources) -> DataFrame:
-    """The dimension, with text compared exactly.
+def build_dimension(sources: Sources, states: Sequence[str] | None = None) -> DataFrame:
+    """The dimension, or its rows in some states, with text compared exactly.
 
     Separators in the street turn into commas only after repeats are removed, so two rows that
     differ in nothing else both stay. A code is not a key.
     """
-    return without_separators(candidates(sources).select(*DIMENSION_COLUMNS).distinct())
+    rows = candidates(sources, states=states)
+    return without_separators(rows.select(*DIMENSION_COLUMNS).distinct())
 
 
 def build_dimension_ignoring_case(sources: Sources) -> DataFrame:
@@ -63,8 +64,9 @@ def street_directory(sources: Sources) -> DataFrame:
 
 def fallback_codes(sources: Sources) -> DataFrame:
     """The distinct rows that each fallback source has for codes that no street has."""
-    entries = uncovered(fallback_entries(sources), sources[STREETS], "cep")
-    return with_names(entries, sources).select("source", *DIMENSION_COLUMNS).distinct()
+    entries = fallback_entries(sources)
+    rows = with_names(uncovered(entries, sources[STREETS], "cep"), sources, keys_like=entries)
+    return rows.select("source", *DIMENSION_COLUMNS).distinct()
 
 
 def lineage(sources: Sources) -> DataFrame:
@@ -98,13 +100,18 @@ def one_row_per_code(sources: Sources) -> DataFrame:
     return without_separators(winners).select(*DIMENSION_COLUMNS, "source", "n_candidates")
 
 
-def candidates(sources: Sources, compared: Comparison = F.col) -> DataFrame:
+def candidates(
+    sources: Sources, compared: Comparison = F.col, states: Sequence[str] | None = None
+) -> DataFrame:
     """The dimension's rows with their `source`, before repeats and separators are removed."""
     streets, fallbacks = (
         entries.withColumn("code", compared("cep"))
         for entries in (street_entries(sources[STREETS]), fallback_entries(sources))
     )
-    return with_names(streets.unionByName(uncovered(fallbacks, streets, "code")), sources, compared)
+    entries = streets.unionByName(uncovered(fallbacks, streets, "code"))
+    if states is not None:
+        entries = entries.where(F.col("uf").isin(list(states)))
+    return with_names(entries, sources, compared, keys_like=streets.union(fallbacks))
 
 
 def street_entries(streets: DataFrame) -> DataFrame:
@@ -128,16 +135,24 @@ def all_entries(sources: Sources) -> DataFrame:
     return street_entries(sources[STREETS]).unionByName(fallback_entries(sources))
 
 
-def with_names(entries: DataFrame, sources: Sources, compared: Comparison = F.col) -> DataFrame:
+def with_names(
+    entries: DataFrame,
+    sources: Sources,
+    compared: Comparison = F.col,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Look up city and district names, giving `source`, the dimension's columns and `n_joined`.
 
     A street matches only within its own state, and loses its city number without a match. Other
     entries match by number alone and keep theirs. A locality has its own name and looks up nothing.
 
     Copies in a lookup are folded before the join; `n_joined` is how many rows they would give.
+    Hot keys are looked for in `keys_like`: entries that are cheaper to read, if there are such.
     """
     is_street = F.col("source") == STREETS
-    rows = entries.withColumn("city_nu", F.when(F.col("source") != LOCALITIES, F.col("loc_nu")))
+    city_nu = F.when(F.col("source") != LOCALITIES, F.col("loc_nu"))
+    rows = entries.withColumn("city_nu", city_nu)
+    keys = rows if keys_like is None else keys_like.withColumn("city_nu", city_nu)
     for role, key, table, number, name in (
         ("city", "city_nu", LOCALITIES, "loc_nu", "loc_no"),
         ("district", "bai_nu", DISTRICTS, "bai_nu", "bai_no"),
@@ -148,7 +163,7 @@ def with_names(entries: DataFrame, sources: Sources, compared: Comparison = F.co
             .agg(F.count("*").alias(f"n_{role}"))
         )
         state_fits = ~is_street | (compared("uf") == F.col("state"))
-        rows = spread_join(rows, names, [key], where=state_fits).drop("state")
+        rows = spread_join(rows, names, [key], where=state_fits, keys_like=keys).drop("state")
     return rows.select(
         "source",
         "cep",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postalmill.functions.codes import code_class, digits
 from postalmill.functions.delimited import breaks_line, drop_quotes, separators_to_commas
-from postalmill.operators.joins import flag_matches, matched, spread_join, union_all, unmatched
+from postalmill.operators.joins import flag_matches, matched, spread_join, union_all
 from postalmill.plans import dimension
 from postalmill.schemas import (
     BOXES,
@@ -17,6 +17,7 @@ from postalmill.schemas import (
     UNITS,
     text_columns,
 )
+from postalmill.sources.batches import materialize
 from postalmill.sources.inputs import Sources, literal_rows
 
 # The number and name columns of the two lookup tables.
@@ -69,16 +70,18 @@ def shadowed_fallback_rows(sources: Sources) -> DataFrame:
     """Fallback rows dropped because streets have their code, and whether one is in their place."""
     streets = dimension.street_entries(sources[STREETS])
     per_code = streets.groupBy("cep").agg(F.count("*").alias("n_streets"))
-    shadowed = spread_join(dimension.fallback_entries(sources), per_code, ["cep"], "inner")
-    placed = flag_matches(shadowed, streets, ["cep", "loc_nu", "uf"], "same_place")
+    entries = dimension.fallback_entries(sources)
+    shadowed = spread_join(entries, per_code, ["cep"], "inner")
+    place = ["cep", "loc_nu", "uf"]
+    placed = flag_matches(shadowed, streets, place, "same_place", keys_like=entries)
     return placed.select("source", "record_nu", "cep", "n_streets", "same_place")
 
 
 def orphan_references(sources: Sources) -> DataFrame:
     """Locality and district numbers that are null, lead nowhere or lead to another state."""
-    targets = _lookup_rows(sources)
-    checked = flag_matches(_pointers(sources), targets, ["lookup", "number", "ufe_sg"], "is_sound")
-    unsound = flag_matches(checked.where("NOT is_sound"), targets, ["lookup", "number"], "found")
+    targets, key = _lookup_rows(sources), ["lookup", "number"]
+    checked = flag_matches(_pointers(sources), targets, [*key, "ufe_sg"], "is_sound")
+    unsound = flag_matches(materialize(checked.where("NOT is_sound")).read(), targets, key, "found")
     problem = (
         F.when(F.col("number").isNull(), "no_value")
         .when(F.col("found"), "other_state")
@@ -126,10 +129,19 @@ def code_formats(sources: Sources) -> DataFrame:
     totals = classed.groupBy(*key).agg(
         F.count("*").alias("n_rows"), F.count_distinct("cep").alias("n_codes")
     )
-    streets = sources[STREETS]
-    decorated = classed.where(F.col("code_class") == "decorated").groupBy(*key, "cep").count()
-    bare = unmatched(decorated, streets, ["cep"]).withColumn("cep", digits("cep"))
-    hidden = matched(bare, streets, ["cep"]).groupBy(*key).agg(F.sum("count").alias("n_hidden"))
+    # Each side is reduced to its codes before each join, so plain joins are balanced.
+    street_codes = sources[STREETS].select("cep").dropna().distinct()
+    hidden = (
+        classed.where(F.col("code_class") == "decorated")
+        .groupBy(*key, "cep")
+        .agg(F.count("*").alias("n_hidden"))
+        .join(street_codes, "cep", "anti")
+        .groupBy(*key, digits("cep").alias("cep"))
+        .agg(F.sum("n_hidden").alias("n_hidden"))
+        .join(street_codes, "cep", "semi")
+        .groupBy(*key)
+        .agg(F.sum("n_hidden").alias("n_hidden"))
+    )
     report = totals.join(hidden, key, "left").fillna(0, "n_hidden")
     return report.withColumnRenamed("source", "table_name")
 

@@ -35,7 +35,8 @@ def first_district(streets: DataFrame, districts: DataFrame) -> DataFrame:
     entries = spread_join(streets, names, key).select(
         "log_nu", "cep", "ufe_sg", "loc_nu", street_text().alias("rua"), "bairro"
     )
-    return first_ranked(entries, ["cep", "ufe_sg", "loc_nu", "rua"], ["bairro"]).distinct()
+    street = ["cep", "ufe_sg", "loc_nu", "rua"]
+    return first_ranked(materialize(entries.distinct()).read(), street, ["bairro"])
 
 
 def spelling_clusters(streets: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def reload_chosen_states(
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.copy_of(WAREHOUSE)
     refresh.shard_by_state(warehouse)
-    refresh.reload_states(work.dimension(), states, salt, warehouse, work.quarantine("refresh"))
+    dimension = work.dimension(states)
+    refresh.reload_states(dimension, states, salt, warehouse, work.quarantine("refresh"))
     return warehouse.read()
 
 

@@ -1,5 +1,7 @@
 """The tables that a query reads, and the place for those that it writes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postalmill.plans.dimension import build_dimension
@@ -31,9 +33,9 @@ class Workspace:
         """The six source tables."""
         return {name: self.read(name) for name in SOURCE_TABLES}
 
-    def dimension(self) -> DataFrame:
-        """The dimension of the source tables."""
-        return build_dimension(self.sources())
+    def dimension(self, states: Sequence[str] | None = None) -> DataFrame:
+        """The dimension of the source tables, or its rows in some states."""
+        return build_dimension(self.sources(), states)
 
     def feed(self, name: str) -> DataFrame:
         """An input table as a stream of its files."""

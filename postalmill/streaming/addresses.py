@@ -7,9 +7,10 @@ up in the main session, where its size is known and the rows of a hot code are s
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postalmill.functions.codes import typed_code
-from postalmill.operators.joins import matched, spread_join
+from postalmill.operators.joins import spread_join
 from postalmill.plans.addresses import determined_by_code
 from postalmill.plans.pseudonyms import typed_street_token
 from postalmill.sources.batches import materialize, write_batch
@@ -18,6 +19,10 @@ from postalmill.sources.tables import Step, Table
 from postalmill.streaming.rolling import RollingTable
 from postalmill.streaming.runner import StreamJob
 
+_PSEUDONYMOUS_ADDRESS = (
+    "addr_id bigint, entered_at timestamp_ntz, codigo string, cod_cidade bigint, rua_hash string"
+)
+
 
 def pseudonymize(addresses: DataFrame, warehouse: DataFrame, salt: str, output: Table) -> StreamJob:
     """Append each address once, with its city and a street token but no clear street text."""
@@ -27,16 +32,14 @@ def pseudonymize(addresses: DataFrame, warehouse: DataFrame, salt: str, output:
         .dropDuplicates(["addr_id"])
         .select("addr_id", "entered_at", "codigo", typed_street_token(salt))
     )
-
-    def with_cities(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        tagged = spread_join(rows, lookup, ["codigo"])
-        return tagged.select("addr_id", "entered_at", "codigo", "cod_cidade", "rua_hash")
+    columns = T.StructType.fromDDL(_PSEUDONYMOUS_ADDRESS)
+    output.create_if_missing(columns)
 
     def store(batch: DataFrame, step: Step) -> None:
         arrived = write_batch(batch, scratch_folder(output.spark, "addresses")).read()
-        output.append_once(with_cities(arrived, matched(cities, arrived, ["codigo"])), step)
+        tagged = spread_join(arrived, _only_codes_of(arrived, cities), ["codigo"])
+        output.append_once(tagged.select(*columns.names), step)
 
-    output.create_if_missing(with_cities(tokenized, cities).schema)
     return StreamJob(tokenized, store)
 
 
@@ -61,12 +64,17 @@ def watch_unknown_codes(
     def store(batch: DataFrame, step: Step) -> None:
         folder = scratch_folder(warehouse.sparkSession, "codes")
         seen = write_batch(_add_up_sightings(batch), folder).read()
-        watch_list.upsert(seen.join(matched(known, seen, ["codigo"]), "codigo", "anti"), step)
+        watch_list.upsert(seen.join(_only_codes_of(seen, known), "codigo", "anti"), step)
 
     watch_list.table.create_if_missing(_add_up_sightings(sightings).schema)
     return StreamJob(sightings.dropDuplicates(["addr_id"]), store)
 
 
+def _only_codes_of(batch: DataFrame, per_code: DataFrame) -> DataFrame:
+    """Narrow a table with one row per code. A small batch is broadcast, so it is only scanned."""
+    return per_code.join(batch.select("codigo").distinct(), "codigo", "semi")
+
+
 def _add_up_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("codigo").agg(
         F.sum("n_addresses").alias("n_addresses"),

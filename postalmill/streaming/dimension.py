@@ -17,7 +17,7 @@ from postalmill.operators.precedence import uncovered
 from postalmill.plans import dimension
 from postalmill.plans.changes import latest_states, street_states, with_states_applied
 from postalmill.schemas import DIMENSION_COLUMNS, STREETS
-from postalmill.sources.batches import materialize, write_batch
+from postalmill.sources.batches import materialize, materialize_all, write_batch
 from postalmill.sources.folders import Folder
 from postalmill.sources.inputs import Sources
 from postalmill.sources.tables import Step, Table
@@ -57,16 +57,15 @@ class LiveDimension:
     def _updates(self, arrived: DataFrame) -> DataFrame:
         known = self._states.table.read()
         units = materialize(self._touched_units(arrived, known)).read()
-
-        def under_touched_codes(rows: DataFrame) -> DataFrame:
-            return matched(rows, units, ["cep"], nulls_equal=True)
-
-        states = latest_states(known.unionByName(arrived))
-        current = with_states_applied(under_touched_codes(self._sources[STREETS]), states)
-        streets = dimension.street_entries(current)
+        staged, fallbacks, states = materialize_all(
+            matched(self._sources[STREETS], units, ["cep"], nulls_equal=True).distinct(),
+            matched(dimension.fallback_entries(self._sources), units, ["cep"]).distinct(),
+            latest_states(known.unionByName(arrived)),
+        )
+        streets = dimension.street_entries(with_states_applied(staged, states))
+        streets = materialize(streets).read()
         rebuilt = matched(streets, units.toDF("cep", "rua"), ["cep", "rua"], nulls_equal=True)
-        fallbacks = under_touched_codes(dimension.fallback_entries(self._sources))
-        entries = rebuilt.unionByName(uncovered(fallbacks, streets, "cep"))
+        entries = materialize(rebuilt.unionByName(uncovered(fallbacks, streets, "cep"))).read()
 
         revision = self._rows.table.version
         rows = _stored_rows(dimension.with_names(entries, self._sources), revision)

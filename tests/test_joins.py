@@ -1,59 +1,82 @@
 import pytest
 from pyspark.sql import functions as F
 
+from postalmill.operators import joins
 from postalmill.operators.compare import differing_keys, fingerprint
 from postalmill.operators.joins import spread_join
 from postalmill.operators.precedence import fallback_merge
 from tests.helpers import assert_same_rows, final_plan, frame
 
 N_ROWS = 240_000
-# The proportions of a large cluster: nothing is broadcast, and a hot key dwarfs a partition.
+# As on a large cluster, nothing is broadcast and a hot key dwarfs an ordinary partition.
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 
 
-@pytest.fixture
-def skewed(spark):
+def skewed(spark, hot_key=0, copies=False):
     """Rows of which a third have one key, and a lookup that was grouped by that key."""
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key")
-    rows = spark.range(0, N_ROWS, 1, 16).select(key, F.xxhash64("id").alias("payload"))
+    is_hot = F.col("id") % 3 == 0
+    rows = spark.range(0, N_ROWS, 1, 16).select(
+        F.when(is_hot, hot_key).otherwise(F.col("id") % 5000).alias("key"),
+        F.when(is_hot & F.lit(copies), 0).otherwise(F.xxhash64("id")).alias("payload"),
+    )
     return rows, spark.range(10_000).groupBy((F.col("id") % 5000).alias("key")).count()
 
 
 def largest_task_share(rows):
-    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("count").alias("n"), F.max("payload"))
-    return max(task.n for task in tasks.collect()) / N_ROWS
+    used = F.max(F.struct("payload", "count"))
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n_rows"), used).collect()
+    assert sum(task.n_rows for task in tasks) == N_ROWS
+    return max(task.n_rows for task in tasks) / N_ROWS
 
 
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_a_hot_key_goes_to_many_tasks_unlike_in_a_plain_join(skewed, settings, adaptive):
+@pytest.mark.parametrize(
+    ("adaptive", "hot_key", "copies"), [(True, 0, False), (True, 0, True), (False, None, True)]
+)
+def test_a_hot_key_goes_to_many_tasks(spark, settings, adaptive, hot_key, copies):
     settings(CLUSTER_LIKE | {"spark.sql.adaptive.enabled": adaptive})
-    rows, lookup = skewed
+    rows, lookup = skewed(spark, hot_key, copies)
     assert largest_task_share(rows.join(lookup, "key", "left")) > 1 / 3
     assert largest_task_share(spread_join(rows, lookup, ["key"])) < 0.1
 
 
-def test_a_later_grouping_by_the_key_does_not_prevent_the_split(skewed, settings):
-    settings(CLUSTER_LIKE)
-    grouped = spread_join(*skewed, ["key"]).groupBy("key").agg(F.max("payload"), F.max("count"))
-    assert "skew=true" in final_plan(grouped)
+def test_adaptive_execution_can_split_a_key_that_was_not_salted(spark, settings):
+    settings(
+        CLUSTER_LIKE
+        | {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+    joined = joins.splittable_join(*skewed(spark), ["key"])
+    assert largest_task_share(joined) < 0.1
+    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("payload"), F.max("count")))
+
+
+def test_a_small_lookup_costs_no_extra_pass(spark, monkeypatch):
+    monkeypatch.delattr(joins, "_hot_key_hashes")
+    joined = spread_join(*skewed(spark), ["key"])
+    assert "BroadcastHashJoin" in final_plan(joined.agg(F.max("count")))
 
 
-@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("salted", [False, True])
 @pytest.mark.parametrize("nulls_equal", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_results_equal_those_of_a_plain_join(spark, settings, adaptive, nulls_equal, how):
-    settings({"spark.sql.adaptive.enabled": adaptive})
+def test_results_equal_those_of_a_plain_join(spark, settings, salted, nulls_equal, how):
     rows = frame(spark, [(1, "a"), (1, "a"), (2, "b"), (None, "c")], "key int, ours string")
     lookup = frame(spark, [(1, "x"), (1, "y"), (3, "z"), (None, "n")], "key int, theirs string")
     condition = rows.key.eqNullSafe(lookup.key) if nulls_equal else rows.key == lookup.key
     expected = rows.join(lookup, condition, how).drop(lookup.key)
-    assert_same_rows(spread_join(rows, lookup, ["key"], how, nulls_equal=nulls_equal), expected)
+    all_hot = rows.select("key", F.explode(F.sequence(F.lit(1), F.lit(2 * joins.MIN_HOT_ROWS))))
+    if salted:
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    options = dict(nulls_equal=nulls_equal, keys_like=all_hot)
+    found = spread_join(rows.repartition(4), lookup, ["key"], how, **options)
+    assert ("_salt" in final_plan(found)) == salted
+    assert_same_rows(found, expected)
 
 
 def test_keys_of_different_types_are_refused(spark):
