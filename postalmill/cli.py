@@ -68,7 +68,11 @@ def load_files(options: argparse.Namespace) -> None:
     home = _home(options)
     lines = as_file_lines(home.spark.read.text(options.files))
     warehouse = _warehouse_table(options, home, WAREHOUSE)
-    counts = loads.reload_from_lines(lines, warehouse, Table(home / "quarantine/lines"))
+    quarantine = Table(home / "quarantine/lines")
+    try:
+        counts = loads.reload_from_lines(lines, warehouse, quarantine, options.max_rejected)
+    except loads.TooManyRejected as error:
+        raise SystemExit(f"{error}. See quarantine/lines, or raise --max-rejected.") from error
     print(json.dumps(counts._asdict()))
 
 
@@ -134,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         "--run-id": {"required": True, "help": "a name for this run, such as its date"},
         "--stages": {"nargs": "+", "choices": STAGES, "default": STAGES},
         "--tables": {"nargs": "+", "default": SOURCE_TABLES, "help": "the tables to import"},
+        "--max-rejected": {"type": float, "default": 5, "help": "in percent of lines; default 5"},
         "--source": database | {"required": True, "help": "the database to copy from"},
         "--staging": database | {"required": True, "help": "the staging database"},
         "--warehouse": database | {"help": "the warehouse database; by default the work folder"},
@@ -142,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         "list": (list_queries, ""),
         "query": (run_query, "name --data-dir --output"),
         "run": (run_stages, "--run-id --data-dir --work-dir --warehouse --stages --tables"),
-        "load": (load_files, "files --work-dir --warehouse"),
+        "load": (load_files, "files --work-dir --warehouse --max-rejected"),
         "backup": (back_up, "--work-dir --warehouse"),
         "import-database": (import_database, "--source --staging --work-dir --tables"),
         "refresh-database": (refresh_database, "--staging --work-dir --warehouse"),

@@ -78,23 +78,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the lowest node that the edges of any one Arrow batch connect it to."""
 
+    def lowest_positions(names: list[str], places: list[int]) -> list[int]:
+        """Union-find over the ends of n edges, of which ends i and n + i belong together."""
+        first_seen: dict[str, int] = {}
+        parent = [first_seen.setdefault(name, i) for i, name in enumerate(names)]
+
+        def root(i: int) -> int:
+            while parent[i] != i:
+                parent[i] = parent[parent[i]]
+                i = parent[i]
+            return i
+
+        n_edges = len(names) // 2
+        for edge in range(n_edges):
+            low, high = sorted((root(edge), root(n_edges + edge)), key=places.__getitem__)
+            parent[high] = low
+        return [root(i) for i in range(len(names))]
+
     def offer_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pa.concat_arrays(batch.columns)
             names, places = ends.field("name").to_pylist(), ends.field("place").to_pylist()
-            first_seen: dict[str, int] = {}
-            parent = [first_seen.setdefault(name, i) for i, name in enumerate(names)]
-
-            def root(i: int, parent: list[int] = parent) -> int:
-                while parent[i] != i:
-                    parent[i] = parent[parent[i]]
-                    i = parent[i]
-                return i
-
-            for edge in range(len(batch)):
-                low, high = sorted((root(edge), root(edge + len(batch))), key=places.__getitem__)
-                parent[high] = low
-            offers = ends.take(pa.array(map(root, range(len(ends))), pa.int64()))
+            offers = ends.take(pa.array(lowest_positions(names, places), pa.int64()))
             yield pa.record_batch([ends.field("node"), offers], ["node", "offer"])
 
     ranked = edges.orderBy("a", "b").select(

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmill.functions.delimited import separators_to_commas
+from postalmill.functions.delimited import drop_quotes, separators_to_commas
 from postalmill.functions.text import ignoring_case, street_text
 from postalmill.operators.choose import collapse_ignoring_case, nulls_last
 from postalmill.operators.joins import spread_join, union_all
@@ -110,7 +110,7 @@ def candidates(
     )
     entries = streets.unionByName(uncovered(fallbacks, streets, "code"))
     if states is not None:
-        entries = entries.where(F.col("uf").isin(list(states)))
+        entries = entries.where(is_in_states(states))
     return with_names(entries, sources, compared, keys_like=streets.union(fallbacks))
 
 
@@ -177,6 +177,11 @@ def with_names(
     )
 
 
+def is_in_states(states: Sequence[str]) -> Column:
+    """Whether a row would be stored under one of these states, once its quotes are removed."""
+    return drop_quotes("uf").isin(list(states))
+
+
 def without_separators(rows: DataFrame) -> DataFrame:
     """Make the street text safe for the delimited export."""
     return rows.withColumn("rua", separators_to_commas("rua"))

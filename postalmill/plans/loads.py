@@ -16,6 +16,10 @@ REJECTED_COLUMNS = ("line_id", "file_name", "line_text", "reason")
 _N_FIELDS = len(WAREHOUSE_COLUMNS)
 
 
+class TooManyRejected(RuntimeError):
+    """So many lines were refused that the files are probably not what they should be."""
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the eight warehouse columns, and the `reason` why a load refuses the line, if any.
 
@@ -56,8 +60,13 @@ def field_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def reload_from_lines(lines: DataFrame, warehouse: Target, quarantine: Target) -> Counts:
-    """Replace the warehouse's rows with the accepted lines, once every line has been checked."""
+def reload_from_lines(
+    lines: DataFrame, warehouse: Target, quarantine: Target, max_rejected_percent: float = 100
+) -> Counts:
+    """Replace the warehouse's rows with the accepted lines, once every line has been checked.
+
+    If more than `max_rejected_percent` of the lines are refused, the warehouse stays as it is.
+    """
     checked = screen(
         parse_lines(lines),
         is_rejected(),
@@ -66,6 +75,9 @@ def reload_from_lines(lines: DataFrame, warehouse: Target, quarantine: Target) -
         REJECTED_COLUMNS,
     )
     quarantine.replace(checked.rejected)
+    n_rejected, n_lines = checked.counts.n_rejected, sum(checked.counts)
+    if n_rejected * 100 > n_lines * max_rejected_percent:
+        raise TooManyRejected(f"{n_rejected} of {n_lines} lines were refused; nothing was loaded")
     warehouse.replace(checked.accepted)
     return checked.counts
 

@@ -1,5 +1,6 @@
 """The whole publication as one restartable run: backup, import, build, export and reload."""
 
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -40,6 +41,8 @@ class Run:
     table_names: Sequence[str] = SOURCE_TABLES
 
     def __post_init__(self):
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.run_id):
+            raise ValueError(f"run id {self.run_id!r} names folders: use letters, digits and ._-")
         if unknown := set(self.stages) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
 

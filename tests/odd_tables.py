@@ -37,7 +37,7 @@ NAMES = [
 CODES = [None, "", "01000-001", "1000002", "01000001 ", "0100000A", "0100000a", "01000001\n"]
 CODES += ['"01000003"', "01;000004", "٠١٠٠٠٠٠١"]
 CODES += [f"{sector:03d}0000{last}" for sector in (10, 11, 40, 41, 999) for last in range(1, 8)]
-STATES = ["VZ"] * 6 + ["QN"] * 3 + ["KT", "vz", "VZ ", "", None]
+STATES = ["VZ"] * 6 + ["QN"] * 3 + ["KT", "vz", "VZ ", '"VZ"', "", None]
 NUMBERS = [None, -5, 0, *range(2**40, 2**40 + 12)]
 FIELDS = ["", "a", " é ", '""', '"a;b"', 'a"b;c"d', '"a""b"', '""""', 'a""b', "\\", '"\\"']
 CITY_FIELDS = ["", "7", " +7 ", "-0", '"7"', '""', " ", "7.0", "1e3", "\t7", "7\n", "٧", "0" * 30]

@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -39,6 +40,19 @@ def test_a_failed_write_leaves_the_old_rows(spark, table):
     assert_same_rows(table.read(), [(1, "old")])
 
 
+def test_tasks_that_fail_halfway_and_run_again_count_once(spark, table):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost executor")
+
+    rows = spark.range(0, 100_000, 1, 2).selectExpr("int(id) AS number", "'new' AS name")
+    flaky = rows.mapInArrow(fail_at_first, COLUMNS)
+    checked = screen(flaky, F.col("number") % 10 == 0, table.new_folder())
+    table.replace(checked.accepted)
+    assert checked.counts == (90_000, 10_000) == (table.read().count(), checked.rejected.count())
+
+
 def test_a_table_can_be_rewritten_from_its_own_rows_and_restored(table):
     before, first_folders = table.read(), table.folders
     table.replace(before.withColumn("name", F.upper("name")))
