@@ -3,7 +3,7 @@
 Every row has traits: the sector of its code, its state, how its name is written, and whether the
 locality and district tables agree with it. Training counts which values are usual, within each
 locality or overall. A value's surprise is how much rarer it is than the commonest, in bits.
-Each word of a name is also judged by its least likely letter, once given the two letters before it
+Each word of a name is also scored by its least likely letter, once given the two letters before it
 and once given the two after it. A typo is surprising from both sides.
 """
 

@@ -8,12 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmill.operators.joins import (
-    never_broadcast,
-    shuffle_partitions,
-    splittable_join,
-    spread_join,
-)
+from postalmill.operators.joins import never_broadcast, splittable_join, spread_join
 from postalmill.sources.batches import materialize, materialize_all
 
 # The chance of missing a pair that is just similar enough. It falls steeply for closer pairs.
@@ -62,7 +57,7 @@ def similarity_join(
     # Signing costs far more than a text's few bytes suggest, so the texts are dealt out evenly.
     ours, theirs = (
         spread_join(rows, widths, on, "inner")
-        .repartition(shuffle_partitions(rows), *on, text)
+        .repartition(*on, text)
         .select(*on, text, F.explode_outer(_band_keys(text, "_width", threshold)).alias("_band"))
         for rows, text in zip(sides, texts)
     )

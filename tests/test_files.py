@@ -42,6 +42,13 @@ def test_a_rerun_replaces_the_export_which_holds_only_good_lines(spark, export,
     assert_same_rows(quarantine.read(), [("2;;;;;a\nb;;", 8, True)])
 
 
+def test_lines_can_end_as_on_windows(spark, export, quarantine):
+    rows = frame(spark, [dict(cep="1")], DIMENSION_SCHEMA)
+    exports.export_dimension(rows, SALT, export, quarantine, crlf=True)
+    assert exported_text(export) == "1;;;;;;;\r\n"
+    assert_same_rows(export.read(), [("1;;;;;;;",)])
+
+
 def test_the_legacy_backup_doubles_quotes(spark, export):
     exports.export_legacy_backup(frame(spark, [dict(codigo="1", rua='a "b"')], WAREHOUSE), export)
     assert exported_text(export) == '1;;;;;;a ""b"";\n'
