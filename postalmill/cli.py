@@ -116,7 +116,7 @@ def _home(options: argparse.Namespace) -> Folder:
 
 def _warehouse_table(options: argparse.Namespace, home: Folder, name: str) -> Target:
     if options.warehouse:
-        return DatabaseTable(home.spark, options.warehouse, name)
+        return DatabaseTable(home.spark, options.warehouse, name, WAREHOUSE_SCHEMA.names)
     return Table(home / name).create_if_missing(WAREHOUSE_SCHEMA)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postalmill.operators.compare import count_sides
 from postalmill.operators.precedence import uncovered
-from postalmill.schemas import WAREHOUSE_COLUMNS
+from postalmill.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_SCHEMA
 from postalmill.sources.batches import write_batch
 from postalmill.sources.tables import Target
 
@@ -16,7 +16,7 @@ class CompactionMismatch(RuntimeError):
 
 def snapshot(warehouse: DataFrame) -> DataFrame:
     """The columns of the warehouse table that a backup holds."""
-    return warehouse.select(*WAREHOUSE_COLUMNS)
+    return warehouse.select(*WAREHOUSE_COLUMNS).to(WAREHOUSE_SCHEMA)
 
 
 def back_up(warehouse: DataFrame, backup: Target) -> int:

@@ -36,13 +36,17 @@ def discover_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
 
 
 def with_declared_types(tables: Sources) -> Sources:
-    """The six source tables with their declared names and types, whatever staging made of them."""
-    return {
-        name: tables[name].select(
-            [F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name]]
-        )
-        for name in SOURCE_TABLES
-    }
+    """The six source tables with their declared names and types, whatever staging made of them.
+
+    A table may lack declared columns. Only a job that needs one of them then fails.
+    """
+
+    def retyped(rows: DataFrame, schema: T.StructType) -> DataFrame:
+        present = {name.lower() for name in rows.columns}
+        fields = (field for field in schema if field.name in present)
+        return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+
+    return {name: retyped(tables[name], SCHEMAS[name]) for name in SOURCE_TABLES}
 
 
 def as_file_lines(text: DataFrame) -> DataFrame:
