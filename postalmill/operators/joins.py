@@ -29,8 +29,9 @@ def spread_join(
     """An inner, left, semi or anti join in which the rows of a hot key go to many tasks.
 
     Spark broadcasts the lookup if it finds it small enough. Otherwise a quick pass over the keys
-    finds the hot ones. Their rows are salted by the partition they come from, which separates even
-    exact copies and stays the same when a task is repeated. Only their lookup rows are replicated.
+    finds the hot ones. Their rows are salted, and only their lookup rows are replicated. The salt
+    comes from a row's values and its input partition: it separates even exact copies, and stays the
+    same when a task is repeated. It reads every column, so pass no more of them than are needed.
 
     The pass decides where rows go, never which are kept. So it may read `keys_like` instead, a
     frame that is cheaper to compute than `rows` and has much the same keys.
@@ -39,7 +40,7 @@ def spread_join(
     if not _is_small(lookup) and not _is_small(keys) and (hot := _hot_key_hashes(keys, on)):
         n_partitions = shuffle_partitions(rows)
         n_salts = F.when(F.xxhash64(*on).isin(hot), n_partitions).otherwise(1)
-        rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         on = [*on, "_salt"]
     joined = splittable_join(rows, lookup, on, how, nulls_equal=nulls_equal, where=where)

@@ -108,7 +108,7 @@ def candidates(
         entries.withColumn("code", compared("cep"))
         for entries in (street_entries(sources[STREETS]), fallback_entries(sources))
     )
-    entries = streets.unionByName(uncovered(fallbacks, streets, "code"))
+    entries = streets.unionByName(uncovered(fallbacks, streets, "code")).drop("code")
     if states is not None:
         entries = entries.where(is_in_states(states))
     return with_names(entries, sources, compared, keys_like=streets.union(fallbacks))
@@ -151,7 +151,7 @@ def with_names(
     """
     is_street = F.col("source") == STREETS
     city_nu = F.when(F.col("source") != LOCALITIES, F.col("loc_nu"))
-    rows = entries.withColumn("city_nu", city_nu)
+    rows = entries.drop("record_nu").withColumn("city_nu", city_nu)
     keys = rows if keys_like is None else keys_like.withColumn("city_nu", city_nu)
     for role, key, table, number, name in (
         ("city", "city_nu", LOCALITIES, "loc_nu", "loc_no"),

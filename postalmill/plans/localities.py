@@ -15,7 +15,7 @@ def roots(localities: DataFrame) -> DataFrame:
     not count. Where parents form a loop there is no root, and `in_loop` says so.
     """
     numbers = localities.select("loc_nu").dropna().distinct()
-    claims = localities.where(F.col("loc_nu_sub") != F.col("loc_nu"))
+    claims = localities.select("loc_nu", "loc_nu_sub").where("loc_nu_sub <> loc_nu")
     parents = (
         matched(claims, numbers.toDF("loc_nu_sub"), ["loc_nu_sub"])
         .groupBy(F.col("loc_nu").alias("node"))

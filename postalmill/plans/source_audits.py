@@ -36,7 +36,8 @@ FOREIGN_KEYS = {
 def reconcile(sources: Sources) -> DataFrame:
     """Account for each source's rows: dropped, covered by a street, kept, multiplied and merged."""
     streets = sources[STREETS]
-    fallbacks = flag_matches(dimension.fallback_entries(sources), streets, ["cep"], "is_covered")
+    codes = dimension.fallback_entries(sources).select("source", "record_nu", "cep")
+    fallbacks = flag_matches(codes, streets, ["cep"], "is_covered")
     has_no_code, is_covered = F.col("cep").isNull(), F.col("is_covered")
     results = (
         dimension.candidates(sources)
@@ -70,9 +71,9 @@ def shadowed_fallback_rows(sources: Sources) -> DataFrame:
     """Fallback rows dropped because streets have their code, and whether one is in their place."""
     streets = dimension.street_entries(sources[STREETS])
     per_code = streets.groupBy("cep").agg(F.count("*").alias("n_streets"))
-    entries = dimension.fallback_entries(sources)
-    shadowed = spread_join(entries, per_code, ["cep"], "inner")
     place = ["cep", "loc_nu", "uf"]
+    entries = dimension.fallback_entries(sources).select("source", "record_nu", *place)
+    shadowed = spread_join(entries, per_code, ["cep"], "inner")
     placed = flag_matches(shadowed, streets, place, "same_place", keys_like=entries)
     return placed.select("source", "record_nu", "cep", "n_streets", "same_place")
 

@@ -32,10 +32,9 @@ def first_district(streets: DataFrame, districts: DataFrame) -> DataFrame:
     """For a street listed under several districts, only its entries in the first by name."""
     key = ["bai_nu_ini", "ufe_sg"]
     names = districts.select("bai_nu", "ufe_sg", "bai_no").toDF(*key, "bairro").distinct()
-    entries = spread_join(streets, names, key).select(
-        "log_nu", "cep", "ufe_sg", "loc_nu", street_text().alias("rua"), "bairro"
-    )
     street = ["cep", "ufe_sg", "loc_nu", "rua"]
+    listed = streets.withColumn("rua", street_text()).select("log_nu", *street, "bai_nu_ini")
+    entries = spread_join(listed, names, key).drop("bai_nu_ini")
     return first_ranked(materialize(entries.distinct()).read(), street, ["bairro"])
 
 

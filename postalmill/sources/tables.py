@@ -132,9 +132,7 @@ class Table:
         version, record = self._current()
         schema, folder = self._accept(rows.schema, record), self.new_folder()
         sharded = rows.toDF(*schema.names).withColumn(_SHARD, shard_of)
-        sharded.hint("rebalance", _SHARD).write.partitionBy(_SHARD).save(
-            folder.path, self.file_format
-        )
+        sharded.write.partitionBy(_SHARD).save(folder.path, self.file_format)
         folders = [path for path in record["folders"] if not _may_hold(path, shards)]
         folders += [(folder / name).path for name in folder.names(f"{_SHARD}=*")]
         self._publish(version, record | {"schema": schema.jsonValue(), "folders": folders})

@@ -74,7 +74,10 @@ class LiveDimension:
 
     def _touched_units(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
         """The units that changed streets enter or may leave, and their codes' fallback units."""
-        earlier = (matched(rows, arrived, ["log_nu"]) for rows in (self._sources[STREETS], known))
+        earlier = (
+            matched(rows.select("log_nu", "cep", "tlo_tx", "log_no"), arrived, ["log_nu"])
+            for rows in (self._sources[STREETS], known)
+        )
         street_and_fallback = F.explode(F.array(street_text(), F.lit(None))).alias("street")
         units = (rows.select("cep", street_and_fallback) for rows in (arrived, *earlier))
         return union_all(units).distinct()

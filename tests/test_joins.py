@@ -43,6 +43,12 @@ def test_a_hot_key_goes_to_many_tasks(spark, settings, adaptive, hot_key, copies
     assert largest_task_share(spread_join(rows, lookup, ["key"])) < 0.1
 
 
+def test_a_hot_key_is_spread_even_from_a_single_input_partition(spark, settings):
+    settings(CLUSTER_LIKE)
+    rows, lookup = skewed(spark)
+    assert largest_task_share(spread_join(rows.coalesce(1), lookup, ["key"])) < 0.1
+
+
 def test_adaptive_execution_can_split_a_key_that_was_not_salted(spark, settings):
     settings(
         CLUSTER_LIKE
