@@ -3,17 +3,57 @@
 Apart from the key columns `on`, the two sides of a join must have no column name in common.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it is among this many commonest and has about this many rows or more.
-MAX_HOT_KEYS = 100
+# A key is hot if it has this share of an average partition's rows, and about this many or more.
+HOT_SHARE_OF_PARTITION = 0.25
 MIN_HOT_ROWS = 10_000
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
+
+
+class HotKeys:
+    """The hot keys of some rows under each of several sets of key columns.
+
+    One pass over a sample finds them all, when a join first asks. They decide where rows go, never
+    which are kept. With P shuffle partitions, a set of columns cannot have more than 4P hot keys.
+    """
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
+        self.rows = rows
+        self.key_sets = [tuple(key_set) for key_set in key_sets]
+
+    def n_salts(self, on: Sequence[str]) -> Column | None:
+        """Over how many tasks to spread each row's key, or None if no key is hot."""
+        n_salts, n_partitions, tiers = None, shuffle_partitions(self.rows), defaultdict(list)
+        for key_hash, size in self._sizes[self.key_sets.index(tuple(on))].items():
+            tiers[min(n_partitions, 4 << int(size).bit_length())].append(key_hash)
+        for n, hashes in tiers.items():
+            n_salts = F.when(F.xxhash64(*on).isin(hashes), n).otherwise(n_salts)
+        return None if n_salts is None else F.coalesce(n_salts, F.lit(1))
+
+    @cached_property
+    def _sizes(self) -> list[dict[int, float]]:
+        """By set of columns and hash of key: its rows, as a multiple of those that make it hot."""
+        sizes: list[dict[int, float]] = [{} for _ in self.key_sets]
+        if _is_small(self.rows):
+            return sizes
+        max_keys = int(shuffle_partitions(self.rows) / HOT_SHARE_OF_PARTITION)
+        # The last hash is the same for all rows, so the largest count is their number.
+        hashes = F.array(*(F.xxhash64(*on) for on in self.key_sets), F.lit(0)).alias("hashes")
+        seen = self.rows.select(hashes).sample(SAMPLE_FRACTION, seed=0)
+        counts = seen.select(F.posexplode("hashes")).groupBy("pos", "col").count()
+        frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
+        largest = frequent.orderBy(F.desc("count")).take(max_keys * len(sizes) + 1)
+        for position, key_hash, count in largest:
+            if position < len(sizes) and (size := count * max_keys / largest[0]["count"]) >= 1:
+                sizes[position][key_hash] = size
+        return sizes
 
 
 def spread_join(
@@ -24,27 +64,28 @@ def spread_join(
     *,
     nulls_equal: bool = False,
     where: Column | None = None,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the rows of a hot key go to many tasks.
 
-    Spark broadcasts the lookup if it finds it small enough. Otherwise a quick pass over the keys
-    finds the hot ones. Their rows are salted, and only their lookup rows are replicated. The salt
-    comes from a row's values and its input partition: it separates even exact copies, and stays the
-    same when a task is repeated. It reads every column, so pass no more of them than are needed.
+    Spark broadcasts the lookup if it finds it small enough. Otherwise the rows of hot keys are
+    salted, and only their lookup rows are replicated. The salt comes from a row's values and its
+    input partition: it separates even exact copies, and stays the same when a task is repeated.
+    No filter or projection is pushed beneath it, so apply those before the join.
 
-    The pass decides where rows go, never which are kept. So it may read `keys_like` instead, a
-    frame that is cheaper to compute than `rows` and has much the same keys.
+    Hot keys may be taken from `keys_like`: a frame that is cheaper to compute than `rows` and has
+    much the same keys, or `HotKeys` that several joins share.
     """
     keys = rows if keys_like is None else keys_like
-    if not _is_small(lookup) and not _is_small(keys) and (hot := _hot_key_hashes(keys, on)):
-        n_partitions = shuffle_partitions(rows)
-        n_salts = F.when(F.xxhash64(*on).isin(hot), n_partitions).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), n_salts))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        on = [*on, "_salt"]
-    joined = splittable_join(rows, lookup, on, how, nulls_equal=nulls_equal, where=where)
-    return joined.drop("_salt") if "_salt" in on else joined
+    hot = keys if isinstance(keys, HotKeys) else HotKeys(keys, on)
+    if _is_small(lookup) or (n_salts := hot.n_salts(on)) is None:
+        return splittable_join(rows, lookup, on, how, nulls_equal=nulls_equal, where=where)
+    salt = unused_name("_salt", rows, lookup)
+    content = F.hash(F.spark_partition_id(), *hashable_columns(rows))
+    rows = rows.withColumn(salt, F.pmod(content, n_salts))
+    lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = splittable_join(rows, lookup, [*on, salt], how, nulls_equal=nulls_equal, where=where)
+    return salted.drop(salt)
 
 
 def splittable_join(
@@ -63,7 +104,7 @@ def splittable_join(
     serves for distinct rows but not for masses of copies.
     """
     _require_equal_key_types(rows, lookup, on)
-    names = {key: f"_lookup_{key}" for key in on}
+    names = {key: unused_name(f"_lookup_{key}", rows, lookup) for key in on}
     conditions = [
         F.col(ours).eqNullSafe(F.col(theirs)) if nulls_equal else F.col(ours) == F.col(theirs)
         for ours, theirs in names.items()
@@ -118,19 +159,26 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a helper column that clashes with no column of the frames."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns but those that hold maps or variants, which Spark cannot hash."""
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within its limit for broadcasts."""
     estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    seen = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0)
-    counts = seen.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * _SAMPLE_FRACTION)
-    return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
 def _require_equal_key_types(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> None:
     """Equal numbers of different widths have different hashes and would never meet."""
     ours, theirs = dict(rows.dtypes), dict(lookup.dtypes)

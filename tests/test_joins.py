@@ -63,7 +63,7 @@ def test_adaptive_execution_can_split_a_key_that_was_not_salted(spark, settings)
 
 
 def test_a_small_lookup_costs_no_extra_pass(spark, monkeypatch):
-    monkeypatch.delattr(joins, "_hot_key_hashes")
+    monkeypatch.delattr(joins.HotKeys, "n_salts")
     joined = spread_join(*skewed(spark), ["key"])
     assert "BroadcastHashJoin" in final_plan(joined.agg(F.max("count")))
 
@@ -85,6 +85,30 @@ def test_results_equal_those_of_a_plain_join(spark, settings, salted, nulls_equa
     assert_same_rows(found, expected)
 
 
+def test_hot_keys_are_relative_to_a_partition_and_not_limited_in_number(spark, settings):
+    settings(CLUSTER_LIKE | {"spark.sql.shuffle.partitions": "100"})
+    rows = spark.range(6_000_000).select(
+        (F.col("id") % 200).alias("many"), F.least("id", F.lit(4_000_000)).alias("one"), "id"
+    )
+    hot = joins.HotKeys(rows, ["many"], ["one"], ["id"])
+    assert rows.limit(200).where(hot.n_salts(["many"]) > 1).count() == 200
+    salted = rows.select("one", hot.n_salts(["one"]).alias("n")).where("n > 1").distinct()
+    assert_same_rows(salted, [(4_000_000, 100)])
+    assert hot.n_salts(["id"]) is None
+
+    settings({"spark.sql.shuffle.partitions": "10"})
+    assert joins.HotKeys(rows, ["many"]).n_salts(["many"]) is None
+
+
+def test_helper_columns_clash_with_none_of_the_callers(spark, settings):
+    settings(CLUSTER_LIKE)
+    rows, lookup = skewed(spark)
+    extras = {"_salt": F.lit("s"), "_lookup_key": F.create_map(F.lit(1), F.lit(2)), "a.b": F.lit(1)}
+    joined = spread_join(rows.withColumns(extras), lookup, ["key"])
+    assert joined.columns == ["key", "payload", *extras, "count"]
+    assert joined.where("_salt = 's' AND count = 2").count() == N_ROWS
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="int"):
         spread_join(frame(spark, [], "key int"), frame(spark, [], "key bigint"), ["key"])
