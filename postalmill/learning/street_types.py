@@ -1,81 +1,93 @@
-"""Predicting a street's type from its name.
+"""Predicting a street's type from its whole name, by naive Bayes.
 
-The model backs off from specific to general views of a name: its first word, the ending of that
-word, the shape of the whole name, and at last nothing. The first view that training saw often
-enough decides. The model is a table of counts, so neither vocabulary nor types need fit on one
-machine. Learning and measuring work on a tally, which is far smaller than the street table.
+A name offers many clues: each of its words, and each run of four characters. Training counts the
+types seen with every clue. The model is a table of those counts, so neither vocabulary nor types
+need fit on one machine. Learning and measuring work on a tally of distinct names.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmill.functions.text import or_empty, search_form
 from postalmill.learning.holdout import is_held_out, share
-from postalmill.operators.joins import spread_join
+from postalmill.operators.joins import shuffle_partitions, splittable_join, spread_join
 from postalmill.sources.batches import materialize
 
 MIN_SUPPORT = 10
+GRAM_LENGTH = 4
+# Every clue counts as also seen on this many rows with the usual mixture of types.
+SMOOTHING = 20
 
-_FEATURES = ("first_word", "shape")
-_ANY_NAME = 3
+_ANY_NAME = ""
 
 
 def examples(streets: DataFrame) -> DataFrame:
-    """Each street row with its `known_type`, whether it is `held_out`, and its name's features."""
-    pattern = F.regexp_replace(F.lower(F.trim(or_empty("log_no"))), "[0-9]+", "9")
+    """Each street row with its `known_type`, whether it is `held_out`, and its plain `name`."""
     return streets.select(
         "log_nu",
         "log_no",
         search_form("tlo_tx").alias("known_type"),
         is_held_out("log_nu").alias("held_out"),
-        # The space stays on, so that a word that leads a name differs from one that is all of it.
-        F.regexp_extract(pattern, "^[^ ]* ?", 0).alias("first_word"),
-        F.regexp_replace(pattern, "[^ 9]{4,}", "w").alias("shape"),
+        F.regexp_replace(F.lower(F.trim(or_empty("log_no"))), "[0-9]+", "9").alias("name"),
     )
 
 
 def tally(rows: DataFrame) -> DataFrame:
     """How many `examples` there are of each kind."""
-    return materialize(rows.groupBy(*_FEATURES, "known_type", "held_out").count()).read()
+    return materialize(rows.groupBy("name", "known_type", "held_out").count()).read()
 
 
 def train(kinds: DataFrame) -> DataFrame:
-    """From a `tally`, the commonest type and its smoothed share for each well-supported view."""
+    """From a `tally`, each well-supported `clue` with the `share` and `weight` of each type.
+
+    The weight is the log of how much likelier the clue makes the type than one never seen with it.
+    """
     training = kinds.where(F.col("known_type").isNotNull() & ~F.col("held_out"))
-    commonest = F.min(F.struct(-F.col("n_rows"), "known_type"))["known_type"]
-    return (
-        _with_views(training)
-        .groupBy("level", "view", "known_type")
-        .agg(F.sum("count").alias("n_rows"))
-        .groupBy("level", "view")
-        .agg(
-            commonest.alias("predicted_type"),
-            (F.max("n_rows") / (F.sum("n_rows") + 1)).alias("confidence"),
-            F.sum("n_rows").alias("support"),
-        )
-        .where((F.col("support") >= MIN_SUPPORT) | (F.col("level") == _ANY_NAME))
-    )
+    counts = _with_clues(training).groupBy("clue", "known_type").agg(F.sum("count").alias("n_rows"))
+    counts = counts.withColumn("support", F.sum("n_rows").over(Window.partitionBy("clue")))
+    supported = counts.where((F.col("support") >= MIN_SUPPORT) | (F.col("clue") == _ANY_NAME))
+    shares = materialize(supported.withColumn("share", F.col("n_rows") / F.col("support"))).read()
+    usual = shares.where(F.col("clue") == _ANY_NAME).select("known_type", "share")
+    compared = splittable_join(shares, usual.withColumnRenamed("share", "usual"), ["known_type"])
+    weight = F.log1p(F.col("n_rows") / (SMOOTHING * F.col("usual")))
+    return compared.select("clue", "known_type", "share", weight.alias("weight"))
 
 
 def verdicts(kinds: DataFrame, model: DataFrame) -> DataFrame:
-    """The `predicted_type` and `confidence` for each combination of features in a `tally`."""
+    """The `predicted_type` and `confidence` for each name in a `tally`."""
+    evidence = (
+        spread_join(_with_clues(kinds.select("name").distinct()), model, ["clue"])
+        .groupBy("name", F.col("known_type").alias("predicted_type"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.sum("share").alias("share"),
+            F.max(F.when(F.col("clue") == _ANY_NAME, F.col("share"))).alias("usual"),
+        )
+    )
+    # A clue's shares add up to one. Clues overlap, so n of them count like the root of n.
+    per_name = Window.partitionBy("name")
+    score = F.log("usual") + F.col("weight") / F.sqrt(F.sum("share").over(per_name))
+    scored = evidence.withColumn("score", F.round(score, 9))
     best = (
-        spread_join(_with_views(kinds), model, ["level", "view"], "inner")
-        .groupBy(*_FEATURES)
-        .agg(F.min(F.struct("level", "predicted_type", "confidence")).alias("best"))
+        scored.withColumn("odds", F.exp(F.col("score") - F.max("score").over(per_name)))
+        .groupBy("name")
+        .agg(
+            F.max(F.struct("score", "predicted_type"))["predicted_type"].alias("predicted_type"),
+            F.round(1 / F.sum("odds"), 6).alias("confidence"),
+        )
     )
-    return materialize(best.select(*_FEATURES, "best.predicted_type", "best.confidence")).read()
+    return materialize(best).read()
 
 
 def predict(rows: DataFrame, answers: DataFrame) -> DataFrame:
-    """`examples` with their `verdicts` in place of their features."""
-    return spread_join(rows, answers, _FEATURES).drop(*_FEATURES).fillna(0.0, "confidence")
+    """`examples` with their `verdicts` in place of their plain names."""
+    return spread_join(rows, answers, ["name"]).drop("name").fillna(0.0, "confidence")
 
 
 def evaluate(kinds: DataFrame, answers: DataFrame, model: DataFrame) -> DataFrame:
     """One row with the held-out accuracy, beside that of always answering the commonest type."""
-    default = model.where(F.col("level") == _ANY_NAME).first()
-    commonest = F.lit(default.predicted_type if default else None).cast("string")
+    default = model.where(F.col("clue") == _ANY_NAME).sort(F.desc("share"), "known_type").first()
+    commonest = F.lit(default.known_type if default else None).cast("string")
     known, n_rows = F.col("known_type"), F.col("count")
     return predict(kinds.where(F.col("held_out") & known.isNotNull()), answers).agg(
         F.coalesce(F.sum(n_rows), F.lit(0)).alias("n_held_out"),
@@ -85,7 +97,12 @@ def evaluate(kinds: DataFrame, answers: DataFrame, model: DataFrame) -> DataFram
     )
 
 
-def _with_views(kinds: DataFrame) -> DataFrame:
-    """One row per `view` of a name. A lower `level` is more specific."""
-    views = F.array("first_word", F.right("first_word", F.lit(4)), "shape", F.lit(""))
-    return kinds.select("*", F.posexplode(views).alias("level", "view"))
+def _with_clues(names: DataFrame) -> DataFrame:
+    """One row per `clue`. A word keeps its borders, so it matters if it is first or last."""
+    framed = F.format_string("^%s$", "name")
+    words = F.regexp_extract_all(framed, F.lit("(?s)(?=((?:^.| )[^ ]*+ ?))."), 1)
+    grams = F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}))."), 1)
+    clues = F.array_distinct(F.concat(words, grams, F.array(F.lit(_ANY_NAME))))
+    # A name costs far more work than its few bytes suggest, so the names are dealt out evenly.
+    dealt = names.repartition(shuffle_partitions(names), "name")
+    return dealt.withColumn("clue", F.explode_outer(clues))
