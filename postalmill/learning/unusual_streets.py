@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postalmill.functions.codes import code_class, digits, is_valid_code, sector
 from postalmill.functions.text import is_blank, trigrams
-from postalmill.operators.joins import flag_matches, spread_join
+from postalmill.operators.joins import HotKeys, flag_matches, splittable_join, spread_join
 from postalmill.sources.batches import materialize, materialize_all
 
 # Smaller surprises are everyday variation and do not count towards a score.
@@ -35,8 +35,10 @@ _OBSERVATION = ("trait", "context", "value")
 def describe(streets: DataFrame, localities: DataFrame, districts: DataFrame) -> DataFrame:
     """The distinct street rows with a text column for each trait; null where it does not apply."""
     homes = districts.withColumnRenamed("bai_nu", "bai_nu_ini")
-    rows = flag_matches(streets.select(*_ROW), localities, ["loc_nu", "ufe_sg"], "in_locality")
-    rows = flag_matches(rows, homes, ["bai_nu_ini", "loc_nu"], "in_district", keys_like=streets)
+    locality, district = ["loc_nu", "ufe_sg"], ["bai_nu_ini", "loc_nu"]
+    hot = HotKeys(streets, locality, district)
+    rows = flag_matches(streets.select(*_ROW), localities, locality, "in_locality", keys_like=hot)
+    rows = flag_matches(rows, homes, district, "in_district", keys_like=hot)
     traits = {
         "code_sector": F.when(is_valid_code(digits("cep")), sector(digits("cep"))),
         "state": F.col("ufe_sg"),
@@ -64,19 +66,15 @@ def train(rows: DataFrame) -> DataFrame:
 def rank(rows: DataFrame, model: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The described rows that look wrong, worst first, with their `score` and its `reasons`."""
     bits = (F.max(F.when(F.col("trait") == name, F.col("bits"))).alias(name) for name in _TRAITS)
-    kinds, names = materialize_all(
-        rows.select(F.struct(*_KIND).alias("kind")).distinct(), rows.select("log_no").distinct()
-    )
-    odd_kinds, odd_names = materialize_all(
-        spread_join(_traits(kinds.select("kind", "kind.*"), "kind"), model, _OBSERVATION, "inner")
-        .groupBy("kind")
-        .agg(*bits),
-        spread_join(_words(names, "log_no"), model, _OBSERVATION, "inner")
-        .groupBy("log_no")
-        .agg(F.max("bits").alias(SPELLING)),
-    )
-    scored = spread_join(rows.select(*_ROW, F.struct(*_KIND).alias("kind")), odd_kinds, ["kind"])
-    scored = spread_join(scored, odd_names, ["log_no"], keys_like=rows)
+    rows = rows.select(*_ROW, F.struct(*_KIND).alias("kind"))
+    traits = _traits(rows.select("kind").distinct().select("kind", "kind.*"), "kind")
+    words = _words(rows.select("log_no").distinct(), "log_no")
+    odd_kinds = splittable_join(traits, model, _OBSERVATION, "inner").groupBy("kind").agg(*bits)
+    odd_words = splittable_join(words, model, _OBSERVATION, "inner")
+    odd_names = odd_words.groupBy("log_no").agg(F.max("bits").alias(SPELLING))
+    hot = HotKeys(rows, ["kind"], ["log_no"])
+    scored = spread_join(rows, odd_kinds, ["kind"], keys_like=hot)
+    scored = spread_join(scored, odd_names, ["log_no"], keys_like=hot)
     findings = (*_TRAITS, SPELLING)
     score = sum(F.coalesce(name, F.lit(0.0)) for name in findings)
     reasons = F.concat_ws(",", *(F.when(F.col(name).isNotNull(), name) for name in findings))
@@ -87,7 +85,7 @@ def rank(rows: DataFrame, model: DataFrame, min_score: float = MIN_SCORE) -> Dat
 def _with_surprise(counts: DataFrame, name: str, context: list[str]) -> DataFrame:
     """Add by how many bits each counted value is rarer than the commonest of its context."""
     commonest = counts.groupBy(*context).agg(F.max("count").alias(name))
-    compared = spread_join(counts, commonest, context, "inner")
+    compared = splittable_join(counts, commonest, context, "inner")
     return compared.withColumn(name, F.log2(F.col(name) / F.col("count")))
 
 
@@ -98,7 +96,7 @@ def _spelling_surprises(words: DataFrame) -> DataFrame:
         in_context = counts.withColumn("neighbours", F.substring("run", start, 2))
         counts = _with_surprise(in_context, direction, ["neighbours"])
     bits = F.max("forward") + F.max("backward") - ORDINARY_LETTER_BITS
-    scored = spread_join(runs, counts.drop("count"), ["run"], "inner")
+    scored = splittable_join(runs, counts.drop("count"), ["run"], "inner")
     return scored.groupBy(*_OBSERVATION).agg(bits.alias("bits"))
 
 
