@@ -8,15 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmill.operators.joins import never_broadcast, splittable_join, spread_join
-from postalmill.sources.batches import materialize, materialize_all
+from postalmill.operators.joins import never_broadcast, splittable_join
+from postalmill.sources.batches import materialize_all
 
 # The chance of missing a pair that is just similar enough. It falls steeply for closer pairs.
 MISS_RATE = 0.002
-# Hashes per band. One more for every fourfold growth of a group keeps chance meetings per text
-# about level, since unrelated addresses seldom share more than a quarter of their trigrams.
-BAND_WIDTHS = range(3, 13)
-GROWTH_PER_HASH = 4.0
+# With six, unrelated texts that share a tenth of their trigrams meet once in 20,000 pairs.
+HASHES_PER_BAND = 6
 
 
 def trigram_similarity(first: Column | str, second: Column | str) -> Column:
@@ -38,75 +36,63 @@ def trigram_similarity(first: Column | str, second: Column | str) -> Column:
 
 
 def similarity_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], texts: tuple[str, str], threshold: float
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    texts: tuple[str, str],
+    threshold: float,
+    hashes_per_band: int = HASHES_PER_BAND,
 ) -> DataFrame:
     """The distinct pairs of `texts` that are equal in `on` and at least `threshold` similar.
 
     Returns `on`, both texts and `similarity`. No pair is false and pairs with equal trigrams are
-    never missed. Texts under three code points have no trigrams and match nothing.
+    never missed. Whether a pair is found depends on its two texts alone. Texts under three code
+    points have no trigrams and match nothing. More hashes per band mean fewer chance meetings in
+    large groups, at the price of more bands.
     """
     if not 0.5 <= threshold < 1:
         raise ValueError("the threshold must be at least 0.5 and below 1")
+    ids = ("_left_id", "_right_id")
     sides = materialize_all(
         *(
-            rows.select(*on, text).dropna().where(F.length(text) >= 3).distinct()
-            for rows, text in zip((left, right), texts)
+            rows.select(*on, text)
+            .dropna()
+            .where(F.length(text) >= 3)
+            .distinct()
+            .withColumn(text_id, F.monotonically_increasing_id())
+            for rows, text, text_id in zip((left, right), texts, ids)
         )
     )
-    widths = materialize(_band_widths(*sides, on)).read()
-    # Signing costs far more than a text's few bytes suggest, so the texts are dealt out evenly.
+    n_bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**hashes_per_band))
     ours, theirs = (
-        spread_join(rows, widths, on, "inner")
-        .repartition(*on, text)
-        .select(*on, text, F.explode_outer(_band_keys(text, "_width", threshold)).alias("_band"))
-        for rows, text in zip(sides, texts)
+        rows.withColumn("_band", F.explode_outer(_band_keys(text, n_bands, hashes_per_band)))
+        .select(text_id, F.xxhash64("_band", *on).alias("_band"))
+        for rows, text, text_id in zip(sides, texts, ids)
     )
-    meetings = splittable_join(ours, never_broadcast(theirs), ["_band", *on], "inner")
-    proposed = meetings.drop("_band").distinct()
+    meetings = splittable_join(ours, never_broadcast(theirs), ["_band"], "inner")
+    proposed = splittable_join(meetings.select(*ids).distinct(), sides[0], ids[:1], "inner")
+    proposed = splittable_join(proposed, sides[1], [ids[1], *on], "inner").select(*on, *texts)
     similarity = trigram_similarity(*texts)
     return proposed.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
 
 
-def _band_widths(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The band width of each group that has texts on both sides."""
-    sizes = [
-        rows.groupBy(*on).agg(F.count("*").alias(name))
-        for rows, name in ((left, "n_left"), (right, "n_right"))
-    ]
-    wanted = F.ceil(F.log(GROWTH_PER_HASH, F.least("n_left", "n_right")))
-    width = F.greatest(F.lit(BAND_WIDTHS[0]), F.least(wanted, F.lit(BAND_WIDTHS[-1])))
-    return sizes[0].join(sizes[1], list(on)).select(*on, width.alias("_width"))
+def _band_keys(text: str, n_bands: int, hashes_per_band: int) -> Column:
+    factors = np.random.PCG64(0).random_raw((n_bands, hashes_per_band, 2)) | 1
 
-
-def _band_keys(text: str, width: str, threshold: float) -> Column:
-    """One key per band, with as many bands as the width needs to stay within the miss rate."""
-    n_bands = {
-        n_hashes: math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**n_hashes))
-        for n_hashes in BAND_WIDTHS
-    }
-
-    def sign(texts: list[str], n_hashes: int) -> np.ndarray:
+    @F.arrow_udf("array<bigint>")
+    def minhash_bands(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
         ends = np.cumsum([len(text) for text in texts])
         straddling = np.concatenate([ends[:-1] - 2, ends[:-1] - 1])
         grams = np.delete(points[:-2] << 42 | points[1:-1] << 21 | points[2:], straddling)
         starts = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(texts))
-        shape = (n_bands[n_hashes], n_hashes, 2)
-        factors = np.random.PCG64(n_hashes).random_raw(shape) | 1
-        keys = np.zeros((n_bands[n_hashes], len(texts)), np.uint64)
+        keys = np.zeros((n_bands, len(texts)), np.uint64)
         for key, band in zip(keys, factors):
             for first, second in band:
                 mixed = grams * first
                 key += np.minimum.reduceat((mixed ^ mixed >> 32) * second, starts)
-        return keys.T.astype(np.int64, order="C")
+        offsets = np.arange(len(texts) + 1) * n_bands
+        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 
-    @F.arrow_udf("array<bigint>")
-    def minhash_bands(texts: pa.Array, widths: pa.Array) -> pa.Array:
-        keys = [None] * len(texts)
-        for n_hashes in widths.unique().to_pylist():
-            positions = np.flatnonzero(widths.to_numpy() == n_hashes)
-            for position, row in zip(positions, sign(texts.take(positions).to_pylist(), n_hashes)):
-                keys[position] = row
-        return pa.array(keys, pa.list_(pa.int64()))
-
-    return minhash_bands(text, width)
+    return minhash_bands(text)

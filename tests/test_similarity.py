@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from postalmill.operators import edit_distance
+from postalmill.operators import edit_distance, minhash
 from postalmill.operators.minhash import similarity_join
 from postalmill.queries.estimates import approx_similar_addresses
 from tests.helpers import assert_same_rows, duckdb_over, frame, write_data_dir
@@ -110,6 +110,25 @@ def test_pairs_just_above_the_threshold_are_found_in_groups_of_any_size(spark):
     assert_nearly_all_found(found, similar_pairs(left, right), may_miss=0.01)
 
 
+def addresses_of_one_city(spark, n_rows):
+    """Two spellings of each address, so far apart that the bands find only some of the pairs."""
+    chance = random.Random(5)
+    names = ["".join(chance.choices("abcdefghijklmnop", k=24)) for _ in range(n_rows)]
+    ours = [(1, f"avenida {name}") for name in names]
+    theirs = [(1, f"avenida {name[:14]}{name[14:].upper()}") for name in names]
+    sides = frame(spark, ours, "city int, a string"), frame(spark, theirs, "city int, b string")
+    return {row[1:3] for row in similarity_join(*sides, ["city"], ("a", "b"), 0.7).collect()}
+
+
+def test_a_crowded_city_changes_no_pair_and_is_not_compared_pairwise(spark, monkeypatch):
+    # If every comparison passes, the result is the list of pairs that were compared.
+    monkeypatch.setattr(minhash, "trigram_similarity", lambda *texts: F.lit(1.0))
+    few, many = addresses_of_one_city(spark, 40), addresses_of_one_city(spark, 3000)
+    ours, theirs = map(set, zip(*few))
+    assert few == {(a, b) for a, b in many if a in ours and b in theirs}
+    assert len(many) < 0.002 * 3000**2
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_similar_addresses(spark, data_root, tmp_path, tables):
     data_dir = str(data_root / "sf0.01")
