@@ -8,14 +8,15 @@ import os
 from collections.abc import Sequence
 from pathlib import Path
 
-from postalmill.plans import backups, loads, refresh, staging
+from postalmill.plans import backups, loads, publication, refresh, staging
 from postalmill.plans.runs import STAGES, Run
 from postalmill.queries.catalog import QUERIES
-from postalmill.schemas import BACKUP, SOURCE_TABLES, WAREHOUSE, WAREHOUSE_SCHEMA
-from postalmill.session import build_session
+from postalmill.schemas import BACKUP, SOURCE_TABLES, WAREHOUSE, WAREHOUSE_LAYOUT, WAREHOUSE_SCHEMA
+from postalmill.session import TIME_LIMIT_SECONDS, build_session
 from postalmill.sources.database import Database, DatabaseTable
+from postalmill.sources.fixed_paths import PlainTable
 from postalmill.sources.folders import Folder
-from postalmill.sources.inputs import as_file_lines
+from postalmill.sources.inputs import as_file_lines, read_sources
 from postalmill.sources.tables import Table, Target
 
 SALT_VARIABLE = "POSTALMILL_SALT"
@@ -42,6 +43,8 @@ def run_query(options: argparse.Namespace) -> None:
     extras = {}
     if "work_dir" in parameters:
         extras["work_dir"] = options.work_dir
+    elif options.work_dir:
+        raise SystemExit(f"{options.name} describes the input files; leave out --work-dir")
     if "salt" in parameters:
         extras["salt"] = _salt()
     result = query(build_session(), options.data_dir, **extras)
@@ -54,15 +57,31 @@ def run_query(options: argparse.Namespace) -> None:
 def run_stages(options: argparse.Namespace) -> None:
     """Back up, import, build, export and reload. Repeat a run id to resume that run."""
     salt, home = _salt(), _home(options)
-    backup = Table(home / BACKUP).create_if_missing(WAREHOUSE_SCHEMA)
-    warehouse = _warehouse_table(options, home, WAREHOUSE)
-    run = Run(
-        options.run_id, options.data_dir, home, warehouse, backup, options.stages, options.tables
-    )
+    tables = (_warehouse_table(options, home, name) for name in (WAREHOUSE, BACKUP))
+    chosen = {"stages": options.stages, "table_names": options.tables} | _build_options(options)
+    run = Run(options.run_id, options.data_dir, home, *tables, **chosen)
     for stage, counts in run.execute(salt).items():
         print(json.dumps({"stage": stage} | counts._asdict()))
 
 
+def publish(options: argparse.Namespace) -> None:
+    """Build the dimension, export it to a fixed path and load a table that other tools can read."""
+    salt, home = _salt(), _home(options)
+    if options.staging:
+        sources = refresh.snapshot_sources(home.spark, options.staging)
+    else:
+        sources = read_sources(home.spark, options.data_dir)
+    if options.warehouse:
+        table = _warehouse_table(options, home, WAREHOUSE)
+    else:
+        table = PlainTable(Folder(home.spark, options.table_dir), options.table_name)
+    export, quarantine = Folder(home.spark, options.export), Table(home / "quarantine/publication")
+    manifest = publication.publish(
+        sources, salt, export, table, quarantine, **_build_options(options)
+    )
+    manifest.orderBy("uf").show(100)
+
+
 def load_files(options: argparse.Namespace) -> None:
     """Replace the warehouse table with the lines of semicolon-delimited files."""
     home = _home(options)
@@ -99,8 +118,10 @@ def refresh_database(options: argparse.Namespace) -> None:
     """Refresh the warehouse table from the source tables of a staging database."""
     salt, home = _salt(), _home(options)
     warehouse = _warehouse_table(options, home, WAREHOUSE)
-    quarantine = Table(home / "quarantine/refresh")
-    counts = refresh.refresh_from_database(home.spark, options.staging, salt, warehouse, quarantine)
+    outputs = warehouse, Table(home / "quarantine/refresh"), Table(home / "export", "text")
+    counts = refresh.refresh_from_database(
+        home.spark, options.staging, salt, *outputs, options.time_limit or None
+    )
     print(json.dumps(counts._asdict()))
 
 
@@ -110,6 +131,14 @@ def _salt() -> str:
     raise SystemExit(f"set {SALT_VARIABLE} to the secret from which street tokens are made")
 
 
+def _build_options(options: argparse.Namespace) -> dict:
+    return {
+        "ignore_case": options.ignore_case,
+        "crlf": options.crlf,
+        "timeout_seconds": options.time_limit or None,
+    }
+
+
 def _home(options: argparse.Namespace) -> Folder:
     return Folder(build_session(), options.work_dir)
 
@@ -117,7 +146,8 @@ def _home(options: argparse.Namespace) -> Folder:
 def _warehouse_table(options: argparse.Namespace, home: Folder, name: str) -> Target:
     if options.warehouse:
         return DatabaseTable(home.spark, options.warehouse, name, WAREHOUSE_SCHEMA.names)
-    return Table(home / name).create_if_missing(WAREHOUSE_SCHEMA)
+    layout = WAREHOUSE_LAYOUT if name == WAREHOUSE else None
+    return Table(home / name).create_if_missing(WAREHOUSE_SCHEMA, layout=layout)
 
 
 def _database(path: str) -> Database:
@@ -142,15 +172,30 @@ def _parser() -> argparse.ArgumentParser:
         "--source": database | {"required": True, "help": "the database to copy from"},
         "--staging": database | {"required": True, "help": "the staging database"},
         "--warehouse": database | {"help": "the warehouse database; by default the work folder"},
+        "--export": {"required": True, "help": "the folder at which other tools read the export"},
+        "--table-dir": {"help": "the folder at which other tools read the table as Parquet"},
+        "--table-name": {"help": "a name for that folder in Spark's catalog"},
+        "--ignore-case": {"action": "store_true", "help": "ignore case and trailing spaces"},
+        "--crlf": {"action": "store_true", "help": "end the export's lines as on Windows"},
+        "--time-limit": {
+            "type": float,
+            "default": TIME_LIMIT_SECONDS,
+            "help": "seconds for the build; default %(default)s, 0 for no limit",
+        },
     }
+    build = "--work-dir --ignore-case --crlf --time-limit"
     commands = {
         "list": (list_queries, ""),
         "query": (run_query, "name --data-dir --output"),
-        "run": (run_stages, "--run-id --data-dir --work-dir --warehouse --stages --tables"),
+        "run": (run_stages, f"--run-id --data-dir --warehouse --stages --tables {build}"),
+        "publish": (
+            publish,
+            f"--data-dir|--staging --table-dir|--warehouse --table-name --export {build}",
+        ),
         "load": (load_files, "files --work-dir --warehouse --max-rejected"),
         "backup": (back_up, "--work-dir --warehouse"),
         "import-database": (import_database, "--source --staging --work-dir --tables"),
-        "refresh-database": (refresh_database, "--staging --work-dir --warehouse"),
+        "refresh-database": (refresh_database, "--staging --work-dir --warehouse --time-limit"),
     }
     parser = argparse.ArgumentParser(prog="postalmill", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -158,6 +203,11 @@ def _parser() -> argparse.ArgumentParser:
         choice = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
         choice.set_defaults(command=command)
         for flag in flags.split():
-            choice.add_argument(flag, **arguments[flag])
+            if "|" not in flag:
+                choice.add_argument(flag, **arguments[flag])
+                continue
+            one_of = choice.add_mutually_exclusive_group(required=True)
+            for alternative in flag.split("|"):
+                one_of.add_argument(alternative, **arguments[alternative] | {"required": False})
     choices.choices["query"].add_argument("--work-dir", help=arguments["--work-dir"]["help"])
     return parser

@@ -16,6 +16,11 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return winners.select(*key, "_winner.*").select(*rows.columns)
 
 
+def only_value(column: str) -> Column:
+    """An aggregate: the one non-null value of a group, or null if it has none or several."""
+    return F.when(F.min(column) == F.max(column), F.min(column))
+
+
 def collapse_ignoring_case(rows: DataFrame, columns: Sequence[str], *totals: Column) -> DataFrame:
     """One row per combination of `columns`, ignoring case and trailing spaces.
 

@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from postalmill.functions.codes import typed_code
 from postalmill.functions.text import search_form
 from postalmill.functions.tokens import token
+from postalmill.operators.choose import only_value
 from postalmill.operators.edit_distance import edit_distance_join
-from postalmill.operators.joins import matched, spread_join, unmatched
+from postalmill.operators.graph import follow_chains
+from postalmill.operators.joins import HotKeys, flag_matches, matched, spread_join, unmatched
+from postalmill.operators.ordering import OrderedGroups
+from postalmill.plans import changes
+from postalmill.plans.dimension import fallback_entries
 from postalmill.plans.pseudonyms import typed_street_token
 from postalmill.plans.refresh import loadable_rows
+from postalmill.schemas import STREETS
 from postalmill.sources.batches import materialize, materialize_all
+from postalmill.sources.inputs import Sources
 
 
 def determined_by_code(warehouse: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per code, `n_matches` and each column's only non-null value; null if there are several."""
-    only_values = (F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in columns)
+    only_values = (only_value(name).alias(name) for name in columns)
     coded = warehouse.where(F.col("codigo").isNotNull())
     return coded.groupBy("codigo").agg(F.count("*").alias("n_matches"), *only_values)
 
@@ -29,15 +36,56 @@ def enrich(addresses: DataFrame, warehouse: DataFrame) -> DataFrame:
     return spread_join(codes.distinct(), places, ["codigo"], keys_like=codes).fillna(0, "n_matches")
 
 
-def forward_codes(addresses: DataFrame, successors: DataFrame, streets: DataFrame) -> DataFrame:
+def forward_codes(addresses: DataFrame, streets: DataFrame, feed: DataFrame) -> DataFrame:
     """The addresses whose code has moved on and is on none of today's streets, with the new code.
 
-    `successors` is the result of `changes.code_successors`.
+    `final_code` is the first code along the chain of moves that a street has today. If there is
+    none, it is the end of the chain and `is_dead_end` is true.
     """
-    forwards = successors.select(F.col("old_code").alias("codigo"), "final_code", "n_steps")
-    retired = forwards.join(streets.select("cep").toDF("codigo").distinct(), "codigo", "anti")
+    today = changes.with_changes_applied(streets.select("log_nu", "cep"), feed)
+    live = materialize(today.select("cep").distinct()).read()
+    retired = materialize(changes.code_moves(feed).join(live.toDF("node"), "node", "anti")).read()
+    ends = flag_matches(follow_chains(retired), live.toDF("end"), ["end"], "is_live")
+    forwards = ends.select(
+        F.col("node").alias("codigo"),
+        F.col("end").alias("final_code"),
+        F.col("n_steps").cast("int"),
+        (~F.col("is_live")).alias("is_dead_end"),
+    )
     codes = addresses.select("addr_id", typed_code("cep").alias("codigo"))
-    return spread_join(codes, retired, ["codigo"], "inner").distinct()
+    return spread_join(codes, forwards, ["codigo"], "inner").distinct()
+
+
+def check_codes_at_entry(addresses: DataFrame, sources: Sources, feed: DataFrame) -> DataFrame:
+    """How many streets had each address's code when it was entered, and how many have it now.
+
+    A code is valid if a street has it, or a fallback source, which holds for all times. Entries and
+    changes share one timeline per code, so no address is ever paired with a street.
+    """
+    moment = ["codigo", "entered_at"]
+    typed = addresses.select("addr_id", "entered_at", typed_code("cep").alias("codigo"))
+    steps = changes.code_counts_over_time(sources[STREETS], feed).toDF(*moment, "gain")
+    events = steps.union(typed.select(*moment, F.lit(0))).where(F.col("codigo").isNotNull())
+    timeline = materialize(events.groupBy(*moment).agg(F.sum("gain").alias("gain"))).read()
+    then = OrderedGroups.of(timeline, ["codigo"], ["entered_at"]).with_running_total(
+        "n_streets_then", F.col("gain")
+    )
+    fallbacks = fallback_entries(sources).select("cep", F.lit(0), F.lit(True))
+    now = (
+        timeline.select("codigo", "gain", F.lit(False).alias("is_fallback"))
+        .union(fallbacks)
+        .groupBy("codigo")
+        .agg(F.sum("gain").alias("n_streets_now"), F.bool_or("is_fallback").alias("is_fallback"))
+    )
+    hot = HotKeys(typed, moment, ["codigo"])
+    counted = spread_join(typed.distinct(), then.result().drop("gain"), moment, keys_like=hot)
+    counted = spread_join(counted, now, ["codigo"], keys_like=hot)
+    counted = counted.fillna({"n_streets_then": 0, "n_streets_now": 0, "is_fallback": False})
+    validity = {
+        f"valid_{time}": (F.col(f"n_streets_{time}") > 0) | F.col("is_fallback")
+        for time in ("then", "now")
+    }
+    return counted.withColumns(validity).drop("is_fallback")
 
 
 def address_tokens(addresses: DataFrame, salt: str) -> DataFrame:
@@ -75,7 +123,7 @@ def suggest_codes(addresses: DataFrame, warehouse: DataFrame, max_distance: int
     """
     place = ["state", "city"]
     in_place = search_form("uf").alias("state"), search_form("cidade").alias("city")
-    coded = addresses.withColumn("codigo", typed_code("cep"))
+    coded = addresses.select("addr_id", "uf", "cidade", "rua", typed_code("cep").alias("codigo"))
     lost = unmatched(coded, warehouse, ["codigo"]).select(
         "addr_id", *in_place, search_form("rua").alias("typed")
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from postalmill.operators.choose import latest
 from postalmill.operators.graph import follow_chains
-from postalmill.operators.joins import unmatched
+from postalmill.operators.joins import spread_join, unmatched
 from postalmill.operators.ordering import MAX_WHOLE_GROUP, OrderedGroups
 from postalmill.schemas import STREET_COLUMNS
 from postalmill.sources.batches import materialize
-from postalmill.sources.tables import Target
+from postalmill.sources.tables import Table, Target
 
 INSERT, UPDATE, DELETE = "INS", "UPD", "DEL"
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -40,21 +40,20 @@ def latest_states(states: DataFrame) -> DataFrame:
     return latest(states, ["log_nu"], CHANGE_ORDER)
 
 
-def with_states_applied(streets: DataFrame, states: DataFrame) -> DataFrame:
-    """The street table with all rows of each changed street replaced by its one latest state."""
-    living = states.where(~F.col("is_deleted")).select(*STREET_COLUMNS)
-    return unmatched(streets, states, ["log_nu"]).unionByName(living)
-
-
 def with_changes_applied(streets: DataFrame, changes: DataFrame) -> DataFrame:
-    """The street table after a batch of changes."""
-    return with_states_applied(streets, latest_states(street_states(changes)))
+    """Some columns of the street table, `log_nu` among them, after a batch of changes."""
+    states = latest_states(street_states(changes))
+    return unmatched(streets, states, ["log_nu"]).union(_living(states).select(streets.columns))
+
 
+def apply_changes(changes: DataFrame, streets: Table, quarantine: Target) -> None:
+    """Merge a batch of changes into the stored street table. Doing so again changes nothing.
 
-def apply_changes(changes: DataFrame, streets: Target, quarantine: Target) -> None:
-    """Merge a batch of changes into the stored street table. Doing so again changes nothing."""
+    Only the files that hold a changed street are written again.
+    """
     quarantine.replace(changes.where(~is_valid_change()).distinct())
-    streets.replace(with_changes_applied(streets.read(), changes))
+    states = materialize(latest_states(street_states(changes))).read()
+    streets.merge(states.select("log_nu"), _living(states))
 
 
 def street_history(changes: DataFrame, max_whole_group: int = MAX_WHOLE_GROUP) -> DataFrame:
@@ -87,8 +86,28 @@ def street_history(changes: DataFrame, max_whole_group: int = MAX_WHOLE_GROUP) -
     )
 
 
-def code_successors(changes: DataFrame) -> DataFrame:
-    """Each former code with its successor and the code at the end of that chain.
+def code_counts_over_time(streets: DataFrame, changes: DataFrame) -> DataFrame:
+    """By how many street rows (`gain`) each `cep` grew or shrank, and `at` what time.
+
+    The staged rows count from a null time, which sorts before all others.
+    """
+    states = street_states(changes).select("log_nu", *CHANGE_ORDER, "is_deleted", "cep")
+    states = materialize(states.distinct()).read()
+    changed = (
+        OrderedGroups.of(states, ["log_nu"], CHANGE_ORDER)
+        .with_next("until", F.col("changed_at"))
+        .result()
+        .where(~F.col("is_deleted"))
+    )
+    first_changes = states.groupBy("log_nu").agg(F.min("changed_at").alias("until"))
+    staged = spread_join(streets.select("log_nu", "cep"), first_changes, ["log_nu"])
+    ends = F.stack(F.lit(2), "changed_at", F.lit(1), "until", F.lit(-1)).alias("at", "gain")
+    steps = staged.unionByName(changed, allowMissingColumns=True).select("cep", ends)
+    return steps.where((F.col("gain") > 0) | F.col("at").isNotNull())
+
+
+def code_moves(changes: DataFrame) -> DataFrame:
+    """Links from each former code, the `node`, to its successor, the `target`.
 
     A code has a successor if the latest move that involves it leads away from it. The next move
     along a chain is therefore always a later one, so chains cannot loop.
@@ -99,10 +118,19 @@ def code_successors(changes: DataFrame) -> DataFrame:
     )
     both_ends = F.stack(F.lit(2), former, code, code, F.lit(None)).alias("node", "target")
     last_moves = latest(moves.select(both_ends, *CHANGE_ORDER), ["node"], CHANGE_ORDER)
-    links = materialize(last_moves.select("node", "target").dropna()).read()
+    return last_moves.select("node", "target").dropna()
+
+
+def code_successors(changes: DataFrame) -> DataFrame:
+    """Each former code with its successor and the code at the end of that chain."""
+    links = materialize(code_moves(changes)).read()
     return links.join(follow_chains(links), "node").select(
         F.col("node").alias("old_code"),
         F.col("target").alias("next_code"),
         F.col("end").alias("final_code"),
         F.col("n_steps").cast("int"),
     )
+
+
+def _living(states: DataFrame) -> DataFrame:
+    return states.where(~F.col("is_deleted")).select(*STREET_COLUMNS)

@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postalmill.functions.delimited import drop_quotes, separators_to_commas
+from postalmill.functions.delimited import QUOTE, drop_quotes, separators_to_commas
 from postalmill.functions.text import ignoring_case, street_text
 from postalmill.operators.choose import collapse_ignoring_case, nulls_last
-from postalmill.operators.joins import spread_join, union_all
+from postalmill.operators.joins import HotKeys, spread_join, union_all
 from postalmill.operators.precedence import uncovered
 from postalmill.schemas import (
     BOXES,
@@ -46,7 +46,7 @@ def build_dimension(sources: Sources, states: Sequence[str] | None = None) -> Da
     Separators in the street turn into commas only after repeats are removed, so two rows that
     differ in nothing else both stay. A code is not a key.
     """
-    rows = candidates(sources, states=states)
+    rows = candidates(sources, where=None if states is None else is_in_states(states))
     return without_separators(rows.select(*DIMENSION_COLUMNS).distinct())
 
 
@@ -64,7 +64,7 @@ def street_directory(sources: Sources) -> DataFrame:
 
 def fallback_codes(sources: Sources) -> DataFrame:
     """The distinct rows that each fallback source has for codes that no street has."""
-    entries = fallback_entries(sources)
+    entries = fallback_entries(sources).drop("record_nu")
     rows = with_names(uncovered(entries, sources[STREETS], "cep"), sources, keys_like=entries)
     return rows.select("source", *DIMENSION_COLUMNS).distinct()
 
@@ -83,7 +83,7 @@ def one_row_per_code(sources: Sources) -> DataFrame:
     The row comes from the first source that has the code. Within it, rows are preferred by
     district, street, city name, city number and state, with missing values last.
     """
-    coded = candidates(sources).where(F.col("cep").isNotNull())
+    coded = candidates(sources, where=F.col("cep").isNotNull())
     preference = F.struct(
         F.array_position(F.lit(list(PROVIDERS)), F.col("source")).alias("precedence"),
         *nulls_last("bairro", "rua", "cidade", "cod_cidade", "uf"),
@@ -101,16 +101,20 @@ def one_row_per_code(sources: Sources) -> DataFrame:
 
 
 def candidates(
-    sources: Sources, compared: Comparison = F.col, states: Sequence[str] | None = None
+    sources: Sources, compared: Comparison = F.col, where: Column | None = None
 ) -> DataFrame:
-    """The dimension's rows with their `source`, before repeats and separators are removed."""
+    """The dimension's rows with their `source`, before repeats and separators are removed.
+
+    `where`, a condition on `cep` and `uf`, goes ahead of the joins so that it reaches the files.
+    """
     streets, fallbacks = (
-        entries.withColumn("code", compared("cep"))
+        entries.drop("record_nu").withColumn("code", compared("cep"))
         for entries in (street_entries(sources[STREETS]), fallback_entries(sources))
     )
-    entries = streets.unionByName(uncovered(fallbacks, streets, "code")).drop("code")
-    if states is not None:
-        entries = entries.where(is_in_states(states))
+    street_codes = streets.select("code")
+    if where is not None:
+        streets, fallbacks = streets.where(where), fallbacks.where(where)
+    entries = streets.unionByName(uncovered(fallbacks, street_codes, "code")).drop("code")
     return with_names(entries, sources, compared, keys_like=streets.union(fallbacks))
 
 
@@ -153,6 +157,7 @@ def with_names(
     city_nu = F.when(F.col("source") != LOCALITIES, F.col("loc_nu"))
     rows = entries.drop("record_nu").withColumn("city_nu", city_nu)
     keys = rows if keys_like is None else keys_like.withColumn("city_nu", city_nu)
+    hot = HotKeys(keys, ["city_nu"], ["bai_nu"])
     for role, key, table, number, name in (
         ("city", "city_nu", LOCALITIES, "loc_nu", "loc_no"),
         ("district", "bai_nu", DISTRICTS, "bai_nu", "bai_no"),
@@ -163,7 +168,7 @@ def with_names(
             .agg(F.count("*").alias(f"n_{role}"))
         )
         state_fits = ~is_street | (compared("uf") == F.col("state"))
-        rows = spread_join(rows, names, [key], where=state_fits, keys_like=keys).drop("state")
+        rows = spread_join(rows, names, [key], where=state_fits, keys_like=hot).drop("state")
     return rows.select(
         "source",
         "cep",
@@ -179,7 +184,9 @@ def with_names(
 
 def is_in_states(states: Sequence[str]) -> Column:
     """Whether a row would be stored under one of these states, once its quotes are removed."""
-    return drop_quotes("uf").isin(list(states))
+    # The first part adds nothing, but unlike the second it can be pushed into a Parquet scan.
+    might_be = F.col("uf").isin(list(states)) | F.col("uf").contains(QUOTE)
+    return might_be & drop_quotes("uf").isin(list(states))
 
 
 def without_separators(rows: DataFrame) -> DataFrame:

@@ -73,6 +73,7 @@ def reload_from_lines(
         warehouse.new_folder(),
         WAREHOUSE_COLUMNS,
         REJECTED_COLUMNS,
+        warehouse.layout,
     )
     quarantine.replace(checked.rejected)
     n_rejected, n_lines = checked.counts.n_rejected, sum(checked.counts)

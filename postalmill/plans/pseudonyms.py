@@ -47,9 +47,10 @@ def rotate_salt(warehouse: Target, new_salt: str, crosswalk: Target) -> DataFram
     """
     tokens = {"old_hash": F.col("rua_hash"), "rua_hash": token("rua", new_salt)}
     rotated = materialize(warehouse.read().withColumns(tokens)).read()
+    stored = rotated.select(*WAREHOUSE_COLUMNS)
     prepared, _ = concurrently(
         rotated.sparkSession,
-        lambda: write_batch(rotated.select(*WAREHOUSE_COLUMNS), warehouse.new_folder()),
+        lambda: write_batch(stored, warehouse.new_folder(), layout=warehouse.layout),
         lambda: crosswalk.replace(rotated.select("old_hash", "rua_hash").distinct()),
     )
     warehouse.replace(prepared)

@@ -5,9 +5,10 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from postalmill.plans import backups, exports, loads, staging
-from postalmill.plans.dimension import build_dimension
+from postalmill.plans.dimension import build_dimension, build_dimension_ignoring_case
 from postalmill.schemas import SOURCE_TABLES
-from postalmill.sources.batches import Counts
+from postalmill.session import time_limit
+from postalmill.sources.batches import Counts, write_batch
 from postalmill.sources.folders import Folder
 from postalmill.sources.inputs import (
     as_file_lines,
@@ -29,16 +30,21 @@ class Run:
     unfinished stage has written is invisible and the stage can simply be repeated.
 
     Without the 'import' stage the dimension is built straight from `source_dir`. Without 'build'
-    or 'export', later stages use what an earlier run left in `home`.
+    or 'export', later stages use what an earlier run left in `home`. `timeout_seconds` limits the
+    build. A backup table in a database cannot remember the run, so a stop between its commit and
+    the journal entry leads to a second snapshot.
     """
 
     run_id: str
     source_dir: str
     home: Folder
     warehouse: Target
-    backup: Table
+    backup: Target
     stages: Collection[str] = STAGES
     table_names: Sequence[str] = SOURCE_TABLES
+    ignore_case: bool = False
+    crlf: bool = False
+    timeout_seconds: float | None = None
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.run_id):
@@ -86,7 +92,9 @@ class Run:
         return Table(self.home / "quarantine" / self.run_id / name)
 
     def _back_up(self) -> Counts:
-        # The backup table itself remembers the run, in case of a stop before the journal entry.
+        if not isinstance(self.backup, Table):
+            return Counts(backups.back_up(self.warehouse.read(), self.backup))
+        # A file table itself remembers the run, in case of a stop before the journal entry.
         rows = backups.snapshot(self.warehouse.read())
         appended = self.backup.append_once(rows, Step(f"run {self.run_id}"))
         return Counts(appended.n_rows if appended else rows.count())
@@ -104,11 +112,14 @@ class Run:
             sources = with_declared_types(staged)
         else:
             sources = read_sources(self.home.spark, self.source_dir)
-        return Counts(self.dimension.replace(build_dimension(sources)).n_rows)
+        build = build_dimension_ignoring_case if self.ignore_case else build_dimension
+        with time_limit(self.home.spark, self.timeout_seconds):
+            built = write_batch(build(sources), self.dimension.new_folder())
+        return Counts(self.dimension.replace(built).n_rows)
 
     def _export(self, salt: str) -> Counts:
-        rows = self.dimension.read()
-        return exports.export_dimension(rows, salt, self.export, self.quarantine("export"))
+        rows, quarantine = self.dimension.read(), self.quarantine("export")
+        return exports.export_dimension(rows, salt, self.export, quarantine, self.crlf)
 
     def _reload(self) -> Counts:
         lines = as_file_lines(self.export.read())

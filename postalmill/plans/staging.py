@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from postalmill.operators.joins import union_all
 from postalmill.schemas import require_same_types, text_columns
 from postalmill.session import concurrently
-from postalmill.sources.batches import Counts, screen
+from postalmill.sources.batches import Counts, Screened, screen, write_batch
 from postalmill.sources.inputs import Sources
 from postalmill.sources.tables import Target
 
@@ -53,10 +53,7 @@ def append_by_position(
     """Append rows to an existing table. A row with over-long text is set aside whole, never cut."""
     schema = target.schema
     require_same_types(rows.schema, schema)
-    too_long = (_is_longer(_column(name), max_chars) for name in text_columns(schema))
-    checked = screen(
-        rows.toDF(*schema.names), reduce(or_, too_long, F.lit(False)), target.new_folder()
-    )
+    checked = _screen_lengths(rows.toDF(*schema.names), target, max_chars)
     quarantine.append(checked.rejected)
     target.append(checked.accepted)
     return checked.counts
@@ -67,15 +64,17 @@ def import_tables(
 ) -> list[TableImport]:
     """Create a staging table for each source table and load it, several tables at a time.
 
-    `staging` and `quarantine` give the table to use for a source table's name.
+    `staging` and `quarantine` give the table to use for a source table's name. A staging table is
+    touched only once its source has been read to the end, so a failed import keeps the old rows.
     """
 
     def import_table(name: str) -> TableImport:
         rows = conform_types(tables[name])
-        schema = rows.schema.toNullable()
-        target, refused = staging(name).create(schema), quarantine(name).create(schema)
-        counts = append_by_position(rows, target, refused)
-        return TableImport(name, len(rows.columns), sum(counts), *counts)
+        target, refused = staging(name), quarantine(name)
+        checked = _screen_lengths(rows, target, MAX_CHARS)
+        refused.create_from(write_batch(checked.rejected, refused.new_folder()))
+        target.create_from(checked.accepted)
+        return TableImport(name, len(rows.columns), sum(checked.counts), *checked.counts)
 
     if not tables:
         return []
@@ -114,6 +113,11 @@ def text_lengths(rows: DataFrame) -> Column:
     return F.inline(F.array(*lengths).cast("array<struct<column_name: string, n_chars: int>>"))
 
 
+def _screen_lengths(rows: DataFrame, target: Target, max_chars: int) -> Screened:
+    too_long = (_is_longer(_column(name), max_chars) for name in text_columns(rows.schema))
+    return screen(rows, reduce(or_, too_long, F.lit(False)), target.new_folder())
+
+
 def _column(name: str) -> Column:
     """A discovered column, whose name may hold dots or other special characters."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from postalmill.functions.codes import is_valid_code, sector
 from postalmill.functions.text import is_blank, or_null
 from postalmill.functions.tokens import is_token
+from postalmill.operators.containment import count_supersets
+from postalmill.operators.joins import matched
 from postalmill.sources.batches import materialize
 from postalmill.sources.inputs import literal_rows
 
@@ -20,11 +22,13 @@ def ambiguous_codes(warehouse: DataFrame) -> DataFrame:
     )
     n_values = (F.count_distinct(column).alias(count) for _, column, count in levels)
     conflicts = (F.when(F.col(count) > 1, level) for level, _, count in levels)
+    coded = warehouse.select("codigo", *(column for _, column, _ in levels)).dropna(subset="codigo")
+    # Counting distinct values copies each row once per level, so single rows are left out first.
+    repeated = coded.groupBy("codigo").count().where(F.col("count") > 1)
     return (
-        warehouse.where(F.col("codigo").isNotNull())
+        matched(coded, repeated, ["codigo"])
         .groupBy("codigo")
         .agg(F.count("*").alias("n_rows"), *n_values)
-        .where(F.col("n_rows") > 1)
         .withColumn("conflict", F.coalesce(*conflicts, F.lit("none")))
     )
 
@@ -57,6 +61,19 @@ def token_consistency(warehouse: DataFrame) -> DataFrame:
     return found.select("problem", "subject", "n")
 
 
+def token_exposure(warehouse: DataFrame) -> DataFrame:
+    """For each token, how many streets the public directory has under all of its codes.
+
+    If there is just one, sharing codes with that token gives the street away without the salt.
+    """
+    seen, known = (
+        warehouse.select(or_null(name), or_null("codigo")).toDF("owner", "element").dropna()
+        for name in ("rua_hash", "rua")
+    )
+    counted = count_supersets(seen, known).toDF("rua_hash", "n_codes", "n_candidates")
+    return counted.withColumn("is_exposed", F.col("n_candidates") == 1)
+
+
 def coverage_by_area(warehouse: DataFrame) -> DataFrame:
     """How complete the table is per city, per state and overall."""
     gaps = {"n_no_city": "cidade", "n_no_district": "bairro", "n_no_street": "rua"}

@@ -2,5 +2,6 @@
 
 A query never changes the input folder. One that stores something works on tables of its own in
 `work_dir`, by default a new folder under `spark.checkpoint.dir`. A table there starts from the
-input table of the same name; give the same `work_dir` again to carry on from what it holds.
+input table of the same name; give the same `work_dir` again to carry on from what it holds, or to
+report on it.
 """

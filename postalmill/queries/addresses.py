@@ -3,36 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postalmill.plans import addresses, changes, dimension
-from postalmill.queries.workspace import PUBLIC_SALT
+from postalmill.queries.workspace import PUBLIC_SALT, Workspace
 from postalmill.schemas import ADDRESSES, STREET_CHANGES, STREETS, WAREHOUSE
-from postalmill.sources.inputs import read_sources, read_table
 
 
-def enrich_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_addresses(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add to each address what its postal code determines, without multiplying rows."""
-    typed = read_table(spark, data_dir, ADDRESSES)
-    return addresses.enrich(typed, read_table(spark, data_dir, WAREHOUSE))
+    work = Workspace(spark, data_dir, work_dir)
+    typed = work.read(ADDRESSES)
+    return addresses.enrich(typed, work.read(WAREHOUSE))
 
 
-def forward_former_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_former_codes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Give the current code for addresses whose typed code has since been replaced."""
-    feed = read_table(spark, data_dir, STREET_CHANGES)
-    streets = changes.with_changes_applied(read_table(spark, data_dir, STREETS), feed)
-    typed = read_table(spark, data_dir, ADDRESSES)
-    return addresses.forward_codes(typed, changes.code_successors(feed), streets)
+    work = Workspace(spark, data_dir, work_dir)
+    typed, feed = work.read(ADDRESSES), work.read(STREET_CHANGES)
+    return addresses.forward_codes(typed, work.read(STREETS), feed)
+
+
+def check_codes_at_entry(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Check each typed code against the directory of its day, to tell typos from retired codes."""
+    work = Workspace(spark, data_dir, work_dir)
+    typed, feed = work.read(ADDRESSES), work.read(STREET_CHANGES)
+    return addresses.check_codes_at_entry(typed, work.sources(), feed)
 
 
 def match_addresses_by_token(
-    spark: SparkSession, data_dir: str, salt: str = PUBLIC_SALT
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str = PUBLIC_SALT
 ) -> DataFrame:
     """Match addresses to the refreshed dimension without exchanging clear street text."""
-    typed = addresses.address_tokens(read_table(spark, data_dir, ADDRESSES), salt)
+    work = Workspace(spark, data_dir, work_dir)
+    typed = addresses.address_tokens(work.read(ADDRESSES), salt)
     # Repeats do not matter to the match, so the dimension's own shuffle to remove them is spared.
-    rows = dimension.without_separators(dimension.candidates(read_sources(spark, data_dir)))
+    rows = dimension.without_separators(dimension.candidates(work.sources()))
     return addresses.match_by_token(typed, addresses.dimension_tokens(rows, salt))
 
 
-def suggest_codes_by_street(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_codes_by_street(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Suggest a code where the typed one is missing or unknown, from the closest street name."""
-    typed = read_table(spark, data_dir, ADDRESSES)
-    return addresses.suggest_codes(typed, read_table(spark, data_dir, WAREHOUSE))
+    work = Workspace(spark, data_dir, work_dir)
+    typed = work.read(ADDRESSES)
+    return addresses.suggest_codes(typed, work.read(WAREHOUSE))

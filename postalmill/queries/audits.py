@@ -3,61 +3,89 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postalmill.plans import source_audits, warehouse_audits
-from postalmill.queries.dimension import build_dimension
+from postalmill.queries.workspace import Workspace
 from postalmill.schemas import WAREHOUSE
-from postalmill.sources.inputs import read_sources, read_table
 
 
-def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_reconciliation(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Account for every source row on its way into the dimension."""
-    return source_audits.reconcile(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return source_audits.reconcile(work.sources())
 
 
-def shadowed_fallback_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def shadowed_fallback_rows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """List the fallback rows that the dimension drops because a street has their code."""
-    return source_audits.shadowed_fallback_rows(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return source_audits.shadowed_fallback_rows(work.sources())
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List locality and district numbers that are null, unknown or of another state."""
-    return source_audits.orphan_references(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return source_audits.orphan_references(work.sources())
 
 
-def conflicting_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_lookup_keys(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find locality and district numbers that come more than once and so multiply rows."""
-    return source_audits.conflicting_lookup_keys(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return source_audits.conflicting_lookup_keys(work.sources())
 
 
-def code_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_format_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count malformed codes per source, and those that hide a street's code."""
-    return source_audits.code_formats(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return source_audits.code_formats(work.sources())
 
 
-def cleaning_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_collisions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find different street texts that export cleaning turns into the same stored text."""
-    return source_audits.cleaning_collisions(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return source_audits.cleaning_collisions(work.sources())
 
 
-def quarantine_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_causes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the values that break export lines, and how many rows each repair would free."""
-    return source_audits.quarantine_causes(build_dimension(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return source_audits.quarantine_causes(work.dimension())
 
 
-def ambiguous_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_codes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find codes with several warehouse rows, and the level at which those rows disagree."""
-    return warehouse_audits.ambiguous_codes(read_table(spark, data_dir, WAREHOUSE))
+    work = Workspace(spark, data_dir, work_dir)
+    return warehouse_audits.ambiguous_codes(work.read(WAREHOUSE))
 
 
-def token_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_consistency_audit(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Check without the salt that stored streets and tokens correspond one to one."""
-    return warehouse_audits.token_consistency(read_table(spark, data_dir, WAREHOUSE))
+    work = Workspace(spark, data_dir, work_dir)
+    return warehouse_audits.token_consistency(work.read(WAREHOUSE))
 
 
-def coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_exposure_audit(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Find the tokens whose street an outsider could tell from the codes they are shared with."""
+    work = Workspace(spark, data_dir, work_dir)
+    return warehouse_audits.token_exposure(work.read(WAREHOUSE))
+
+
+def coverage_by_area(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Report how complete the warehouse is per city, per state and overall."""
-    return warehouse_audits.coverage_by_area(read_table(spark, data_dir, WAREHOUSE))
+    work = Workspace(spark, data_dir, work_dir)
+    return warehouse_audits.coverage_by_area(work.read(WAREHOUSE))
 
 
-def city_code_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_code_ranges(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compress the warehouse into ranges of postal codes that belong to one city."""
-    return warehouse_audits.city_code_ranges(read_table(spark, data_dir, WAREHOUSE))
+    work = Workspace(spark, data_dir, work_dir)
+    return warehouse_audits.city_code_ranges(work.read(WAREHOUSE))

@@ -5,37 +5,46 @@ from pyspark.sql import functions as F
 
 from postalmill.operators import precedence
 from postalmill.plans import dimension
-from postalmill.sources.inputs import discover_tables, read_sources
+from postalmill.queries.workspace import Workspace
+from postalmill.sources.inputs import discover_tables
 
 
-def build_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dimension(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge streets with four fallback sources that fill only the codes no street has."""
-    return dimension.build_dimension(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return dimension.build_dimension(work.sources())
 
 
-def build_dimension_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dimension_ignoring_case(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Build the dimension ignoring case and trailing spaces in every comparison."""
-    return dimension.build_dimension_ignoring_case(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return dimension.build_dimension_ignoring_case(work.sources())
 
 
-def street_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_directory(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List every street with the city and district names found by number and state."""
-    return dimension.street_directory(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return dimension.street_directory(work.sources())
 
 
-def fallback_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_codes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the codes that only localities, boxes, large users or units provide."""
-    return dimension.fallback_codes(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return dimension.fallback_codes(work.sources())
 
 
-def dimension_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_lineage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show which sources provide each dimension row."""
-    return dimension.lineage(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return dimension.lineage(work.sources())
 
 
-def one_row_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_row_per_code(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Derive a lookup with exactly one row per postal code."""
-    return dimension.one_row_per_code(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return dimension.one_row_per_code(work.sources())
 
 
 def fallback_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,36 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postalmill.plans import changes, localities, streets
+from postalmill.plans import changes, localities, repairs, streets
 from postalmill.queries.workspace import Workspace
 from postalmill.schemas import DISTRICTS, LOCALITIES, STREET_CHANGES, STREETS
-from postalmill.sources.inputs import read_table
 
 
-def distinct_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_ignoring_case(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Collapse street rows that differ only in case or trailing spaces."""
-    return streets.distinct_ignoring_case(read_table(spark, data_dir, STREETS))
+    work = Workspace(spark, data_dir, work_dir)
+    return streets.distinct_ignoring_case(work.read(STREETS))
 
 
-def rank_streets_in_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_streets_in_locality(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Rank the streets of each locality by name, with shared ranks for ties."""
-    return streets.rank_by_name(read_table(spark, data_dir, STREETS))
+    work = Workspace(spark, data_dir, work_dir)
+    return streets.rank_by_name(work.read(STREETS))
 
 
-def first_district_per_street(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_district_per_street(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep each street only under the district that ranks first by name."""
-    districts = read_table(spark, data_dir, DISTRICTS)
-    return streets.first_district(read_table(spark, data_dir, STREETS), districts)
+    work = Workspace(spark, data_dir, work_dir)
+    districts = work.read(DISTRICTS)
+    return streets.first_district(work.read(STREETS), districts)
 
 
-def street_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_spelling_clusters(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Group the spellings of a street name within a district and choose a standard one."""
-    return streets.spelling_clusters(read_table(spark, data_dir, STREETS))
+    work = Workspace(spark, data_dir, work_dir)
+    return streets.spelling_clusters(work.read(STREETS))
 
 
-def locality_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def locality_roots(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Resolve every locality to the top locality that it belongs to."""
-    return localities.roots(read_table(spark, data_dir, LOCALITIES))
+    work = Workspace(spark, data_dir, work_dir)
+    return localities.roots(work.read(LOCALITIES))
 
 
 def apply_street_changes(
@@ -44,6 +56,15 @@ def apply_street_changes(
     return table.read()
 
 
+def repair_street_references(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Repair streets' lost locality numbers and wrong states, and log what was changed."""
+    work = Workspace(spark, data_dir, work_dir)
+    lookups = work.read(LOCALITIES), work.read(DISTRICTS)
+    return repairs.repair_streets(work.copy_of(STREETS), *lookups, work.table("street_repairs"))
+
+
 def street_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the history of each street's code and name, with periods of validity."""
     work = Workspace(spark, data_dir, work_dir)
@@ -51,6 +72,7 @@ def street_history(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return work.table("street_history").replace(history).read()
 
 
-def code_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_successors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Forward each former postal code to its latest replacement."""
-    return changes.code_successors(read_table(spark, data_dir, STREET_CHANGES))
+    work = Workspace(spark, data_dir, work_dir)
+    return changes.code_successors(work.read(STREET_CHANGES))

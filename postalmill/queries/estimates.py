@@ -5,22 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from postalmill.plans import estimates
 from postalmill.queries.workspace import Workspace
 from postalmill.schemas import LARGE_USERS, STREETS, UNITS
-from postalmill.sources.inputs import read_sources, read_table
 
 
-def approx_distinct_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_by_state(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Estimate the distinct codes and street texts per state and overall."""
-    return estimates.distinct_by_state(read_table(spark, data_dir, STREETS))
+    work = Workspace(spark, data_dir, work_dir)
+    return estimates.distinct_by_state(work.read(STREETS))
 
 
-def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_length_quantiles(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Give length quantiles of every source text column, for choosing column widths."""
-    return estimates.length_quantiles(read_sources(spark, data_dir))
+    work = Workspace(spark, data_dir, work_dir)
+    return estimates.length_quantiles(work.sources())
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the localities, districts, codes and names that would skew joins of streets."""
-    streets = read_table(spark, data_dir, STREETS)
+    work = Workspace(spark, data_dir, work_dir)
+    streets = work.read(STREETS)
     return estimates.hot_keys(streets, ["loc_nu", "bai_nu_ini", "cep", "log_no"])
 
 
@@ -28,13 +34,17 @@ def approx_code_coverage(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store a compact summary of all street codes and screen the fallback codes against it."""
-    sources = read_sources(spark, data_dir)
-    summary = Workspace(spark, data_dir, work_dir).table("street_code_summary")
+    work = Workspace(spark, data_dir, work_dir)
+    sources = work.sources()
+    summary = work.table("street_code_summary")
     estimates.summarize_street_codes(sources[STREETS], summary)
     return estimates.screen_fallback_codes(sources, summary.read())
 
 
-def approx_similar_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_addresses(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find large users and operating units at nearly the same address of a locality."""
-    users = read_table(spark, data_dir, LARGE_USERS)
-    return estimates.similar_addresses(users, read_table(spark, data_dir, UNITS))
+    work = Workspace(spark, data_dir, work_dir)
+    users = work.read(LARGE_USERS)
+    return estimates.similar_addresses(users, work.read(UNITS))

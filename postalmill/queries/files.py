@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postalmill.plans import exports, loads
 from postalmill.queries.workspace import PUBLIC_SALT, Workspace
 from postalmill.schemas import FILE_LINES, WAREHOUSE
-from postalmill.sources.inputs import as_file_lines, read_table
+from postalmill.sources.inputs import as_file_lines
 
 
 def export_dimension_file(
@@ -46,9 +46,10 @@ def export_quoted_file(
     return exports.quoted_records(loaded)
 
 
-def field_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_count_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count, file by file, the lines that do and do not have eight fields."""
-    return loads.field_counts(read_table(spark, data_dir, FILE_LINES))
+    work = Workspace(spark, data_dir, work_dir)
+    return loads.field_counts(work.read(FILE_LINES))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

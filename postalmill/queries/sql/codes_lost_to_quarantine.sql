@@ -1,5 +1,6 @@
 SELECT d.cep, count(*) AS n_rows,
        (SELECT count(*) FROM ({{coded_addresses}}) WHERE codigo = d.cep) AS n_addresses
-FROM ({{build_dimension}}) d
-WHERE d.cep IS NOT NULL
-GROUP BY d.cep HAVING bool_and(regexp_matches(concat(cep, uf, cidade, bairro, rua), '[;\r\n]'))
+FROM (SELECT replace(cep, '"', '') AS cep FROM ({{build_dimension}})) d
+ANTI JOIN ({{refresh_dimension}}) stored ON stored.codigo = d.cep
+WHERE d.cep <> ''
+GROUP BY d.cep

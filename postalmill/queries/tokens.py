@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from postalmill.plans import pseudonyms
 from postalmill.queries.workspace import NEXT_PUBLIC_SALT, PUBLIC_SALT, Workspace
 from postalmill.schemas import LARGE_USERS, STREET_CHANGES, STREETS, WAREHOUSE
-from postalmill.sources.inputs import read_table
 
 
-def pseudonymize_columns(spark: SparkSession, data_dir: str, salt: str = PUBLIC_SALT) -> DataFrame:
+def pseudonymize_columns(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str = PUBLIC_SALT
+) -> DataFrame:
     """Replace the names and addresses of large users with tokens that can still be joined on."""
+    work = Workspace(spark, data_dir, work_dir)
     token_names = {"gru_no": "name_token", "gru_endereco": "address_token"}
-    users = read_table(spark, data_dir, LARGE_USERS).select("gru_nu", "cep", *token_names)
+    users = work.read(LARGE_USERS).select("gru_nu", "cep", *token_names)
     return pseudonyms.pseudonymize(users, token_names, salt)
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postalmill.operators.joins import spread_join, union_all
-from postalmill.plans import backups, refresh
+from postalmill.plans import backups, keys, publication, refresh
 from postalmill.plans.runs import STAGES, Run
-from postalmill.queries.dimension import build_dimension
 from postalmill.queries.workspace import PUBLIC_SALT, Workspace
 from postalmill.schemas import ADDRESSES, BACKUP, SOURCE_TABLES, WAREHOUSE
-from postalmill.sources.inputs import literal_rows, read_table
+from postalmill.sources.fixed_paths import PlainTable
+from postalmill.sources.inputs import literal_rows
+
+PUBLISHED_NAME = "published_dim_postal"
 
 
 def refresh_dimension(
@@ -70,8 +72,7 @@ def merge_changed_codes(
 ) -> DataFrame:
     """Refresh only the codes whose rows changed; return the table with each code's action."""
     work = Workspace(spark, data_dir, work_dir)
-    warehouse = work.copy_of(WAREHOUSE)
-    quarantine = work.quarantine("refresh")
+    warehouse, quarantine = work.warehouse_by_state(), work.quarantine("refresh")
     actions = refresh.merge_changed_codes(work.dimension(), salt, warehouse, quarantine)
     merged = spread_join(warehouse.read(), actions, ["codigo"], nulls_equal=True)
     return merged.fillna("kept", "action")
@@ -86,30 +87,60 @@ def reload_chosen_states(
 ) -> DataFrame:
     """Reload chosen states of a warehouse stored by state, leaving the other files untouched."""
     work = Workspace(spark, data_dir, work_dir)
-    warehouse = work.copy_of(WAREHOUSE)
-    refresh.shard_by_state(warehouse)
-    dimension = work.dimension(states)
+    warehouse, dimension = work.warehouse_by_state(), work.dimension(states)
     refresh.reload_states(dimension, states, salt, warehouse, work.quarantine("refresh"))
     return warehouse.read()
 
 
-def diff_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_dimension(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, salt: str = PUBLIC_SALT
+) -> DataFrame:
+    """Publish an export and a plain table at fixed places, and return the manifest of both.
+
+    They lie under `published` in the work folder. The catalog knows the table by `PUBLISHED_NAME`.
+    """
+    work = Workspace(spark, data_dir, work_dir)
+    home = work.folder / "published"
+    table = PlainTable(home / f"{WAREHOUSE}.parquet", PUBLISHED_NAME)
+    if not table.folder.exists():
+        table.replace(work.read(WAREHOUSE))
+    outputs = home / "export", table, work.quarantine("publication")
+    return publication.publish(work.sources(), salt, *outputs, ignore_case=True, crlf=True)
+
+
+def assign_dimension_keys(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Give lasting keys to the warehouse's places, then to those that a refresh would bring."""
+    work = Workspace(spark, data_dir, work_dir)
+    table = work.table("postal_keys")
+    for edition in (work.read(WAREHOUSE), refresh.loadable_rows(work.dimension())):
+        keys.update_keys(edition, table)
+    return table.read()
+
+
+def diff_dimension(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Preview a refresh: the rows that it would add, remove or recount."""
-    return refresh.diff(build_dimension(spark, data_dir), read_table(spark, data_dir, WAREHOUSE))
+    work = Workspace(spark, data_dir, work_dir)
+    return refresh.diff(work.dimension(), work.read(WAREHOUSE))
 
 
 def refresh_drift_check(
-    spark: SparkSession, data_dir: str, max_loss_percent: float = 5
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_loss_percent: float = 5
 ) -> DataFrame:
     """Count per state the codes that a refresh would add or lose, and flag large losses."""
-    warehouse = read_table(spark, data_dir, WAREHOUSE)
-    return refresh.drift(build_dimension(spark, data_dir), warehouse, max_loss_percent)
+    work = Workspace(spark, data_dir, work_dir)
+    warehouse = work.read(WAREHOUSE)
+    return refresh.drift(work.dimension(), warehouse, max_loss_percent)
 
 
-def codes_lost_to_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def codes_lost_to_quarantine(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """List the codes that a refresh would quarantine whole, and how many addresses use them."""
-    addresses = read_table(spark, data_dir, ADDRESSES)
-    return refresh.codes_lost_to_quarantine(build_dimension(spark, data_dir), addresses)
+    work = Workspace(spark, data_dir, work_dir)
+    addresses = work.read(ADDRESSES)
+    return refresh.codes_lost_to_quarantine(work.dimension(), addresses)
 
 
 def backup_dimension(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from postalmill.plans.dimension import build_dimension
-from postalmill.schemas import SCHEMAS, SOURCE_TABLES
+from postalmill.schemas import SCHEMAS, SOURCE_TABLES, WAREHOUSE, WAREHOUSE_LAYOUT
+from postalmill.sources.batches import write_batch
 from postalmill.sources.folders import Folder, scratch_folder
 from postalmill.sources.inputs import Sources, read_table, table_path
 from postalmill.sources.tables import Table
@@ -22,12 +23,19 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = Folder(spark, work_dir) if work_dir else scratch_folder(spark, "work")
+        self._folder = Folder(spark, work_dir) if work_dir else None
+
+    @property
+    def folder(self) -> Folder:
+        """The work folder. If none was named, a new one is chosen when a job first needs it."""
+        self._folder = self._folder or scratch_folder(self.spark, "work")
+        return self._folder
 
     def read(self, name: str) -> DataFrame:
         """An input table, with whatever earlier jobs in this work folder have done to it."""
-        table = self.table(name)
-        return table.read() if table.version else read_table(self.spark, self.data_dir, name)
+        if self._folder and (table := self.table(name)).version:
+            return table.read()
+        return read_table(self.spark, self.data_dir, name)
 
     def sources(self) -> Sources:
         """The six source tables."""
@@ -47,8 +55,18 @@ class Workspace:
         return Table(self.folder / name, file_format)
 
     def copy_of(self, name: str) -> Table:
-        """A table in the work folder that starts with the rows of an input table."""
-        return self.table(name).create_if_missing(SCHEMAS[name], table_path(self.data_dir, name))
+        """A table in the work folder that starts with the files of an input table."""
+        files = table_path(self.data_dir, name)
+        layout = WAREHOUSE_LAYOUT if name == WAREHOUSE else None
+        return self.table(name).create_if_missing(SCHEMAS[name], files, layout)
+
+    def warehouse_by_state(self) -> Table:
+        """The warehouse for a job that keeps most of it: even its first copy is stored by state."""
+        table = self.table(WAREHOUSE)
+        if not table.version:
+            rows = self.read(WAREHOUSE)
+            table.create_from(write_batch(rows, table.new_folder(), layout=WAREHOUSE_LAYOUT))
+        return table
 
     def quarantine(self, name: str) -> Table:
         """The table for refused rows of one kind."""

@@ -40,6 +40,8 @@ _PLACE = dict(pais=_TEXT, uf=_TEXT, cod_cidade=_NUMBER, cidade=_TEXT, bairro=_TE
 
 DIMENSION_SCHEMA = _schema(cep=_TEXT, **_PLACE)
 WAREHOUSE_SCHEMA = _schema(codigo=_TEXT, **_PLACE, rua_hash=_TEXT)
+# The warehouse is stored by state. Malformed states share their files, so that files stay few.
+WAREHOUSE_LAYOUT = "CASE WHEN length(uf) = 2 AND uf RLIKE '[A-Z]{2}' THEN uf ELSE 'other' END"
 
 SCHEMAS = {
     STREETS: _schema(**_STREET),

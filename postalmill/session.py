@@ -1,7 +1,10 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Callable, Mapping
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +12,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Feeds remember every id they have seen, which outgrows the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,16 +30,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Good and bad rows go to two files at once, so no task has to sort them apart.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Feeds remember every id they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
+TIME_LIMIT_SECONDS = 360
 
 
 def build_session(
@@ -44,3 +52,26 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark jobs of a block once it has run too long, and raise TimeoutError."""
+    context, tag = spark.sparkContext, f"time-limit-{uuid.uuid4().hex}"
+    finished, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # The block may be between two jobs when time runs out, so cancelling is repeated.
+        while not finished.wait(0.5 if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+        if expired.is_set():
+            raise TimeoutError(f"stopped at the time limit of {seconds} seconds")

@@ -9,30 +9,33 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postalmill.session import concurrently
 from postalmill.sources.folders import Folder, scratch_folder
 from postalmill.sources.inputs import literal_rows
+from postalmill.sources.text_files import read_lines
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The files of one finished write."""
+    """The files of one finished write.
+
+    `layout` is an SQL expression. Rows that differ in it never share a file.
+    """
 
     folder: Folder
     schema: T.StructType
     n_rows: int
     file_format: str = "parquet"
+    layout: str | None = None
 
     def read(self) -> DataFrame:
         """The rows, read in the session of the folder."""
-        spark = self.folder.spark
-        if not self.n_rows:
-            return literal_rows(spark, [], self.schema)
-        return spark.read.load(self.folder.path, self.file_format, self.schema)
+        paths = [self.folder.path] if self.n_rows else []
+        return read_files(self.folder.spark, paths, self.schema, self.file_format)
 
 
 class Counts(NamedTuple):
@@ -50,11 +53,24 @@ class Screened(NamedTuple):
     counts: Counts
 
 
-def write_batch(rows: DataFrame, folder: Folder, file_format: str = "parquet") -> Batch:
+def read_files(
+    spark: SparkSession, paths: Sequence[str], schema: T.StructType, file_format: str
+) -> DataFrame:
+    """The rows in some files and folders that were written as batches."""
+    if not paths:
+        return literal_rows(spark, [], schema)
+    if file_format == "text":
+        return read_lines(spark, paths).toDF(*schema.names)
+    return spark.read.load(list(paths), file_format, schema, recursiveFileLookup=True)
+
+
+def write_batch(
+    rows: DataFrame, folder: Folder, file_format: str = "parquet", layout: str | None = None
+) -> Batch:
     """Write rows to a new folder, counting them on the way."""
     counted = Observation()
-    rows.observe(counted, F.count("*").alias("n_rows")).write.save(folder.path, file_format)
-    return Batch(folder, rows.schema, counted.get["n_rows"], file_format)
+    _save(rows.observe(counted, F.count("*").alias("n_rows")), folder, file_format, layout)
+    return Batch(folder, rows.schema, counted.get["n_rows"], file_format, layout)
 
 
 def materialize(rows: DataFrame) -> Batch:
@@ -69,15 +85,19 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 def write_apart(
-    rows: DataFrame, flag: str, folder: Folder, file_format: str = "parquet"
+    rows: DataFrame,
+    flag: str,
+    folder: Folder,
+    file_format: str = "parquet",
+    layout: str | None = None,
 ) -> tuple[Batch, Batch]:
     """Write two batches in one pass: rows whose `flag` is false, and rows where it is true."""
     counted = Observation()
     counts = F.count_if(~F.col(flag)).alias("false"), F.count_if(flag).alias("true")
-    rows.observe(counted, *counts).write.partitionBy(flag).save(folder.path, file_format)
+    _save(rows.observe(counted, *counts), folder, file_format, layout, flag)
     schema, n_rows = rows.drop(flag).schema, counted.get
     unflagged, flagged = (
-        Batch(folder / f"{flag}={value}", schema, n_rows[value], file_format)
+        Batch(folder / f"{flag}={value}", schema, n_rows[value], file_format, layout)
         for value in ("false", "true")
     )
     return unflagged, flagged
@@ -89,6 +109,7 @@ def screen(
     folder: Folder,
     keep: Sequence[Column | str] = ("*",),
     report: Sequence[Column | str] = ("*",),
+    layout: str | None = None,
 ) -> Screened:
     """Check every row in one pass, keeping columns `keep` of good rows and `report` of bad ones.
 
@@ -98,6 +119,12 @@ def screen(
     is_bad = F.coalesce(is_bad, F.lit(False))
     details = F.when(is_bad, F.struct(*report)).alias("_details")
     checked = rows.select(*keep, details, is_bad.alias("is_rejected"))
-    good, bad = write_apart(checked, "is_rejected", folder)
-    accepted = Batch(good.folder, good.schema[:-1], good.n_rows)
+    good, bad = write_apart(checked, "is_rejected", folder, layout=layout)
+    accepted = Batch(good.folder, good.schema[:-1], good.n_rows, layout=layout)
     return Screened(accepted, bad.read().select("_details.*"), Counts(good.n_rows, bad.n_rows))
+
+
+def _save(rows: DataFrame, folder: Folder, file_format: str, layout: str | None, *by: str) -> None:
+    if layout:
+        rows, by = rows.withColumn("shard", F.expr(layout)), (*by, "shard")
+    rows.write.save(folder.path, file_format, partitionBy=list(by))

@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,9 +31,21 @@ class Folder:
         files, path = self._locate()
         return files.makeQualified(path).toString()
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._glob(pattern))
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        files, path = self._locate()
+        return files.exists(path)
+
+    def size(self, pattern: str) -> int:
+        """The bytes of the files that match a glob pattern."""
+        return sum(entry.getLen() for entry in self._glob(pattern))
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder or file to a path that is still free."""
+        (files, path), (_, new_path) = self._locate(), target._locate()
+        files.mkdirs(new_path.getParent())
+        if files.exists(new_path) or not files.rename(path, new_path):
+            raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
@@ -82,3 +96,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="postalmill-"))
         shared = context.getCheckpointDir()
     return Folder(spark, shared).fresh(purpose)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new `scratch_folder` that is removed again when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files, path = folder._locate()
+        files.delete(path, True)

@@ -7,19 +7,18 @@ the folders that make up the table. Until that record exists, readers see the ol
 Nothing is changed or deleted in place. A table expects one writer at a time.
 """
 
-from collections.abc import Collection
 from functools import cached_property
 from typing import NamedTuple, Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postalmill.operators.joins import matched, unmatched
 from postalmill.schemas import require_same_types
-from postalmill.sources.batches import Batch, write_batch
+from postalmill.sources.batches import Batch, read_files, write_batch
 from postalmill.sources.folders import Folder
-from postalmill.sources.inputs import literal_rows
-
-_SHARD = "shard"
 
 
 class Target(Protocol):
@@ -32,11 +31,15 @@ class Target(Protocol):
     def schema(self) -> T.StructType:
         """The table's columns."""
 
+    @property
+    def layout(self) -> str | None:
+        """The layout in which to prepare a batch for this table."""
+
     def read(self) -> DataFrame:
         """The table's rows."""
 
-    def create(self, schema: T.StructType) -> "Target":
-        """Define the table, without rows."""
+    def create_from(self, batch: Batch) -> None:
+        """Define the table with the columns and rows of a batch."""
 
     def new_folder(self) -> Folder:
         """The best place to prepare a batch for this table."""
@@ -71,16 +74,22 @@ class Table:
     @property
     def version(self) -> int:
         """The number of changes so far; 0 if the table does not exist."""
-        return self._versions.count("*.json")
+        latest = max(self._versions.names("*.json"), default="0")
+        return int(latest.removesuffix(".json"))
 
     @property
     def schema(self) -> T.StructType:
         """The table's columns."""
         return T.StructType.fromJson(self._record(self.version)["schema"])
 
+    @property
+    def layout(self) -> str | None:
+        """The SQL expression by which every write keeps rows in separate files, if any."""
+        return self._current()[1].get("layout")
+
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for readers outside this library."""
+        """The folders, or after a merge single files, that hold the current rows."""
         return self._record(self.version)["folders"]
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -92,16 +101,24 @@ class Table:
         """Whether this step has been written already."""
         return self._current()[1]["steps"].get(step.writer, -1) >= step.number
 
-    def create(self, schema: T.StructType, files: str | None = None) -> "Table":
+    def create(
+        self, schema: T.StructType, files: str | None = None, layout: str | None = None
+    ) -> "Table":
         """Define the table anew: empty, or starting from existing files, which are not copied."""
         folders = [Folder(self.spark, files).qualified()] if files else []
         record = {"schema": schema.toNullable().jsonValue(), "folders": folders, "steps": {}}
-        self._publish(self.version, record)
+        self._publish(self.version, record | {"layout": layout})
         return self
 
-    def create_if_missing(self, schema: T.StructType, files: str | None = None) -> "Table":
+    def create_if_missing(
+        self, schema: T.StructType, files: str | None = None, layout: str | None = None
+    ) -> "Table":
         """As `create`, but an existing table stays as it is."""
-        return self if self.version else self.create(schema, files)
+        return self if self.version else self.create(schema, files, layout)
+
+    def create_from(self, batch: Batch) -> None:
+        """Define the table anew, in one step, as a batch that was written to a `new_folder`."""
+        self.create(batch.schema, batch.folder.path if batch.n_rows else None, batch.layout)
 
     def new_folder(self) -> Folder:
         """A place for a batch that the table can take over without rewriting it."""
@@ -123,19 +140,25 @@ class Table:
         version, record = self._current()
         return self._add(rows, version, record | {"steps": record["steps"] | dict([step])})
 
-    def read_shards(self, shards: Collection[str]) -> DataFrame:
-        """The rows that `replace_shards` would replace."""
-        return self._load([path for path in self.folders if _may_hold(path, shards)], self.schema)
+    def merge(self, keys: DataFrame, rows: DataFrame, among: Column | None = None) -> None:
+        """Remove the rows that match one of `keys` in all its columns, and add `rows`.
 
-    def replace_shards(self, shards: Collection[str], rows: DataFrame, shard_of: Column) -> None:
-        """Replace the named shards, and any rows not yet sharded. Other files stay untouched."""
+        Null keys are equal. Only the files that hold a removed row are written again. `among` is a
+        condition that all of those rows meet; it lets the search for them skip most of the table.
+        """
         version, record = self._current()
-        schema, folder = self._accept(rows.schema, record), self.new_folder()
-        sharded = rows.toDF(*schema.names).withColumn(_SHARD, shard_of)
-        sharded.write.partitionBy(_SHARD).save(folder.path, self.file_format)
-        folders = [path for path in record["folders"] if not _may_hold(path, shards)]
-        folders += [(folder / name).path for name in folder.names(f"{_SHARD}=*")]
-        self._publish(version, record | {"schema": schema.jsonValue(), "folders": folders})
+        schema, kept, touched = self._accept(rows.schema, record), record["folders"], set()
+        if kept:
+            stored = self._load(kept, schema)
+            searched = stored if among is None else stored.where(among)
+            located = searched.select(*keys.columns, "_metadata.file_path")
+            hits = matched(located, keys, keys.columns, nulls_equal=True).select("file_path")
+            touched = {_plain_path(path) for (path,) in hits.distinct().collect()}
+            if touched:
+                kept = sorted(set(map(_plain_path, stored.inputFiles())) - touched)
+        rewritten = self._load(sorted(touched), schema)
+        others = unmatched(rewritten, keys, keys.columns, nulls_equal=True)
+        self._add(others.union(rows), version, record | {"folders": kept})
 
     def restore(self, version: int) -> None:
         """Make an earlier version current again, without moving any rows."""
@@ -149,19 +172,21 @@ class Table:
 
     def _add(self, rows: DataFrame | Batch, version: int, record: dict) -> Batch:
         schema = self._accept(rows.schema, record)
-        batch = self._own_batch(rows, schema)
+        batch = self._own_batch(rows, schema, record.get("layout"))
         folders = record["folders"] + ([batch.folder.path] if batch.n_rows else [])
         self._publish(version, record | {"schema": schema.jsonValue(), "folders": folders})
         return batch
 
-    def _own_batch(self, rows: DataFrame | Batch, schema: T.StructType) -> Batch:
+    def _own_batch(
+        self, rows: DataFrame | Batch, schema: T.StructType, layout: str | None
+    ) -> Batch:
         if isinstance(rows, Batch):
             is_inside = rows.folder.path.startswith(f"{self._data.path}/")
             fits = rows.schema.names == schema.names and rows.file_format == self.file_format
-            if is_inside and fits:
+            if is_inside and fits and rows.layout == layout:
                 return rows
             rows = rows.read()
-        return write_batch(rows.toDF(*schema.names), self.new_folder(), self.file_format)
+        return write_batch(rows.toDF(*schema.names), self.new_folder(), self.file_format, layout)
 
     @staticmethod
     def _accept(given: T.StructType, record: dict) -> T.StructType:
@@ -172,9 +197,7 @@ class Table:
         return schema
 
     def _load(self, folders: list[str], schema: T.StructType) -> DataFrame:
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.load(folders, self.file_format, schema)
+        return read_files(self.spark, folders, schema, self.file_format)
 
     def _current(self) -> tuple[int, dict]:
         version = self.version
@@ -192,6 +215,6 @@ class Table:
         self._versions.add_record(f"{previous + 1:010d}.json", record)
 
 
-def _may_hold(path: str, shards: Collection[str]) -> bool:
-    kind, _, shard = path.rpartition("/")[2].partition("=")
-    return kind != _SHARD or shard in shards
+def _plain_path(uri: str) -> str:
+    """One spelling for the several in which Spark reports a file."""
+    return unquote(uri).replace(":///", ":/", 1)

@@ -14,7 +14,7 @@ from postalmill.operators.joins import spread_join
 from postalmill.plans.addresses import determined_by_code
 from postalmill.plans.pseudonyms import typed_street_token
 from postalmill.sources.batches import materialize, write_batch
-from postalmill.sources.folders import Folder, scratch_folder
+from postalmill.sources.folders import Folder, temporary_folder
 from postalmill.sources.tables import Step, Table
 from postalmill.streaming.rolling import RollingTable
 from postalmill.streaming.runner import StreamJob
@@ -36,9 +36,10 @@ def pseudonymize(addresses: DataFrame, warehouse: DataFrame, salt: str, output:
     output.create_if_missing(columns)
 
     def store(batch: DataFrame, step: Step) -> None:
-        arrived = write_batch(batch, scratch_folder(output.spark, "addresses")).read()
-        tagged = spread_join(arrived, _only_codes_of(arrived, cities), ["codigo"])
-        output.append_once(tagged.select(*columns.names), step)
+        with temporary_folder(output.spark, "addresses") as scratch:
+            arrived = write_batch(batch, scratch).read()
+            tagged = spread_join(arrived, _only_codes_of(arrived, cities), ["codigo"])
+            output.append_once(tagged.select(*columns.names), step)
 
     return StreamJob(tokenized, store)
 
@@ -62,9 +63,9 @@ def watch_unknown_codes(
     ).where(F.col("codigo").isNotNull())
 
     def store(batch: DataFrame, step: Step) -> None:
-        folder = scratch_folder(warehouse.sparkSession, "codes")
-        seen = write_batch(_add_up_sightings(batch), folder).read()
-        watch_list.upsert(seen.join(_only_codes_of(seen, known), "codigo", "anti"), step)
+        with temporary_folder(warehouse.sparkSession, "codes") as scratch:
+            seen = write_batch(_add_up_sightings(batch), scratch).read()
+            watch_list.upsert(seen.join(_only_codes_of(seen, known), "codigo", "anti"), step)
 
     watch_list.table.create_if_missing(_add_up_sightings(sightings).schema)
     return StreamJob(sightings.dropDuplicates(["addr_id"]), store)

@@ -6,34 +6,51 @@ to one street does not rewrite the many others that share its code.
 
 The stored rows carry their unit's `street` (null for fallback rows) and the `revision` that wrote
 them. A batch appends its new rows, and for each touched unit a marker that retires older rows.
+
+The sources and the states of changed streets are kept clustered by the columns they are looked up
+by. So a batch reads and writes only what concerns its streets and their codes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postalmill.functions.text import street_text
-from postalmill.operators.joins import matched, spread_join, union_all
+from postalmill.operators.clustered import Clustering
+from postalmill.operators.joins import matched, spread_join
 from postalmill.operators.precedence import uncovered
 from postalmill.plans import dimension
-from postalmill.plans.changes import latest_states, street_states, with_states_applied
-from postalmill.schemas import DIMENSION_COLUMNS, STREETS
-from postalmill.sources.batches import materialize, materialize_all, write_batch
-from postalmill.sources.folders import Folder
+from postalmill.plans.changes import CHANGE_ORDER, latest_states, street_states
+from postalmill.schemas import DIMENSION_COLUMNS, DISTRICTS, LOCALITIES, STREETS
+from postalmill.session import concurrently
+from postalmill.sources.batches import write_batch
+from postalmill.sources.folders import Folder, temporary_folder
 from postalmill.sources.inputs import Sources
 from postalmill.sources.tables import Step, Table
 from postalmill.streaming.rolling import MAX_UNMERGED_BATCHES, RollingTable
 from postalmill.streaming.runner import StreamJob
 
 _UNIT = ("cep", "street")
+_FALLBACKS = "fallbacks"
+_CLUSTERINGS = {
+    STREETS: Clustering("log_nu", "cep"),
+    _FALLBACKS: Clustering("cep"),
+    LOCALITIES: Clustering("loc_nu"),
+    DISTRICTS: Clustering("bai_nu"),
+}
+_UNUSED = ("log_complemento", "log_no_abrev")
 
 
 class LiveDimension:
     """The dimension of fixed source tables, plus all street changes seen so far."""
 
     def __init__(self, sources: Sources, folder: Folder, max_unmerged: int = MAX_UNMERGED_BATCHES):
+        self._spark = folder.spark
         self._sources = sources
+        self._copies = {name: Table(folder / "sources" / name) for name in _CLUSTERINGS}
         self._rows = RollingTable(Table(folder / "rows"), _drop_retired_rows, max_unmerged)
-        self._states = RollingTable(Table(folder / "street_states"), latest_states, max_unmerged)
+        self._states = RollingTable(Table(folder / "street_states"), _drop_old_states, max_unmerged)
 
     def read(self) -> DataFrame:
         """The dimension as of the last finished batch."""
@@ -42,45 +59,75 @@ class LiveDimension:
     def follow(self, changes: DataFrame) -> StreamJob:
         """Write the initial dimension, unless it is there, and return the job that maintains it."""
         if not self._rows.table.version:
-            self._rows.table.replace(_stored_rows(dimension.candidates(self._sources), revision=0))
-        states = street_states(changes)
-        self._states.table.create_if_missing(states.schema)
+            self._start()
+        states = street_states(changes).drop(*_UNUSED)
+        self._states.table.create_if_missing(_CLUSTERINGS[STREETS].arrange(states).schema)
         return StreamJob(states, self._apply)
 
+    def _start(self) -> None:
+        sources = dict(self._sources) | {
+            STREETS: self._sources[STREETS].drop(*_UNUSED),
+            _FALLBACKS: dimension.fallback_entries(self._sources),
+        }
+
+        def copy(name: str) -> None:
+            self._copies[name].replace(_CLUSTERINGS[name].arrange(sources[name].distinct()))
+
+        rows = _stored_rows(dimension.candidates(self._sources), revision=0)
+        written, *_ = concurrently(
+            self._spark,
+            partial(write_batch, rows, self._rows.table.new_folder()),
+            *(partial(copy, name) for name in _CLUSTERINGS),
+        )
+        self._rows.table.replace(written)
+
     def _apply(self, batch: DataFrame, step: Step) -> None:
         # The states are stored last, so a repeated batch still finds the units its streets left.
-        arrived = write_batch(latest_states(batch), self._states.table.new_folder())
-        if not self._rows.table.has(step):
-            self._rows.upsert(self._updates(arrived.read()), step)
-        self._states.upsert(arrived, step)
-
-    def _updates(self, arrived: DataFrame) -> DataFrame:
-        known = self._states.table.read()
-        units = materialize(self._touched_units(arrived, known)).read()
-        staged, fallbacks, states = materialize_all(
-            matched(self._sources[STREETS], units, ["cep"], nulls_equal=True).distinct(),
-            matched(dimension.fallback_entries(self._sources), units, ["cep"]).distinct(),
-            latest_states(known.unionByName(arrived)),
-        )
-        streets = dimension.street_entries(with_states_applied(staged, states))
-        streets = materialize(streets).read()
+        with temporary_folder(self._spark, "changes") as scratch:
+            arrived = _written(latest_states(batch), scratch)
+            if not self._rows.table.has(step):
+                self._rows.upsert(self._updates(arrived, scratch), step)
+            self._states.upsert(_CLUSTERINGS[STREETS].arrange(arrived), step)
+
+    def _updates(self, arrived: DataFrame, scratch: Folder) -> DataFrame:
+        """The new rows of the units that changed streets enter or may leave, and their markers."""
+        street_and_fallback = F.explode(F.array(street_text(), F.lit(None))).alias("street")
+        changed = self._versions("log_nu", arrived).unionByName(arrived)
+        units = _written(changed.select("cep", street_and_fallback).distinct(), scratch)
+
+        under_codes = _written(self._versions("cep", units).unionByName(arrived), scratch)
+        streets = _written(dimension.street_entries(self._current(under_codes, arrived)), scratch)
         rebuilt = matched(streets, units.toDF("cep", "rua"), ["cep", "rua"], nulls_equal=True)
-        entries = materialize(rebuilt.unionByName(uncovered(fallbacks, streets, "cep"))).read()
+        fallbacks = uncovered(self._look_up(_FALLBACKS, units), streets, "cep")
+        entries = _written(rebuilt.unionByName(fallbacks), scratch)
 
+        lookups = {name: self._look_up(name, entries) for name in (LOCALITIES, DISTRICTS)}
         revision = self._rows.table.version
-        rows = _stored_rows(dimension.with_names(entries, self._sources), revision)
+        rows = _stored_rows(dimension.with_names(entries, lookups), revision)
         markers = units.withColumns({"revision": F.lit(revision), "is_marker": F.lit(True)})
         return rows.unionByName(markers, allowMissingColumns=True)
 
-    def _touched_units(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
-        """The units that changed streets enter or may leave, and their codes' fallback units."""
-        earlier = (
-            matched(rows.select("log_nu", "cep", "tlo_tx", "log_no"), arrived, ["log_nu"])
-            for rows in (self._sources[STREETS], known)
-        )
-        street_and_fallback = F.explode(F.array(street_text(), F.lit(None))).alias("street")
-        units = (rows.select("cep", street_and_fallback) for rows in (arrived, *earlier))
-        return union_all(units).distinct()
+    def _versions(self, key: str, wanted: DataFrame) -> DataFrame:
+        """Staged rows, which have no `changed_at`, and the states that earlier batches brought."""
+        staged, states = self._copies[STREETS].read(), self._states.table.read()
+        stored = staged.unionByName(states, allowMissingColumns=True)
+        return _CLUSTERINGS[STREETS].look_up(stored, key, wanted)
+
+    def _current(self, versions: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The versions of streets that are neither deletions nor followed by a later state."""
+        known = _CLUSTERINGS[STREETS].look_up(self._states.table.read(), "log_nu", versions)
+        moment = F.struct(*CHANGE_ORDER)
+        latest = known.unionByName(arrived).groupBy("log_nu").agg(F.max(moment).alias("latest"))
+        living = versions.where(~F.col("is_deleted").eqNullSafe(True))
+        return spread_join(living, latest, ["log_nu"], "anti", where=moment < F.col("latest"))
+
+    def _look_up(self, name: str, wanted: DataFrame) -> DataFrame:
+        clustering = _CLUSTERINGS[name]
+        return clustering.look_up(self._copies[name].read(), *clustering.keys, wanted)
+
+
+def _written(rows: DataFrame, scratch: Folder) -> DataFrame:
+    return write_batch(rows, scratch.fresh("rows")).read()
 
 
 def _stored_rows(candidates: DataFrame, revision: int) -> DataFrame:
@@ -94,3 +141,8 @@ def _drop_retired_rows(stored: DataFrame) -> DataFrame:
     is_older = F.col("revision") < F.col("rebuilt_in")
     rows = stored.where(~F.col("is_marker"))
     return spread_join(rows, rebuilt, _UNIT, "anti", nulls_equal=True, where=is_older)
+
+
+def _drop_old_states(stored: DataFrame) -> DataFrame:
+    clustering = _CLUSTERINGS[STREETS]
+    return clustering.arrange(latest_states(clustering.rows(stored, "log_nu")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postalmill.session import STATE_SETTINGS
 from postalmill.sources.folders import Folder
 from postalmill.sources.tables import Step
 
@@ -26,6 +27,8 @@ class StreamJob:
 
     After a stop, Spark offers the unfinished batch again with the same rows. It then carries the
     same `Step`, which the tables recognize, so no row is lost or doubled.
+
+    Starting a job selects RocksDB for its state, unless the session has chosen a store itself.
     """
 
     rows: DataFrame
@@ -40,7 +43,9 @@ class StreamJob:
         self._writer(checkpoint).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, checkpoint: Folder) -> DataStreamWriter:
-        context = self.rows.sparkSession.sparkContext
+        context, settings = self.rows.sparkSession.sparkContext, self.rows.sparkSession.conf
+        for name, value in STATE_SETTINGS.items():
+            settings.set(name, settings.get(name, value))
 
         def store(batch: DataFrame, batch_id: int) -> None:
             # The query id lasts as long as the checkpoint, and so does the numbering of batches.

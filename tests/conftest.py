@@ -3,12 +3,15 @@ from pathlib import Path
 
 import pytest
 
+from postalmill.operators import joins
 from postalmill.session import build_session
 from postalmill.sources.folders import Folder
 
 # Tests run many tiny jobs, which end before optimizing their code could pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+FORCED_SALTING = {"MIN_HOT_ROWS": 0, "SAMPLE_FRACTION": 1.0}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -54,3 +57,11 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def salting(settings, monkeypatch):
+    """Takes even tiny tables down the path of large ones: no broadcasts, and hot keys salted."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    for name, value in FORCED_SALTING.items():
+        monkeypatch.setattr(joins, name, value)

@@ -1,7 +1,8 @@
 import re
 
 from postalmill.plans import dimension
-from postalmill.queries.dimension import build_dimension
+from postalmill.queries.dimension import build_dimension, one_row_per_code
+from postalmill.sources.inputs import read_sources
 from tests.helpers import assert_same_rows, final_plan, source_frames
 
 LOOKUPS = dict(
@@ -72,3 +73,19 @@ def test_the_plan_has_three_joins_and_reads_only_what_it_needs(spark, settings,
     assert plan.count("PushedFilters: [IsNotNull(cep)]") == 5
     for unwanted in ("Broadcast", "Window", "Python", "log_nu", "log_complemento", "uop_area"):
         assert unwanted not in plan
+
+
+def test_salting_blocks_neither_filters_nor_pruning(spark, settings, salting, data_root):
+    settings({"spark.sql.maxMetadataStringLength": 999})
+    plan = final_plan(one_row_per_code(spark, str(data_root / "sf0.001")))
+    assert "_salt" in plan
+    assert plan.count("PushedFilters: [IsNotNull(cep)]") == 6
+    for unwanted in ("log_nu", "cpc_nu", "log_complemento", "uop_area"):
+        assert unwanted not in plan
+
+
+def test_chosen_states_reach_the_scan_of_every_source(spark, settings, salting, data_root):
+    settings({"spark.sql.maxMetadataStringLength": 999})
+    sources = read_sources(spark, str(data_root / "sf0.001"))
+    plan = final_plan(dimension.build_dimension(sources, ["QN", "VZ"]))
+    assert len(re.findall(r"PushedFilters: \[[^\n]*In\(ufe_sg, \[QN,VZ", plan)) == 5

@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 
 from postalmill.plans import exports, loads
+from postalmill.queries.catalog import QUERIES
 from postalmill.schemas import DIMENSION_SCHEMA, FILE_LINES, WAREHOUSE
 from postalmill.sources.inputs import as_file_lines
 from postalmill.sources.tables import Table
-from tests.helpers import SALT, assert_same_rows, frame
+from tests.helpers import SALT, assert_same_rows, frame, write_data_dir
 
 GOOD_LINE = "1;BRA;VZ;7;São Alfa;;Rua A;"
 GOOD_ROW = ("1", "BRA", "VZ", 7, "São Alfa", None, "Rua A", None)
@@ -49,6 +50,25 @@ def test_lines_can_end_as_on_windows(spark, export, quarantine):
     assert_same_rows(export.read(), [("1;;;;;;;",)])
 
 
+@pytest.mark.parametrize(
+    "name", ["refresh_dimension", "reload_from_export", "run_all_stages", "resume_after_stop"]
+)
+def test_a_code_that_looks_like_a_byte_order_mark_survives(spark, folder, export, tmp_path, name):
+    codes = ["\ufeff1", "\ufeff\ufeff2"]
+    data_dir = write_data_dir(tmp_path / "data", log_cpc=[dict(cep=code) for code in codes])
+    QUERIES[name](spark, data_dir, folder.path)
+    assert_same_rows(Table(folder / WAREHOUSE).read().select("codigo"), zip(codes))
+    assert_same_rows(export.read(), [(f"{code};BRA;;;;;;",) for code in codes])
+
+
+@pytest.mark.parametrize("crlf", [False, True])
+def test_marked_ordinary_and_bad_lines_in_one_export(spark, export, quarantine, crlf):
+    rows = frame(spark, [dict(cep=code) for code in ("\ufeff1", "2", "\ufeff;")], DIMENSION_SCHEMA)
+    assert exports.export_dimension(rows.coalesce(1), SALT, export, quarantine, crlf) == (2, 1)
+    assert_same_rows(export.read(), [("\ufeff1;;;;;;;",), ("2;;;;;;;",)])
+    assert_same_rows(quarantine.read(), [("\ufeff;;;;;;;;", 9, True)])
+
+
 def test_the_legacy_backup_doubles_quotes(spark, export):
     exports.export_legacy_backup(frame(spark, [dict(codigo="1", rua='a "b"')], WAREHOUSE), export)
     assert exported_text(export) == '1;;;;;;a ""b"";\n'

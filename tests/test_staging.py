@@ -2,6 +2,8 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from postalmill.plans import staging
 from postalmill.sources.tables import Table
@@ -51,6 +53,15 @@ def test_import_rejects_long_rows_whole_and_reports_empty_tables(spark, folder):
     assert Table(folder / "empty").read().dtypes == [("flag", "boolean")]
 
 
+def test_a_failed_import_keeps_the_old_rows(spark, folder):
+    places = lambda name: Table(folder / name), lambda name: Table(folder / "refused")
+    staging.import_tables({"notes": spark.range(2)}, *places)
+    unreadable = spark.range(9).select(F.raise_error("source is gone").cast("string").alias("id"))
+    with pytest.raises(PySparkException, match="source is gone"):
+        staging.import_tables({"notes": unreadable}, *places)
+    assert_same_rows(Table(folder / "notes").read(), [("0",), ("1",)])
+
+
 def test_appending_keeps_old_rows_and_checks_the_shape_first(spark, folder):
     target, quarantine = Table(folder / "target"), Table(folder / "quarantine")
     target.replace(frame(spark, [("old", 1)], "codigo string, number int"))

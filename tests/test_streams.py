@@ -10,8 +10,11 @@ from postalmill.queries import sql
 from postalmill.queries.catalog import QUERIES
 from postalmill.queries.workspace import Workspace
 from postalmill.schemas import ADDRESSES, FILE_LINES, SCHEMAS, STREET_CHANGES
+from postalmill.session import STATE_SETTINGS
+from postalmill.sources import tables
+from postalmill.sources.batches import write_batch
 from postalmill.sources.tables import Step, Table
-from postalmill.streaming import changes
+from postalmill.streaming import changes, dimension
 from postalmill.streaming.dimension import LiveDimension
 from tests.helpers import arrow_table, assert_equals_sql, assert_same_rows, frame, write_data_dir
 from tests.odd_tables import START, odd_rows
@@ -29,10 +32,10 @@ FEEDS = {
 class Inbox:
     """An input folder in which one table starts empty and receives files."""
 
-    def __init__(self, path, feed, **tables):
+    def __init__(self, path, feed, **given):
         self.schema, self.folder = SCHEMAS[feed], path / f"{feed}.parquet"
         self.folder.mkdir(parents=True)
-        self.data_dir = write_data_dir(path, **tables)
+        self.data_dir = write_data_dir(path, **given)
 
     def deliver(self, rows):
         name = f"delivery-{len(list(self.folder.iterdir()))}.parquet"
@@ -45,9 +48,9 @@ def test_late_and_repeated_rows_and_a_stop_in_the_middle_of_a_batch(
     spark, settings, tmp_path, monkeypatch, name
 ):
     settings({"spark.sql.shuffle.partitions": "2"})
-    tables, work_dir = odd_rows(4), str(tmp_path / "work")
-    rows = tables[FEEDS[name]]
-    inbox = Inbox(tmp_path / "data", FEEDS[name], **tables)
+    given, work_dir = odd_rows(4), str(tmp_path / "work")
+    rows = given[FEEDS[name]]
+    inbox = Inbox(tmp_path / "data", FEEDS[name], **given)
     inbox.deliver(rows[::2])
     QUERIES[name](spark, inbox.data_dir, work_dir)
 
@@ -100,6 +103,44 @@ def test_fallback_rows_come_and_go_as_a_street_frees_and_takes_codes(spark, tmp_
         assert_same_rows(live.read().select("cep", "rua"), expected)
 
 
+def test_a_batch_writes_no_more_after_a_long_history_and_leaves_no_scratch(
+    spark, tmp_path, monkeypatch
+):
+    streets = [dict(log_nu=number, cep=str(number), log_no="A") for number in range(500)]
+    inbox = Inbox(tmp_path / "data", STREET_CHANGES, log_logradouro=streets)
+    work, written = Workspace(spark, inbox.data_dir, str(tmp_path / "work")), []
+    live = LiveDimension(work.sources(), work.folder / "live")
+
+    def record(*arguments):
+        written.append(write_batch(*arguments))
+        return written[-1]
+
+    def rows_written_to_rename(some):
+        job = live.follow(work.feed(STREET_CHANGES))
+        change = dict(changed_at=START, operacao="UPD", log_no="B")
+        inbox.deliver([row | change | dict(change_id=row["log_nu"]) for row in some])
+        written.clear()
+        job.catch_up(work.checkpoint("live"))
+        return sum(batch.n_rows for batch in written)
+
+    for module in (dimension, tables):
+        monkeypatch.setattr(module, "write_batch", record)
+    first = rows_written_to_rename(streets[:1])
+    rows_written_to_rename(streets[1:-1])
+    assert rows_written_to_rename(streets[-1:]) == first < 20
+    assert all(batch.folder.exists() == ("/live/" in batch.folder.path) for batch in written)
+    assert_same_rows(live.read().groupBy("rua").count(), [(" B", 500)])
+
+
+def test_state_is_kept_in_rocksdb_in_any_session(spark, tmp_path):
+    plain, inbox = spark.newSession(), Inbox(tmp_path / "data", STREET_CHANGES)
+    for name in STATE_SETTINGS:
+        plain.conf.unset(name)
+    inbox.deliver([dict(change_id=1, changed_at=START, received_at=START)])
+    QUERIES["stream_daily_changes"](plain, inbox.data_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoints/daily_changes/offsets/0").read_text()
+
+
 def test_a_rolling_table_folds_its_updates_in_from_time_to_time(spark, folder):
     counts = replace(changes.daily_count_table(folder), max_unmerged=2)
     update = frame(spark, [(START.date(), None, 1)], "change_day date, ufe_sg string, n bigint")

@@ -92,6 +92,23 @@ def test_checked_rows_are_published_without_a_second_write(spark, table):
     assert_same_rows(checked.rejected, [(-1, "bad")])
 
 
+def test_a_table_outlives_its_oldest_record(spark, table, tmp_path):
+    table.replace(frame(spark, [(2, "new")], COLUMNS))
+    min((tmp_path / "a table/versions").glob("0*.json")).unlink()
+    table.append(frame(spark, [(3, "more")], COLUMNS))
+    assert_same_rows(table.read(), [(2, "new"), (3, "more")])
+
+
+def test_a_merge_writes_only_the_files_that_hold_its_keys(spark, table):
+    untouched = set(table.read().inputFiles())
+    table.append(frame(spark, [(2, "a"), (2, "b"), (3, "c"), (None, "d")], COLUMNS).coalesce(1))
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.merge(frame(spark, [(2,), (None,)], "number int"), frame(spark, [(2, "z")], COLUMNS))
+    assert_same_rows(table.read(), [(1, "old"), (2, "z"), (3, "c")])
+    assert before & set(table.read().inputFiles()) == untouched
+
+
 def test_a_record_is_never_overwritten(folder):
     folder.add_record("1.json", {"writer": "first"})
     with pytest.raises(FileExistsError):

@@ -3,10 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from postalmill.plans import backups, changes, pseudonyms, refresh
-from postalmill.schemas import DIMENSION_SCHEMA, STREET_CHANGES, STREETS, WAREHOUSE
+from postalmill.plans import backups, changes, keys, pseudonyms, refresh
+from postalmill.queries.catalog import QUERIES
+from postalmill.schemas import (
+    ADDRESSES,
+    DIMENSION_SCHEMA,
+    STREET_CHANGES,
+    STREETS,
+    WAREHOUSE,
+    WAREHOUSE_LAYOUT,
+    WAREHOUSE_SCHEMA,
+)
+from postalmill.sources.inputs import read_table
 from postalmill.sources.tables import Table
-from tests.helpers import SALT, assert_same_rows, frame
+from tests.helpers import SALT, assert_same_rows, frame, write_data_dir
 from tests.odd_tables import START
 
 SPACE_TOKEN = "e8LfdlUAmyN4ti7SaBDD"
@@ -86,22 +96,69 @@ def test_a_second_merge_writes_nothing(dimension, warehouse, quarantine):
     assert warehouse.version == version
 
 
-def test_reloading_states_leaves_the_files_of_others_alone(dimension, warehouse, quarantine):
-    refresh.shard_by_state(warehouse)
-    others = {path for path in warehouse.folders if not path.endswith("=VZ")}
+def stored_files(work_dir, name):
+    return set(Table(work_dir / name).read().inputFiles())
+
+
+@pytest.mark.parametrize("before", ["refresh_dimension", "merge_changed_codes", "run_all_stages"])
+def test_reloading_states_leaves_the_files_of_others_alone(spark, data_root, folder, before):
+    data_dir = str(data_root / "sf0.001")
+    QUERIES[before](spark, data_dir, folder.path)
+    files = stored_files(folder, WAREHOUSE)
+    QUERIES["reload_chosen_states"](spark, data_dir, folder.path)
+    changed = files ^ stored_files(folder, WAREHOUSE)
+    assert_same_rows(spark.read.parquet(*changed).select("uf").distinct(), [("VZ",), ("QN",)])
+
+
+def test_one_changed_street_rewrites_one_file_of_each_table(spark, folder, tmp_path):
+    streets = [dict(log_nu=i, cep=str(i), ufe_sg="AB"[i % 2] + "CDE"[i % 3]) for i in range(60)]
+    change = streets[7] | dict(change_id=1, changed_at=START, operacao="UPD", log_no="New")
+    data_dir = str(tmp_path / "data")
+    frame(spark, streets, STREETS).repartition(5).write.parquet(f"{data_dir}/{STREETS}.parquet")
+    write_data_dir(tmp_path / "data", street_changes=[change])
+    QUERIES["refresh_dimension"](spark, data_dir, folder.path)
+    street_files = set(read_table(spark, data_dir, STREETS).inputFiles())
+    warehouse_files = stored_files(folder, WAREHOUSE)
+
+    assert QUERIES["apply_street_changes"](spark, data_dir, folder.path).count() == 60
+    merged = QUERIES["merge_changed_codes"](spark, data_dir, folder.path)
+    assert_same_rows(merged.where("action != 'kept'").select("codigo", "rua"), [("7", " New")])
+    assert (len(street_files), len(street_files - stored_files(folder, STREETS))) == (5, 1)
+    assert len(warehouse_files - stored_files(folder, WAREHOUSE)) == 1 < len(warehouse_files) / 5
+
+
+@pytest.mark.parametrize("layout", [WAREHOUSE_LAYOUT, None])
+def test_chosen_states_get_their_new_rows_or_none(spark, dimension, folder, quarantine, layout):
+    warehouse = Table(folder / "by_state").create(WAREHOUSE_SCHEMA, layout=layout)
+    warehouse.replace(frame(spark, OLD_ROWS, WAREHOUSE))
     for _ in range(2):
-        refresh.reload_states(dimension, ["VZ"], SALT, warehouse, quarantine)
-    assert len(others) == 2 and others < set(warehouse.folders)
-    assert_same_rows(warehouse.read(), [STORED, *OLD_ROWS[1:]])
+        refresh.reload_states(dimension, ["VZ", "KT", "vz"], SALT, warehouse, quarantine)
+    assert_same_rows(warehouse.read(), [STORED, OLD_ROWS[3]])
     assert_same_rows(quarantine.read(), [BAD])
 
 
-@pytest.mark.parametrize("is_sharded", [True, False])
-def test_chosen_states_without_new_rows_are_emptied(dimension, warehouse, quarantine, is_sharded):
-    if is_sharded:
-        refresh.shard_by_state(warehouse)
-    refresh.reload_states(dimension, ["KT", "vz"], SALT, warehouse, quarantine)
-    assert_same_rows(warehouse.read(), [OLD_ROWS[0], OLD_ROWS[3]])
+def test_codes_are_lost_or_saved_in_the_form_in_which_they_are_stored(spark):
+    codes = [("01000001", ";"), ('"01000001"', "good"), ('"01000002"', ";"), ('""', ";")]
+    rows = frame(spark, [dict(cep=code, cidade=city) for code, city in codes], DIMENSION_SCHEMA)
+    addresses = frame(spark, [dict(addr_id=1, cep="01000-002")] * 2, ADDRESSES)
+    assert_same_rows(refresh.codes_lost_to_quarantine(rows, addresses), [("01000002", 1, 1)])
+
+
+@pytest.mark.parametrize("max_whole_group", [1, 100])
+def test_a_place_keeps_its_key_while_it_is_gone(spark, folder, max_whole_group):
+    table = Table(folder / "keys")
+    for codes in (["b", "b", None, "d"], ["c", "", "d"], ["c", "", "d"], ["b", "a"]):
+        edition = frame(spark, [dict(codigo=code) for code in codes], WAREHOUSE)
+        keys.update_keys(edition, table, max_whole_group)
+    assert sorted(table.read().select("postal_key", "codigo", "first_update").collect()) == [
+        (1, None, 1),
+        (2, "b", 1),
+        (3, "d", 1),
+        (4, "", 2),
+        (5, "c", 2),
+        (6, "a", 3),
+    ]
+    assert_same_rows(table.read().where("is_current").select("postal_key"), [(2,), (6,)])
 
 
 def test_states_that_would_lose_their_codes_are_held_back(dimension, warehouse, quarantine):
