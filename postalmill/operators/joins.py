@@ -88,6 +88,31 @@ def spread_join(
     return salted.drop(salt)
 
 
+def fan_out_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    values: Sequence[str],
+    *,
+    where: Column | None = None,
+    keys_like: DataFrame | HotKeys | None = None,
+) -> DataFrame:
+    """A left `spread_join` to a lookup in which a key may itself have very many rows.
+
+    For such keys the sides swap roles, so that their lookup rows go to many tasks. `values` are the
+    lookup's columns that have no part in deciding a match.
+    """
+    crowded = HotKeys(lookup, on)
+    if (n_salts := crowded.n_salts(on)) is None:
+        return spread_join(rows, lookup, on, where=where, keys_like=keys_like)
+    ours, theirs = rows.where(n_salts > 1), lookup.where(n_salts > 1)
+    options = {"where": where, "keys_like": keys_like}
+    ordinary = spread_join(rows.where(n_salts == 1), lookup.where(n_salts == 1), on, **options)
+    paired = spread_join(theirs, ours, on, "inner", where=where, keys_like=crowded)
+    alone = spread_join(ours, theirs.drop(*values).distinct(), on, "anti", **options)
+    return ordinary.unionByName(paired).unionByName(alone, allowMissingColumns=True)
+
+
 def splittable_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postalmill.functions.delimited import QUOTE, drop_quotes, separators_to_commas
 from postalmill.functions.text import ignoring_case, street_text
 from postalmill.operators.choose import collapse_ignoring_case, nulls_last
-from postalmill.operators.joins import HotKeys, spread_join, union_all
+from postalmill.operators.joins import HotKeys, fan_out_join, union_all
 from postalmill.operators.precedence import uncovered
 from postalmill.schemas import (
     BOXES,
@@ -168,7 +168,9 @@ def with_names(
             .agg(F.count("*").alias(f"n_{role}"))
         )
         state_fits = ~is_street | (compared("uf") == F.col("state"))
-        rows = spread_join(rows, names, [key], where=state_fits, keys_like=hot).drop("state")
+        values = [name, f"n_{role}"]
+        rows = fan_out_join(rows, names, [key], values, where=state_fits, keys_like=hot)
+        rows = rows.drop("state")
     return rows.select(
         "source",
         "cep",

@@ -36,11 +36,12 @@ FOREIGN_KEYS = {
 def reconcile(sources: Sources) -> DataFrame:
     """Account for each source's rows: dropped, covered by a street, kept, multiplied and merged."""
     streets = sources[STREETS]
-    codes = dimension.fallback_entries(sources).select("source", "record_nu", "cep")
-    fallbacks = flag_matches(codes, streets, ["cep"], "is_covered")
+    flagged = flag_matches(dimension.fallback_entries(sources), streets, ["cep"], "is_covered")
+    fallbacks = materialize(flagged).read()
     has_no_code, is_covered = F.col("cep").isNull(), F.col("is_covered")
+    kept = fallbacks.where(~has_no_code & ~is_covered).drop("is_covered")
     results = (
-        dimension.candidates(sources)
+        dimension.with_names(dimension.street_entries(streets).union(kept), sources)
         .groupBy("source", *DIMENSION_COLUMNS)
         .agg(F.sum("n_joined").alias("n_joined"))
     )

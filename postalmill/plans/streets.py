@@ -7,7 +7,7 @@ from postalmill.functions.text import search_form, street_text
 from postalmill.operators.choose import collapse_ignoring_case
 from postalmill.operators.edit_distance import edit_distance_join
 from postalmill.operators.graph import connected_components
-from postalmill.operators.joins import spread_join
+from postalmill.operators.joins import fan_out_join, spread_join
 from postalmill.operators.ordering import first_ranked, with_rank
 from postalmill.sources.batches import materialize
 
@@ -34,7 +34,7 @@ def first_district(streets: DataFrame, districts: DataFrame) -> DataFrame:
     names = districts.select("bai_nu", "ufe_sg", "bai_no").toDF(*key, "bairro").distinct()
     street = ["cep", "ufe_sg", "loc_nu", "rua"]
     listed = streets.withColumn("rua", street_text()).select("log_nu", *street, "bai_nu_ini")
-    entries = spread_join(listed, names, key).drop("bai_nu_ini")
+    entries = fan_out_join(listed, names, key, ["bairro"]).drop("bai_nu_ini")
     return first_ranked(materialize(entries.distinct()).read(), street, ["bairro"])
 
 

@@ -155,7 +155,10 @@ class Table:
             hits = matched(located, keys, keys.columns, nulls_equal=True).select("file_path")
             touched = {_plain_path(path) for (path,) in hits.distinct().collect()}
             if touched:
-                kept = sorted(set(map(_plain_path, stored.inputFiles())) - touched)
+                files = set(map(_plain_path, stored.inputFiles()))
+                if not touched <= files:
+                    raise RuntimeError(f"{min(touched - files)} is not among the table's files")
+                kept = sorted(files - touched)
         rewritten = self._load(sorted(touched), schema)
         others = unmatched(rewritten, keys, keys.columns, nulls_equal=True)
         self._add(others.union(rows), version, record | {"folders": kept})

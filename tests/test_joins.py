@@ -100,6 +100,18 @@ def test_hot_keys_are_relative_to_a_partition_and_not_limited_in_number(spark, s
     assert joins.HotKeys(rows, ["many"]).n_salts(["many"]) is None
 
 
+def test_a_key_with_very_many_lookup_rows_goes_to_many_tasks(spark, settings):
+    settings(CLUSTER_LIKE | {"spark.sql.adaptive.enabled": False})
+    lookup, rows = skewed(spark)
+    assert largest_task_share(spread_join(rows, lookup, ["key"])) > 1 / 3
+    assert largest_task_share(joins.fan_out_join(rows, lookup, ["key"], ["payload"])) < 0.1
+
+    rows = frame(spark, [(0, 1), (0, 2), (1, 1), (-1, 1), (None, 1)], "key bigint, count int")
+    options = {"where": F.col("count") == 1}
+    found = joins.fan_out_join(rows, lookup, ["key"], ["payload"], **options)
+    assert fingerprint(found) == fingerprint(spread_join(rows, lookup, ["key"], **options))
+
+
 def test_helper_columns_clash_with_none_of_the_callers(spark, settings):
     settings(CLUSTER_LIKE)
     rows, lookup = skewed(spark)
