@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from postalmill.llm.blocks import BLOCK_BYTES, blocks, evaluated_once, map_texts, offsets_of, utf8
 
