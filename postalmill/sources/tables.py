@@ -12,7 +12,6 @@ from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postalmill.operators.joins import matched, unmatched
