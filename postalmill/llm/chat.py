@@ -5,30 +5,21 @@ root to a leaf is a branch. The best branches of each tree are formatted, one co
 
 Self-joins double the distance that each message has climbed, so a depth of n takes log(n) of them.
 They carry ids and totals only and are keyed by message, so a large tree spans many tasks. Texts
-join at the end, and the most that one task ever gathers is a single conversation.
+follow at the end, and the most that one task ever gathers is a single conversation.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from postalmill.functions.text import or_empty
 from postalmill.llm.chat_template import Template
 from postalmill.operators.joins import splittable_join, spread_join, union_all
 from postalmill.sources.batches import materialize
 
 _MESSAGE = ["conv_id", "message_id"]
-_BRANCH = ["conv_id", "leaf_id"]
-
-
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Messages from (`conv_id`, `turn`, `role`, `text`), each row replying to the one before it.
-
-    Every row is a message, also a repeated one. Ties in `turn` go by role, then text; nulls last.
-    """
-    order = map(F.asc_nulls_last, ("turn", "role", "text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    messages = turns.select("conv_id", number.alias("message_id"), "role", "text")
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return messages.withColumns({"parent_id": parent, "score": F.lit(0.0)})
+_CONTENT = ["conv_id", "content_id"]
+# `side` is null for the best branch of a tree and names the leaf of any other.
+_BRANCH = ["conv_id", "side", "leaf_id", "score"]
 
 
 def format_reply_trees(
@@ -48,27 +39,81 @@ def format_reply_trees(
     whose parent is null or missing is a root. Messages that reply in a circle reach no root and are
     in no branch. Of several rows with one id the smallest counts. Other columns are ignored.
     """
-    content = F.min(F.struct("parent_id", "role", "text", "score")).alias("content")
-    unique = messages.groupBy(*_MESSAGE).agg(content).select(*_MESSAGE, "content.*")
-    messages = materialize(unique).read()
+    row = F.min(F.struct("parent_id", *_content_order(), "score")).alias("row")
+    links = messages.groupBy(*_MESSAGE).agg(row).select(*_MESSAGE, "row.*")
+    return _format(_branch_steps(links, messages, n_branches), template, trained_role)
+
+
+def format_turns(
+    turns: DataFrame, template: Template = Template(), *, trained_role: str = "assistant"
+) -> DataFrame:
+    """`format_reply_trees` for (`conv_id`, `turn`, `role`, `text`): each row replies to the last.
+
+    Every row is a message, also a repeated one. Ties in `turn` go by role, then text; nulls last.
+    """
+    rows = turns.select("conv_id", "turn", *_content_order())
+    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, rows.columns[1:]))
+    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
+    numbered = rows.withColumn("message_id", F.row_number().over(in_order))
+    links = numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
+    return _format(_branch_steps(links, turns, n_branches=1), template, trained_role)
+
+
+def _content_id() -> Column:
+    return F.xxhash64(or_empty("role"), or_empty("text")).alias("content_id")
+
+
+def _content_order() -> list[Column]:
+    """What breaks ties between messages without shuffling their texts: their start, then a hash."""
+    return [F.col("role"), F.left("text", F.lit(16)).alias("opening"), _content_id()]
 
-    rooted, jumps = _climb(messages)
-    replied_to = messages.select("conv_id", "parent_id").dropna(subset="parent_id").distinct()
+
+def _branch_steps(links: DataFrame, messages: DataFrame, n_branches: int | None) -> DataFrame:
+    """A row for each message of each chosen branch, with its `depth`, `role` and `text`."""
+    links = materialize(links.select(*_MESSAGE, "parent_id", "score", "content_id")).read()
+    rooted, jumps = _climb(links)
+    replied_to = links.select("conv_id", "parent_id").dropna(subset="parent_id").distinct()
     leaves = splittable_join(rooted, replied_to.toDF(*_MESSAGE), _MESSAGE, "anti", nulls_equal=True)
     branches = leaves.select(
         *_MESSAGE,
+        F.struct("message_id").alias("side"),
         F.col("message_id").alias("leaf_id"),
         (F.col("total") / F.col("depth")).alias("score"),
         "depth",
     )
     if n_branches is not None:
         merit = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "leaf_id")
-        ranked = branches.withColumn("rank", F.row_number().over(merit))
-        branches = ranked.where(F.col("rank") <= n_branches).drop("rank")
+        ranked, rank = branches.withColumn("rank", F.row_number().over(merit)), F.col("rank")
+        chosen = ranked.where(rank <= n_branches)
+        branches = chosen.withColumn("side", F.when(rank > 1, F.col("side")))
+
+    content_ids = links.select(*_MESSAGE, "content_id")
+    paths = _with_ancestors(branches, jumps)
+    steps = materialize(splittable_join(paths, content_ids, _MESSAGE, nulls_equal=True)).read()
+    return _with_texts(steps, links, messages)
+
 
-    steps = materialize(_with_ancestors(branches, jumps)).read()
-    texts = messages.select(*_MESSAGE, "role", "text")
-    return _format(spread_join(steps, texts, _MESSAGE, nulls_equal=True), template, trained_role)
+def _with_texts(steps: DataFrame, links: DataFrame, messages: DataFrame) -> DataFrame:
+    """Bring steps and their texts together in the partition of their branch.
+
+    A text goes to the best branch of its tree unless it is listed as lying elsewhere. Where few
+    trees fork that list is short, and the texts are shuffled only this once.
+    """
+    texts = messages.select("conv_id", _content_id(), F.struct("role", "text").alias("said"))
+    others = steps.where(F.col("side").isNotNull())
+    uses = steps.select(*_CONTENT, F.isnull("side").alias("in_best"))
+    uses = uses.union(links.select(*_CONTENT, F.lit(False))).groupBy(*_CONTENT)
+    unused = uses.agg(F.bool_or("in_best").alias("in_best")).where(~F.col("in_best"))
+    elsewhere = materialize(unused.select(*_CONTENT)).read()
+    parts = [spread_join(texts, elsewhere, _CONTENT, "anti", nulls_equal=True, keys_like=links)]
+    if not others.isEmpty():
+        needed = others.select(*_CONTENT, "side")
+        parts.append(spread_join(needed, texts.distinct(), _CONTENT, nulls_equal=True))
+    for part in parts:
+        steps = steps.unionByName(part, allowMissingColumns=True)
+    said = F.first("said", ignorenulls=True).over(Window.partitionBy(*_CONTENT, "side"))
+    met = steps.repartition("conv_id", "side").withColumn("said", said)
+    return met.where(F.col("depth").isNotNull()).select(*_BRANCH, "depth", "said.*")
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -115,7 +160,7 @@ def _with_ancestors(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
             F.col("above").alias("message_id"), (F.col("depth") - 2**power).alias("depth")
         )
         joined = splittable_join(steps, jump, _MESSAGE, nulls_equal=True)
-        both = joined.select(*_BRANCH, "score", F.inline(F.array(here, there)))
+        both = joined.select(*_BRANCH, F.inline(F.array(here, there)))
         steps = both.where(F.col("depth") > 0)
     return steps
 
@@ -123,20 +168,19 @@ def _with_ancestors(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 def _format(steps: DataFrame, template: Template, trained_role: str) -> DataFrame:
     marked = steps.select(
         *_BRANCH,
-        "score",
         "depth",
         (F.col("role") == trained_role).alias("is_trained"),
         template.header(F.col("role")).alias("header"),
         template.escape(F.col("text")).alias("body"),
     )
     header, body, footer = map(F.octet_length, ("header", "body", template.footer()))
-    so_far = Window.partitionBy(*_BRANCH).orderBy("depth")
+    so_far = Window.partitionBy("conv_id", "side").orderBy("depth")
     start = F.sum(header + body + footer).over(so_far) - body - footer
     span = F.struct(start.alias("start"), body.cast("bigint").alias("length"))
     turn = F.struct("depth", F.concat("header", "body", template.footer()).alias("marked"))
     return (
         marked.withColumn("span", F.when(F.col("is_trained"), span))
-        .groupBy(*_BRANCH, "score")
+        .groupBy(*_BRANCH)
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(F.sort_array(F.collect_list(turn))["marked"], "").alias("formatted"),

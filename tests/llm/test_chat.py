@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from postalmill.llm.chat import chain_turns, format_reply_trees
+from postalmill.llm.chat import format_reply_trees, format_turns
 from postalmill.llm.chat_template import Template
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, final_plan, frame
 from tests.llm.corpus import ODD_TEXTS
 
 MESSAGES = "conv_id int, message_id int, parent_id int, role string, text string, score double"
@@ -83,7 +83,7 @@ def test_no_text_can_forge_a_turn(spark, template):
     said = [(draw.choice(["assistant", tricky()]), tricky()) for _ in range(390)]
     said += [("assistant", text or "") for text in ODD_TEXTS]
     turns = frame(spark, [(i // 4, i % 4, *turn) for i, turn in enumerate(said)], TURNS)
-    rows = sorted(read_back(format_reply_trees(chain_turns(turns), template), template))
+    rows = sorted(read_back(format_turns(turns, template), template))
     assert [turn for row in rows for turn in row.turns] == said
     assert [text for row in rows for text in row.loss] == [t for r, t in said if r == "assistant"]
     assert all(row.formatted.count(template.end) == row.n_turns for row in rows)
@@ -92,10 +92,15 @@ def test_no_text_can_forge_a_turn(spark, template):
 def test_every_row_is_a_turn_whatever_its_number(spark):
     ordered = [(1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "user", "b"), (1, 7, None, "c")]
     ordered += [(1, None, "assistant", "d")]
-    [row] = read_back(format_reply_trees(chain_turns(frame(spark, ordered[::-1], TURNS))))
+    [row] = read_back(format_turns(frame(spark, ordered[::-1], TURNS)))
     assert [turn.text for turn in row.turns] == list("aabcd")
 
 
+def test_the_texts_of_plain_conversations_are_shuffled_once(spark):
+    turns = frame(spark, [(i // 3, i % 3, "user", "hello") for i in range(30)], TURNS)
+    assert final_plan(format_turns(turns)).count("Exchange hashpartitioning") == 1
+
+
 def test_markers_that_clash_with_the_escape_are_refused():
     with pytest.raises(ValueError, match="###"):
         Template(start="###")
