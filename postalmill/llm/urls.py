@@ -116,7 +116,7 @@ def _with_rule(located: DataFrame, rules: DataFrame) -> DataFrame:
     strength = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
     best = fitting.groupBy("host", "path").agg(F.max(strength).alias("best"))
     winners = best.select("host", "path", "best.rule", "best.verdict")
-    return spread_join(located, materialize(winners).read(), ["host", "path"])
+    return spread_join(located, winners, ["host", "path"])
 
 
 def _located(rows: DataFrame, url: str, *kept: Column) -> DataFrame:
