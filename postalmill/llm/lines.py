@@ -19,6 +19,7 @@ COUNTS = {
     "n_short_words": "words of at most three bytes",
     "n_letterless_words": "words without a letter",
     "n_stutters": "words equal to the word before",
+    "n_echoes": "words that came earlier in their line",
     "n_repeat_words": "words in a three-word window that their text holds twice or more",
     "word_chars": "code points in words",
     "n_letters": "letters",
@@ -76,12 +77,13 @@ def count_lines(texts: list[bytes]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
 
     counts = {
         "n_lines": np.ones(len(filled)),
-        "n_dup_lines": lines <= np.maximum.accumulate(np.concatenate(([-1], lines)))[:-1],
+        "n_dup_lines": _came_earlier(lines),
         "n_closed_lines": np.isin(data[ends[first_words + n_words - 1] - 1], _SENTENCE_ENDS),
         "n_words": n_words,
         "n_short_words": words_that(ends - starts <= 3),
         "n_letterless_words": words_that(np.minimum.reduceat(kinds, starts) > _UPPER),
         "n_stutters": words_that(np.diff(words, prepend=-1) == 0),
+        "n_echoes": words_that(_came_earlier(_pair_ids(owners_of(n_words), spellings))),
         "n_repeat_words": words_that(_in_repeated_window(words)),
         "word_chars": by_kind[:_CONTINUATION].sum(axis=0),
         "n_letters": by_kind[_LOWER] + by_kind[_UPPER],
@@ -102,6 +104,11 @@ def _in_repeated_window(words: np.ndarray) -> np.ndarray:
     return covered
 
 
+def _came_earlier(ids: np.ndarray) -> np.ndarray:
+    """Ids count up as they first appear, so only a new one exceeds all before it."""
+    return ids <= np.maximum.accumulate(np.concatenate(([-1], ids)))[:-1]
+
+
 def _piece_ids(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return _ids(pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers))

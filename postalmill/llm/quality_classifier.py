@@ -21,7 +21,7 @@ from postalmill.llm.training import Examples, descend
 # Features that are one count of a line as a share of another.
 _SHARES = {
     "n_lines": ("n_dup_lines", "n_closed_lines"),
-    "n_words": ("n_short_words", "n_letterless_words", "n_stutters", "n_repeat_words"),
+    "n_words": ("n_short_words", "n_letterless_words", "n_stutters", "n_echoes", "n_repeat_words"),
     "word_chars": ("n_words", "n_letters", "n_capitals", "n_digits", "n_symbols", "n_exclamations"),
 }
 _MAX_LOG_ODDS = 30.0
@@ -97,14 +97,15 @@ def score_quality(
 def fit_quality(examples: Examples, *, n_steps: int = 150, shrinkage: float = 1e-4) -> LineModel:
     """Maximize the likelihood of line labels, where each line takes the label of its document.
 
-    No single example then changes label, so examples are chained in pairs, which shows the field
+    No single example then changes label, so examples are chained in random pairs to show the field
     what a change looks like. Without bad examples all lines are good, and with nothing else bad.
     """
-    texts = pa.array(examples.texts, pa.large_binary())
+    shuffled = np.random.default_rng(0).permutation(len(examples.texts))
+    texts = pa.array(examples.texts, pa.large_binary()).take(shuffled)
     described = [Lines.of([])] + [Lines.of(block.to_pylist()) for block in blocks(texts)]
     features = np.concatenate([lines.features for lines in described])
     per_text = np.concatenate([lines.per_text for lines in described])
-    labels = np.repeat(examples.labels, per_text)
+    labels = np.repeat(examples.labels[shuffled], per_text)
     model = LineModel(np.zeros(features.shape[1]), np.zeros((2, 2)))
     if labels.all() or not labels.any():
         model.weights[0] = 10.0 if labels.all() else -10.0

@@ -52,6 +52,7 @@ def test_counts_line_by_line():
         "n_short_words": [4, 1, 1],
         "n_letterless_words": [1, 1, 1],
         "n_stutters": [1, 0, 0],
+        "n_echoes": [1, 0, 0],
         "n_letters": [6, 3, 3],
         "n_capitals": [1, 0, 0],
         "n_digits": [2, 0, 0],
