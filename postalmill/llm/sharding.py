@@ -1,8 +1,9 @@
 """Shards that each hold the corpus's mixture of sources, by proportional stratified interleaving.
 
 The rows of each source are shuffled by a seeded hash, and row r of n gets the fractional rank
-(r + 1/2) / n. Sorting by that rank spreads every source evenly along one sequence, which is cut
-into equal stretches. Row counts differ by at most one, and any run of slots follows the mixture.
+(r + u) / n. Sorting by that rank spreads every source evenly along one sequence, which is cut into
+equal stretches. Row counts differ by at most one, and any run of slots follows the mixture. Each
+source has its own phase u between 0 and 1, or all sources of one row would meet in the middle.
 
 Both sorts go by ranges, so neither a source nor a shard has to fit one task.
 """
@@ -39,8 +40,9 @@ def assign_shards(
     drawn, one, shuffled = stored.read(), F.lit(1), ["draw", "content", "serial"]
     ranked = with_total_before(drawn, "rank", one, shuffled, group=["source"])
     sizes = materialize(drawn.groupBy("source").count()).read()
+    phase = F.xxhash64(F.lit(seed), "source") / 2.0**64 + 0.5
     spread = spread_join(ranked, sizes, ["source"], nulls_equal=True, keys_like=drawn).select(
-        "row", "source", "draw", ((F.col("rank") + 0.5) / F.col("count")).alias("fraction")
+        "row", "source", "draw", ((F.col("rank") + phase) / F.col("count")).alias("fraction")
     )
     placed = with_total_before(spread, "place", one, ["fraction", "draw", "source"])
     scaled, n_rows = f"place * {n_shards}", max(stored.n_rows, 1)

@@ -32,6 +32,12 @@ def test_every_shard_has_the_mixture(spark, settings):
     assert bag(assign_shards(docs, 16, seed=1)) != bag(rows)
 
 
+def test_many_tiny_sources_do_not_crowd_out_a_large_one(spark):
+    docs = spark.range(8_000).selectExpr("id AS doc_id", "if(id % 2 = 0, -1, id) AS source")
+    shares = assign_shards(docs, 8).where("source = -1").groupBy("shard").count().collect()
+    assert [share["count"] for share in shares] == pytest.approx([500] * 8, abs=40)
+
+
 def test_copies_nulls_and_clashing_columns(spark):
     given = [(1, "copy", "a")] * 40 + [(None, None, None)] * 3 + [(2, ODD_TEXTS[-1], "a")]
     extras = {"shard": F.lit("old"), "rank": F.lit(7), "row": F.create_map(F.lit(1), F.lit(2))}
