@@ -43,7 +43,8 @@ def train(kinds: DataFrame) -> DataFrame:
     The weight is the log of how much likelier the clue makes the type than one never seen with it.
     """
     training = kinds.where(F.col("known_type").isNotNull() & ~F.col("held_out"))
-    counts = _with_clues(training).groupBy("clue", "known_type").agg(F.sum("count").alias("n_rows"))
+    clues = _with_clues(_dealt_out(training))
+    counts = clues.groupBy("clue", "known_type").agg(F.sum("count").alias("n_rows"))
     counts = counts.withColumn("support", F.sum("n_rows").over(Window.partitionBy("clue")))
     supported = counts.where((F.col("support") >= MIN_SUPPORT) | (F.col("clue") == _ANY_NAME))
     shares = materialize(supported.withColumn("share", F.col("n_rows") / F.col("support"))).read()
@@ -56,7 +57,7 @@ def train(kinds: DataFrame) -> DataFrame:
 def verdicts(kinds: DataFrame, model: DataFrame) -> DataFrame:
     """The `predicted_type` and `confidence` for each name in a `tally`."""
     evidence = (
-        spread_join(_with_clues(kinds.select("name").distinct()), model, ["clue"])
+        spread_join(_with_clues(_dealt_out(kinds.select("name")).distinct()), model, ["clue"])
         .groupBy("name", F.col("known_type").alias("predicted_type"))
         .agg(
             F.sum("weight").alias("weight"),
@@ -97,12 +98,15 @@ def evaluate(kinds: DataFrame, answers: DataFrame, model: DataFrame) -> DataFram
     )
 
 
+def _dealt_out(names: DataFrame) -> DataFrame:
+    """A name costs far more work than its few bytes suggest, so all tasks get their share."""
+    return names.repartition(shuffle_partitions(names), "name")
+
+
 def _with_clues(names: DataFrame) -> DataFrame:
     """One row per `clue`. A word keeps its borders, so it matters if it is first or last."""
     framed = F.format_string("^%s$", "name")
     words = F.regexp_extract_all(framed, F.lit("(?s)(?=((?:^.| )[^ ]*+ ?))."), 1)
     grams = F.regexp_extract_all(framed, F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}))."), 1)
     clues = F.array_distinct(F.concat(words, grams, F.array(F.lit(_ANY_NAME))))
-    # A name costs far more work than its few bytes suggest, so the names are dealt out evenly.
-    dealt = names.repartition(shuffle_partitions(names), "name")
-    return dealt.withColumn("clue", F.explode_outer(clues))
+    return names.withColumn("clue", F.explode_outer(clues))
