@@ -104,6 +104,7 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> Label
     def share(right: np.ndarray, wrong: np.ndarray, prior: tuple[float, float]) -> np.ndarray:
         return (right + prior[0]) / (right + wrong + sum(prior))
 
+    # The first guess: one objection leaves a document in doubt, and two all but condemn it.
     is_good = 0.5 ** (says_bad.sum(axis=1) ** 2)
     for _ in range(_MAX_ITERATIONS):
         good, bad = counts * is_good, counts * (1 - is_good)
