@@ -20,19 +20,21 @@ def staged(spark, docs, data_dir, folder):
 
 
 def test_each_stage_takes_effect(spark, sample_dir, tmp_path):
+    texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample_dir, "documents")}
+    labels = table_rows(sample_dir, "labels")
+    toxic = {mark["doc_id"] for mark in labels if mark["toxic"]}
+    junk = {mark["doc_id"] for mark in labels if not mark["quality"]}
+    clean = {m["doc_id"] for m in labels if len(words_of(texts[m["doc_id"]])) >= 50} - toxic - junk
+
     given = read_corpus(spark, sample_dir)
-    near_copy = ODD_TEXTS[-1] + " tail"
-    odd = frame(spark, [(None, text, None) for text in [*ODD_TEXTS, near_copy]], DOCUMENTS)
+    anthology = "\n".join(texts[doc_id] for doc_id in sorted(clean)[:60])
+    added = [*ODD_TEXTS, anthology, f"{anthology} tail"]
+    odd = frame(spark, [(None, text, None) for text in added], DOCUMENTS)
     docs = given.union(given.where("doc_id < 20")).unionByName(odd, allowMissingColumns=True)
     clashing = ("score", "kept", "fingerprint", "key", "row", "size", "epoch", "weight", "n_tokens")
     docs = docs.withColumns({name: F.lit("old") for name in clashing})
     civil, sound, unique, mixed, encoded = staged(spark, docs, sample_dir, tmp_path)
 
-    texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample_dir, "documents")}
-    labels = table_rows(sample_dir, "labels")
-    toxic = {mark["doc_id"] for mark in labels if mark["toxic"]}
-    junk = {mark["doc_id"] for mark in labels if not mark["quality"]}
-    clean = {m["doc_id"] for m in labels if len(words_of(texts[m["doc_id"]])) >= 50} - toxic - junk
     assert len(toxic & {row.doc_id for row in civil}) < 0.1 * len(toxic)
     assert not junk & {row.doc_id for row in sound}
     assert len(clean - {row.doc_id for row in sound}) < 0.02 * len(clean)
