@@ -9,6 +9,14 @@ from postalmill.sources.folders import Folder
 
 # Tests run many tiny jobs, which end before optimizing their code could pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Their time goes into compiling plans and creating files, so both are kept down.
+LESS_OVERHEAD = {
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 FORCED_SALTING = {"MIN_HOT_ROWS": 0, "SAMPLE_FRACTION": 1.0}
 
@@ -25,6 +33,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
+            **LESS_OVERHEAD,
         },
     )
     yield session
