@@ -3,9 +3,10 @@
 Messages have `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Every path from a
 root to a leaf is a branch. The best branches of each tree are formatted, one conversation each.
 
-Self-joins double the distance that each message has climbed, so a depth of n takes log(n) of them.
-They carry ids and totals only and are keyed by message, so a large tree spans many tasks. Texts
-follow at the end, and the most that one task ever gathers is a single conversation.
+Self-joins double the distance that each message has climbed, so a depth of n takes log(n) of them,
+and shallow trees drop out while the deep ones go on. The joins carry ids and totals only and are
+keyed by message, so a large tree spans many tasks. Texts follow at the end, and the most that one
+task ever gathers is a single conversation.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 
 from postalmill.functions.text import or_empty
 from postalmill.llm.chat_template import Template
-from postalmill.operators.joins import splittable_join, spread_join, union_all
+from postalmill.operators.joins import matched, splittable_join, spread_join, union_all
 from postalmill.sources.batches import materialize
 
 _MESSAGE = ["conv_id", "message_id"]
 _CONTENT = ["conv_id", "content_id"]
 # `side` is null for the best branch of a tree and names the leaf of any other.
 _BRANCH = ["conv_id", "side", "leaf_id", "score"]
+# Weeding out finished trees takes a join, which pays once so small a share is still climbing.
+_STRAGGLER_SHARE = 0.1
 
 
 def format_reply_trees(
@@ -49,7 +52,8 @@ def format_turns(
 ) -> DataFrame:
     """`format_reply_trees` for (`conv_id`, `turn`, `role`, `text`): each row replies to the last.
 
-    Every row is a message, also a repeated one. Ties in `turn` go by role, then text; nulls last.
+    Every row is a message, also a repeated one. Ties in `turn` go by role, then by how the text
+    opens, then by a hash of all of it; nulls last.
     """
     rows = turns.select("conv_id", "turn", *_content_order())
     in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, rows.columns[1:]))
@@ -75,7 +79,7 @@ def _branch_steps(links: DataFrame, messages: DataFrame, n_branches: int | None)
     replied_to = links.select("conv_id", "parent_id").dropna(subset="parent_id").distinct()
     leaves = splittable_join(rooted, replied_to.toDF(*_MESSAGE), _MESSAGE, "anti", nulls_equal=True)
     branches = leaves.select(
-        *_MESSAGE,
+        "conv_id",
         F.struct("message_id").alias("side"),
         F.col("message_id").alias("leaf_id"),
         (F.col("total") / F.col("depth")).alias("score"),
@@ -88,7 +92,7 @@ def _branch_steps(links: DataFrame, messages: DataFrame, n_branches: int | None)
         branches = chosen.withColumn("side", F.when(rank > 1, F.col("side")))
 
     content_ids = links.select(*_MESSAGE, "content_id")
-    paths = _with_ancestors(branches, jumps)
+    paths = _with_ancestors(materialize(branches.select(*_BRANCH, "depth")).read(), jumps)
     steps = materialize(splittable_join(paths, content_ids, _MESSAGE, nulls_equal=True)).read()
     return _with_texts(steps, links, messages)
 
@@ -129,9 +133,10 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     )
     at_root = F.col("above").isNull()
     rooted, pending, jumps = [pending.where(at_root)], pending.where(~at_root), []
+    within_reach, n_within_reach = rooted[0], 0
     while True:
         jumps.append(pending.select(*_MESSAGE, "above"))
-        onward = union_all([pending, *rooted]).select(
+        onward = pending.unionByName(within_reach).select(
             "conv_id",
             F.col("message_id").alias("above"),
             F.struct("above", "depth", "total").alias("onward"),
@@ -147,22 +152,30 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         rooted.append(written.read().where(at_root))
         pending = written.read().where(~at_root)
         # A deeper path would pass through a depth just reached, so only circles can be left.
-        if not written.n_rows or progress.get["n_rooted"] in (0, written.n_rows):
+        if not written.n_rows or (n_rooted := progress.get["n_rooted"]) in (0, written.n_rows):
             return union_all(rooted), jumps
+        within_reach = within_reach.unionByName(rooted[-1])
+        n_within_reach += n_rooted
+        if written.n_rows - n_rooted < _STRAGGLER_SHARE * n_within_reach:
+            unfinished = materialize(matched(within_reach, pending, ["conv_id"], nulls_equal=True))
+            within_reach, n_within_reach = unfinished.read(), unfinished.n_rows
+
 
+def _with_ancestors(branches: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """A row for each message of each branch. Every distance from a leaf is one sum of jumps.
 
-def _with_ancestors(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """A row for each message on the path to each leaf. Every distance is one sum of jumps."""
-    steps = leaves
+    Jumps are taken from the longest down, and a branch enters at the first that fits into it.
+    """
+    leaves, depth = branches.withColumn("message_id", F.col("leaf_id")), F.col("depth")
+    under_way = []
     for power, jump in reversed(list(enumerate(jumps))):
+        entering = leaves.where(depth.between(2**power + 1, 2 ** (power + 1)))
+        steps = union_all([*under_way, entering])
         here = F.struct("message_id", "depth")
-        there = F.struct(
-            F.col("above").alias("message_id"), (F.col("depth") - 2**power).alias("depth")
-        )
+        there = F.struct(F.col("above").alias("message_id"), (depth - 2**power).alias("depth"))
         joined = splittable_join(steps, jump, _MESSAGE, nulls_equal=True)
-        both = joined.select(*_BRANCH, F.inline(F.array(here, there)))
-        steps = both.where(F.col("depth") > 0)
-    return steps
+        under_way = [joined.select(*_BRANCH, F.inline(F.array(here, there))).where(depth > 0)]
+    return union_all([*under_way, leaves.where(depth == 1)])
 
 
 def _format(steps: DataFrame, template: Template, trained_role: str) -> DataFrame:

@@ -53,6 +53,28 @@ def test_branches_equal_a_walk_up_from_every_leaf(spark, n_branches):
     assert_same_rows([(row.conv_id, *(int(t.text) for t in row.turns)) for row in found], expected)
 
 
+def test_a_few_deep_threads_among_many_short_ones_come_out_whole(spark):
+    lengths = dict(enumerate([1, 2, 3, 4] * 300 + [8, 16, 17])) | {None: 33}
+    # Odd conversations start with a reply to a message that is missing.
+    messages = [
+        (conv_id, i, i - 1 if i or (conv_id or 0) % 2 else None, "user", str(i), 0.0)
+        for conv_id, length in lengths.items()
+        for i in range(length)
+    ]
+    found = read_back(format_reply_trees(frame(spark, messages, MESSAGES)))
+    assert_same_rows(
+        [(row.conv_id, *(int(turn.text) for turn in row.turns)) for row in found],
+        [(conv_id, *range(length)) for conv_id, length in lengths.items()],
+    )
+
+
+@pytest.mark.parametrize("length", [2, 4, 5])
+def test_a_thread_whose_first_message_is_an_orphan(spark, length):
+    messages = [(1, i, i - 1, "user", str(i), 0.0) for i in range(length)]
+    [row] = read_back(format_reply_trees(frame(spark, messages, MESSAGES)))
+    assert [int(turn.text) for turn in row.turns] == list(range(length))
+
+
 def test_orphans_circles_repeats_and_nulls(spark):
     messages = [
         (1, 1, 99, "user", "orphan", None),
