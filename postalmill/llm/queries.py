@@ -89,11 +89,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the rules and by what it redirects to or calls canonical."""
+    """Allow or block every page, by the rules and by the other addresses that lead to it."""
     pages = read_corpus(spark, data_dir, "pages")
     rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
-    judged = urls.judge_urls(pages.select("page_id", "url"), rules, urls.page_links(pages))
-    return judged.drop("url")
+    links = urls.page_links(pages).union(urls.spelling_links(pages))
+    return urls.judge_urls(pages.select("page_id", "url"), rules, links).drop("url")
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:

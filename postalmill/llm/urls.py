@@ -22,6 +22,10 @@ _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _LINK_OR_META = r"(?i)<(?:link|meta)\s[^<>]*>"
 _REFRESH_TARGET = r"""(?i)^[\d.\s]*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)"""
+# Credentials, and what may trail a host's name: the root's dot and a standard or empty port.
+_HOST_TRIMMINGS = r"(?s)^.*@|\.?(?::(?:80|443)?)?\z"
+# The percent codes of letters, digits and -._~, which mean the same when written plainly.
+_UNRESERVED = "2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E"
 
 
 def url_host(url: Column) -> Column:
@@ -37,7 +41,7 @@ def url_path(url: Column) -> Column:
 def page_links(pages: DataFrame, *, url: str = "url", html: str = "html") -> DataFrame:
     """(`url`, `target`) for each canonical link and refresh redirect outside comments and scripts.
 
-    Relative targets are resolved. Add the redirects that a crawler logged with `union`.
+    Targets are resolved and plainly spelled. Add the redirects that a crawler logged with `union`.
     """
     likely = pages.where(F.col(html).rlike("(?i)canonical|refresh"))
     tags = F.regexp_extract_all(F.regexp_replace(html, _NOT_MARKUP, ""), F.lit(_LINK_OR_META), 0)
@@ -49,7 +53,21 @@ def page_links(pages: DataFrame, *, url: str = "url", html: str = "html") -> Dat
     )
     written = F.trim(F.replace(written, F.lit("&amp;"), F.lit("&")))
     found = tagged.select("url", written.alias("written")).where(F.col("written") != "")
-    return found.select("url", _resolved(F.col("url"), F.col("written")).alias("target"))
+    links = found.select("url", _resolved(F.col("url"), F.col("written")).alias("target"))
+    return links.withColumn("target", _plainly_spelled(F.col("target")))
+
+
+def spelling_links(rows: DataFrame, *, url: str = "url") -> DataFrame:
+    """(`url`, `target`) from each address that is a disguise of a plainer one to that one.
+
+    Credentials, a standard port, a dot after the host, dot segments and percent-encoded letters
+    lead to the same page, yet can keep a rule from fitting. A null or hostless URL gives no link.
+    """
+    address, target = F.col("url"), F.col("target")
+    is_odd = url_host(address).rlike(r"[@:]|\.\z") | url_path(address).rlike(r"%|/\.")
+    odd = rows.select(F.col(url).alias("url")).where(is_odd)
+    links = odd.withColumn("target", _plainly_spelled(address))
+    return links.where(_node(address) != _node(target))
 
 
 def judge_urls(
@@ -130,27 +148,38 @@ def _node(url: Column) -> Column:
     return F.concat(F.nullif(url_host(url), F.lit("")), path, _part(url, 3))
 
 
-def _resolved(base: Column, target: Column) -> Column:
-    """The absolute form of a link on the page at `base`."""
+def _plainly_spelled(url: Column) -> Column:
+    """The normal form of an address (RFC 3986, section 6.2). A hostless one stays as it is."""
+    host = F.regexp_replace(url_host(url), _HOST_TRIMMINGS, "")
+    shielded = F.regexp_replace(url_path(url), f"(?i)%(?!{_UNRESERVED})", "%25")
+    path = _without_dot_segments(F.url_decode(F.replace(shielded, F.lit("+"), F.lit("%2B"))))
+    plain = F.concat(F.substring_index(url, "://", 1), F.lit("://"), host, path, _part(url, 3))
+    return F.when(host == "", url).otherwise(plain)
 
+
+def _without_dot_segments(path: Column) -> Column:
     def step(folders: Column, segment: Column) -> Column:
         parent = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(1)))
         onward = F.when(segment == ".", folders).otherwise(F.array_append(folders, segment))
         return F.when(segment == "..", parent).otherwise(onward)
 
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
+    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+
+
+def _resolved(base: Column, target: Column) -> Column:
+    """The absolute form of a link on the page at `base`."""
     scheme = F.concat(F.substring_index(base, "://", 1), F.lit(":"))
     origin = F.concat(scheme, F.lit("//"), url_host(base))
     folder = F.when(target.startswith("/"), "").otherwise(
         F.concat(F.regexp_extract(url_path(base), "(?s)^(.*)/", 1), F.lit("/"))
     )
-    segments = F.split(F.concat(folder, F.regexp_extract(target, "^[^?#]*", 0)), "/")
-    path = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
     return (
         F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
         .when(target.startswith("//"), F.concat(scheme, target))
         .when(target.startswith("#"), base)
         .when(target.startswith("?"), F.concat(origin, url_path(base), target))
-        .otherwise(F.concat(origin, path, F.regexp_extract(target, "(?s)[?#].*", 0)))
+        .otherwise(F.concat(origin, folder, target))
     )
 
 

@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import functions as F
 
 from postalmill.llm import queries
-from postalmill.llm.urls import judge_urls, page_links
+from postalmill.llm.urls import judge_urls, page_links, spelling_links
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import table_rows
 
@@ -91,6 +91,34 @@ def test_links_are_read_from_pages_and_resolved(spark):
     assert_same_rows(found.select("target"), [(target,) for target in targets.values()])
 
 
+def test_disguised_addresses_link_to_their_plain_form(spark):
+    disguises = {
+        "http://user:p@ss@A.net/es/": "http://a.net/es/",
+        "https://a.net.:443/es/?q=%41/..#top": "https://a.net/es/?q=%41/..",
+        "http://a.net:/en/%2e%2E/%65s/x/..": "http://a.net/es/",
+        "http://a.net/%7Ea+b%2F%25%zz%": "http://a.net/~a+b%2F%25%zz%",
+        "http://[::1]:80/é": "http://[::1]/é",
+    }
+    plain = [None, "", "a.net:80/", "http://@/", "http://a.net:8080/.x/%C3%A9", "http://A.net/es/"]
+    rows = frame(spark, [(url, "old") for url in [*disguises, *plain]], "url string, target string")
+    assert_same_rows(spelling_links(rows), disguises.items())
+    assert spelling_links(rows.limit(0)).collect() == []
+
+
+def test_a_disguise_does_not_get_a_page_past_a_block(spark, tmp_path):
+    pages = [
+        (1, "https://a.net:443/es/1", None),
+        (2, "https://b.org/", '<link rel="canonical" href="//me@c.net./%66r/2">'),
+        (3, "https://a.net:443/en/1", None),
+        (4, "https://d.com/", '<link rel="canonical" href="https://a.net:443/es/1">'),
+    ]
+    rows = frame(spark, pages, "page_id bigint, url string, html string")
+    rows.write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.url_verdicts(spark, str(tmp_path)).select("page_id", "verdict", "blocked_alias")
+    blocked = [(1, "block", "a.net/es/1"), (2, "block", "c.net/fr/2")]
+    assert_same_rows(found, [*blocked, (3, "allow", None), (4, "allow", None)])
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert judged(spark, []).collect() == []
     rows = judged(spark, ["http://a.net/es/"]).withColumns({"node": F.lit(1), "row": F.lit(2)})
