@@ -6,6 +6,7 @@ import json
 import logging
 import os
 from collections.abc import Sequence
+from contextlib import nullcontext
 from pathlib import Path
 
 from postalmill.plans import backups, loads, publication, refresh, staging
@@ -15,7 +16,7 @@ from postalmill.schemas import BACKUP, SOURCE_TABLES, WAREHOUSE, WAREHOUSE_LAYOU
 from postalmill.session import TIME_LIMIT_SECONDS, build_session
 from postalmill.sources.database import Database, DatabaseTable
 from postalmill.sources.fixed_paths import PlainTable
-from postalmill.sources.folders import Folder
+from postalmill.sources.folders import Folder, releasing_scratch
 from postalmill.sources.inputs import as_file_lines, read_sources
 from postalmill.sources.tables import Table, Target
 
@@ -23,11 +24,13 @@ SALT_VARIABLE = "POSTALMILL_SALT"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command, and remove the intermediate results that it wrote."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("postalmill").setLevel(logging.INFO)
-    options.command(options)
+    needs_spark = options.command is not list_queries
+    with releasing_scratch(build_session()) if needs_spark else nullcontext():
+        options.command(options)
 
 
 def list_queries(_: argparse.Namespace) -> None:

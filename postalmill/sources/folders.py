@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_JOB_FOLDER_SETTING = "postalmill.scratch.jobDir"
 
 
 @dataclass(frozen=True)
@@ -88,6 +89,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
     Only a local session, which is a single process, may do without that setting.
     """
+    if job_folder := spark.conf.get(_JOB_FOLDER_SETTING, None):
+        return Folder(spark, job_folder).fresh(purpose)
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -107,3 +110,19 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
     finally:
         files, path = folder._locate()
         files.delete(path, True)
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch that a session makes during a block in a `temporary_folder`.
+
+    Results must be stored before the block ends. It covers all threads of the session, so give
+    jobs that run side by side a session each.
+    """
+    outer = spark.conf.get(_JOB_FOLDER_SETTING, "")
+    with temporary_folder(spark, "job") as folder:
+        spark.conf.set(_JOB_FOLDER_SETTING, folder.path)
+        try:
+            yield
+        finally:
+            spark.conf.set(_JOB_FOLDER_SETTING, outer)

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from postalmill.sources.batches import materialize, screen
-from postalmill.sources.folders import scratch_folder
+from postalmill.sources.folders import releasing_scratch, scratch_folder
 from postalmill.sources.tables import Step, Table
 from tests.helpers import assert_same_rows, frame
 
@@ -127,6 +127,19 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert batch.folder.path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_block_releases_its_own_scratch_and_no_other_even_if_it_fails(spark):
+    earlier = materialize(spark.range(1))
+    with releasing_scratch(spark):
+        outer = materialize(spark.range(2))
+        with pytest.raises(TimeoutError), releasing_scratch(spark):
+            inner = materialize(spark.range(3))
+            raise TimeoutError
+        resumed = materialize(outer.read())
+        assert resumed.n_rows == 2 and not inner.folder.exists()
+    assert not outer.folder.exists() and not resumed.folder.exists()
+    assert materialize(earlier.read()).read().count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
