@@ -7,7 +7,8 @@ All but the last return the columns they were given. An empty input gives an emp
 from pyspark.sql import DataFrame, SparkSession
 
 from postalmill.llm import mixing, quality_rules, queries, simhash, toxicity
-from postalmill.sources.batches import materialize
+from postalmill.sources.batches import materialize, write_batch
+from postalmill.sources.folders import temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,8 +47,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, storing each result in the shared folder."""
+    """Apply the stages to a folder's documents, storing each result in the shared folder.
+
+    Each result is about as large as the corpus, so only the last outlasts the run.
+    """
     docs = queries.read_corpus(spark, data_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir)).read()
-    return docs
+    *earlier, (_, last) = STAGES
+    with temporary_folder(spark, "stages") as folder:
+        for name, stage in earlier:
+            docs = write_batch(stage(spark, docs, data_dir), folder / name).read()
+        return materialize(last(spark, docs, data_dir)).read()
