@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from postalmill.llm.queries import read_corpus
+from postalmill.sources.folders import Folder
 from tests.helpers import frame
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, table_rows, words_of
 
@@ -45,6 +46,12 @@ def test_each_stage_takes_effect(spark, sample_dir, tmp_path):
     assert all(row.n_tokens == len(row.token_ids) >= 50 for row in encoded)
 
 
+def test_only_the_last_result_outlasts_a_run(spark, data_root):
+    rows = corpus_pipeline.run(spark, str(data_root / "sf0.001")).collect()
+    assert rows and all(row.n_tokens == len(row.token_ids) for row in rows)
+    assert Folder(spark, spark.conf.get("spark.checkpoint.dir")).names("stages-*") == []
+
+
 def test_a_folder_without_documents(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         read_corpus(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
