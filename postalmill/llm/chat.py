@@ -77,8 +77,10 @@ def _branch_steps(links: DataFrame, messages: DataFrame, n_branches: int | None)
     links = materialize(links.select(*_MESSAGE, "parent_id", "score", "content_id")).read()
     rooted, jumps = _climb(links)
     replied_to = links.select("conv_id", "parent_id").dropna(subset="parent_id").distinct()
-    leaves = splittable_join(rooted, replied_to.toDF(*_MESSAGE), _MESSAGE, "anti", nulls_equal=True)
-    branches = leaves.select(
+    replied_to = replied_to.toDF(*_MESSAGE).withColumn("has_reply", F.lit(True))
+    # An anti join would be pushed into each part of `rooted`, and read the parents once for each.
+    flagged = splittable_join(rooted, replied_to, _MESSAGE, nulls_equal=True)
+    branches = flagged.where(F.isnull("has_reply")).select(
         "conv_id",
         F.struct("message_id").alias("side"),
         F.col("message_id").alias("leaf_id"),
