@@ -19,6 +19,7 @@ from postalmill.llm.training import Examples, sample_examples
 from postalmill.llm.vocabulary import load_vocabulary
 from postalmill.operators.joins import spread_join
 from postalmill.sources.batches import materialize
+from postalmill.sources.folders import scratch_folder
 from postalmill.sources.inputs import literal_rows, table_path
 
 # By label: the number of folds, and the fold that training never sees.
@@ -97,21 +98,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document a shard and a slot, with its stored size and checksum.
+    """Write the documents to shards, and report each one's place, size and checksum as stored.
 
     `law` says what the shards have alike: their numbers of rows. Another number of shards deals all
     rows anew, so there is no `grown_shard` that a row would move to.
     """
-    listed = read_corpus(spark, data_dir).select(
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", "source")
+    path = scratch_folder(spark, "shards").path
+    sharding.write_shards(docs, path, N_SHARDS)
+    stored = spark.read.schema(f"{docs.schema.toDDL()}, slot bigint, shard int").parquet(path)
+    return stored.select(
         "doc_id",
         (F.length(utf8("text")).cast("bigint") + 1).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
-        "source",
-    )
-    return sharding.assign_shards(listed, N_SHARDS).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

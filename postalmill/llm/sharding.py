@@ -8,11 +8,11 @@ source has its own phase u between 0 and 1, or all sources of one row would meet
 Both sorts go by ranges, so neither a source nor a shard has to fit one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmill.llm.totals import with_total_before
-from postalmill.operators.joins import hashable_columns, spread_join
+from postalmill.operators.joins import hashable_columns, shuffle_partitions, spread_join
 from postalmill.sources.batches import materialize
 
 
@@ -64,10 +64,28 @@ def write_shards(
 ) -> None:
     """Write Parquet to a new folder, a subfolder per shard, whose files by name are in slot order.
 
-    Only keys go through the sorts. Rows that repeat a key and source share one slot.
+    Only keys and hashes go through the sorts. Whole rows are shuffled twice: to meet their places,
+    and into their files. Every row gets a slot of its own, also an exact copy.
     """
-    keys = docs.select(key, source).distinct()
-    places = materialize(assign_shards(keys, n_shards, key=key, source=source, seed=seed)).read()
-    placed = spread_join(docs.drop("shard", "slot"), places, [key, source], nulls_equal=True)
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    docs = docs.drop("shard", "slot")
+    rows = docs.select(
+        F.col(key).alias("key"),
+        F.col(source).alias("source"),
+        F.xxhash64(*hashable_columns(docs)).alias("content"),
+        F.struct("*").alias("row"),
+    )
+    places = materialize(assign_shards(rows.drop("row"), n_shards, key="key", seed=seed))
+    n_slots, n_tasks = places.n_rows // n_shards + 1, shuffle_partitions(docs)
+    task = F.expr(f"int((bigint(shard) * {n_slots} + slot) * {n_tasks} div {n_shards * n_slots})")
+    placed = _with_places(rows, places.read()).repartitionById(n_tasks, task)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _with_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Give the n-th row of each `content` the n-th of its places. A join would multiply copies."""
+    places = places.select("key", "source", "content", F.struct("shard", "slot").alias("place"))
+    met = rows.unionByName(places, allowMissingColumns=True).repartition("content")
+    alike = Window.partitionBy("content", F.isnull("row")).orderBy("key", "source", "place")
+    place = F.first("place", ignorenulls=True).over(Window.partitionBy("content", "copy"))
+    paired = met.withColumn("copy", F.row_number().over(alike)).withColumn("place", place)
+    return paired.where(F.col("row").isNotNull()).select("row.*", "place.*")

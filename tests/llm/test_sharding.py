@@ -63,6 +63,22 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select(docs.columns), docs)
 
 
+@pytest.mark.parametrize("n_repeats", [0, 20])
+def test_the_layout_is_that_of_written_shards(spark, settings, tmp_path, n_repeats):
+    given = [(1, "copy", "a"), (1, "same id", "a"), (None, "no id", None)] * n_repeats
+    frame(spark, given, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    settings({"postalmill.scratch.jobDir": str(tmp_path)})
+    rows = queries.shard_layout(spark, str(tmp_path)).collect()
+    assert_well_sharded(rows, 16)
+    [shards] = tmp_path.glob("shards-*")
+    stored = pq.read_table(shards).to_pylist()
+    assert_same_rows([(doc["doc_id"], doc["text"], doc["source"]) for doc in stored], given)
+    assert_same_rows(
+        [(row.shard, row.slot, row.text_crc32) for row in rows],
+        [(doc["shard"], doc["slot"], zlib.crc32(doc["text"].encode())) for doc in stored],
+    )
+
+
 def test_the_layout_of_the_sample(spark, sample_dir):
     rows = queries.shard_layout(spark, sample_dir).collect()
     assert_well_sharded(rows, 16)
