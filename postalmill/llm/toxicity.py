@@ -82,7 +82,6 @@ def drop_toxic(
 def fit_toxicity(
     examples: Examples,
     *,
-    max_subwords: int = 2_000,
     n_dimensions: int = 8,
     n_steps: int = 300,
     sparsity: float = 1e-3,
@@ -90,10 +89,10 @@ def fit_toxicity(
 ) -> SubwordModel:
     """Train subword vectors and the softmax together, with both labels weighing the same.
 
-    Vectors go to the `max_subwords` n-grams most typical of toxic examples, so harmless padding can
-    dilute abuse but never offset it. `sparsity` penalizes each vector's length, the more the less
-    typical its n-gram is. Without toxic examples every text scores near 0, and with nothing else
-    near 1.
+    Every n-gram that is typical of toxic examples gets a vector, and no other, so harmless padding
+    can dilute abuse but never offset it. `sparsity` penalizes each vector's length, the more the
+    less typical its n-gram is. Without toxic examples every text scores near 0, and with nothing
+    else near 1.
     """
     labels = examples.labels
     sizes = np.bincount(labels, minlength=2)
@@ -103,26 +102,28 @@ def fit_toxicity(
         bias = np.array([0.0, 10.0 if sizes[1] else -10.0])
         return SubwordModel(np.zeros(0, np.int64), np.zeros((0, n_dimensions)), weights, bias)
 
-    buckets, ratios = _typical_subwords(examples, max_subwords)
+    buckets, ratios = _typical_subwords(examples)
     rows, columns, shares = _bags(examples.texts, buckets)
-    vectors, bias = random.normal(0, 1e-3, (len(buckets), n_dimensions)), np.array([1.0, -1.0])
-    penalty = 3 * sparsity / ratios[:, None] ** 2
+    # One row for each dimension, in single precision, keeps the passes over all vectors short.
+    vectors = random.normal(0, 1e-3, (n_dimensions, len(buckets))).astype(np.float32)
+    penalty = (3 * sparsity / ratios**2).astype(np.float32)
+    # A softmax over two labels depends only on the difference of their logits.
+    bias, contrast = np.array([1.0, -1.0]), np.array([-1.0, 1.0])
 
     def gradients() -> list[np.ndarray]:
-        projected = vectors @ weights
-        logits = bias + _GAIN * _sparse_product(rows, columns, shares, projected, len(labels))
-        softmax = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
-        errors = (softmax - np.eye(2)[labels]) / (2 * sizes[labels, None])
+        direction = (weights @ contrast).astype(np.float32)
+        leanings = _sparse_product(rows, columns, shares, direction @ vectors, len(labels))
+        errors = (sigmoid(bias @ contrast + _GAIN * leanings) - labels) / (2 * sizes[labels])
         back = _GAIN * _sparse_product(columns, rows, shares, errors, len(buckets))
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        lengths = np.linalg.norm(vectors, axis=0)
         return [
-            back @ weights.T + penalty * vectors / (lengths + 1e-3),
-            vectors.T @ back + sparsity * weights,
-            errors.sum(axis=0),
+            np.outer(direction, back) + vectors * (penalty / (lengths + 1e-3)),
+            np.outer(vectors @ back, contrast) + sparsity * weights,
+            errors.sum() * contrast,
         ]
 
     descend([vectors, weights, bias], gradients, n_steps, rate=0.03)
-    return SubwordModel(buckets, _GAIN * vectors, weights, bias)
+    return SubwordModel(buckets, _GAIN * vectors.T, weights, bias)
 
 
 def subwords(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -159,8 +160,8 @@ def _counted_subwords(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
         first += len(block)
 
 
-def _typical_subwords(examples: Examples, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets most surely commoner in toxic texts, by a G-test, and the log of how much so."""
+def _typical_subwords(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets that are commoner in toxic texts, and the log of how much so."""
     seen = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for rows, buckets, _ in _counted_subwords(examples.texts):
         np.add.at(seen.reshape(-1), (examples.labels[rows] << BUCKET_BITS) | buckets, np.int32(1))
@@ -168,10 +169,9 @@ def _typical_subwords(examples: Examples, limit: int) -> tuple[np.ndarray, np.nd
     exposure = (seen.sum(axis=1, keepdims=True) + 1) / (seen.sum() + 2)
     found = seen[:, buckets] + exposure
     excess = np.log(found / (exposure * found.sum(axis=0)))
-    evidence, ratios = (found * excess).sum(axis=0), excess[1] - excess[0]
-    typical = np.flatnonzero(ratios > _MIN_LOG_RATIO)
-    best = typical[np.argsort(-evidence[typical], kind="stable")[:limit]]
-    return buckets[best], ratios[best]
+    ratios = excess[1] - excess[0]
+    typical = ratios > _MIN_LOG_RATIO
+    return buckets[typical], ratios[typical]
 
 
 def _bags(texts: list[bytes], buckets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -187,4 +187,4 @@ def _bags(texts: list[bytes], buckets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _sparse_product(rows, columns, values, dense: np.ndarray, n_rows: int) -> np.ndarray:
-    return np.stack([np.bincount(rows, values * part[columns], n_rows) for part in dense.T], axis=1)
+    return np.bincount(rows, values * dense[columns], n_rows).astype(np.float32)

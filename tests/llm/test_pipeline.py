@@ -6,7 +6,7 @@ import corpus_pipeline
 from postalmill.llm.queries import read_corpus
 from postalmill.sources.folders import Folder
 from tests.helpers import frame
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, table_rows, words_of
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table_rows, words_of
 
 
 def staged(spark, docs, data_dir, folder):
@@ -30,13 +30,16 @@ def test_each_stage_takes_effect(spark, sample_dir, tmp_path):
     given = read_corpus(spark, sample_dir)
     anthology = "\n".join(texts[doc_id] for doc_id in sorted(clean)[:60])
     added = [*ODD_TEXTS, anthology, f"{anthology} tail"]
-    odd = frame(spark, [(None, text, None) for text in added], DOCUMENTS)
+    # Made-up prose, so that the mix's budget ends among ordinary texts and not inside a huge one.
+    ordinary = [(-i, prose(i, 1_000), "prose") for i in range(1, 121)]
+    odd = frame(spark, [(None, text, None) for text in added] + ordinary, DOCUMENTS)
     docs = given.union(given.where("doc_id < 20")).unionByName(odd, allowMissingColumns=True)
     clashing = ("score", "kept", "fingerprint", "key", "row", "size", "epoch", "weight", "n_tokens")
     docs = docs.withColumns({name: F.lit("old") for name in clashing})
     civil, sound, unique, mixed, encoded = staged(spark, docs, sample_dir, tmp_path)
 
     assert len(toxic & {row.doc_id for row in civil}) < 0.1 * len(toxic)
+    assert ODD_TEXTS[-1] in {row.text for row in civil}
     assert not junk & {row.doc_id for row in sound}
     assert len(clean - {row.doc_id for row in sound}) < 0.02 * len(clean)
 
