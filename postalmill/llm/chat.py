@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 
 from postalmill.functions.text import or_empty
 from postalmill.llm.chat_template import Template
-from postalmill.operators.joins import matched, splittable_join, spread_join, union_all
+from postalmill.operators.joins import (
+    flag_matches,
+    matched,
+    splittable_join,
+    spread_join,
+    union_all,
+)
 from postalmill.sources.batches import materialize
 
 _MESSAGE = ["conv_id", "message_id"]
 _CONTENT = ["conv_id", "content_id"]
+_CONTENT_ORDER = ["role", "wording", "content_id"]
 # `side` is null for the best branch of a tree and names the leaf of any other.
 _BRANCH = ["conv_id", "side", "leaf_id", "score"]
 # Weeding out finished trees takes a join, which pays once so small a share is still climbing.
@@ -42,8 +49,9 @@ def format_reply_trees(
     whose parent is null or missing is a root. Messages that reply in a circle reach no root and are
     in no branch. Of several rows with one id the smallest counts. Other columns are ignored.
     """
-    row = F.min(F.struct("parent_id", *_content_order(), "score")).alias("row")
-    links = messages.groupBy(*_MESSAGE).agg(row).select(*_MESSAGE, "row.*")
+    rows = _with_content_order(messages, [*_MESSAGE, "parent_id"], "score")
+    row = F.min(F.struct("parent_id", *_CONTENT_ORDER, "score")).alias("row")
+    links = rows.groupBy(*_MESSAGE).agg(row).select(*_MESSAGE, "row.*")
     return _format(_branch_steps(links, messages, n_branches), template, trained_role)
 
 
@@ -52,10 +60,10 @@ def format_turns(
 ) -> DataFrame:
     """`format_reply_trees` for (`conv_id`, `turn`, `role`, `text`): each row replies to the last.
 
-    Every row is a message, also a repeated one. Ties in `turn` go by role, then by how the text
-    opens, then by a hash of all of it; nulls last.
+    Every row is a message, also a repeated one. Ties in `turn` go by role, then by the whole text;
+    nulls last.
     """
-    rows = turns.select("conv_id", "turn", *_content_order())
+    rows = _with_content_order(turns, ["conv_id", "turn"])
     in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, rows.columns[1:]))
     parent = F.nullif(F.col("message_id") - 1, F.lit(0))
     numbered = rows.withColumn("message_id", F.row_number().over(in_order))
@@ -67,9 +75,20 @@ def _content_id() -> Column:
     return F.xxhash64(or_empty("role"), or_empty("text")).alias("content_id")
 
 
-def _content_order() -> list[Column]:
-    """What breaks ties between messages without shuffling their texts: their start, then a hash."""
-    return [F.col("role"), F.left("text", F.lit(16)).alias("opening"), _content_id()]
+def _with_content_order(messages: DataFrame, place: list[str], *others: str) -> DataFrame:
+    """The named columns, and `_CONTENT_ORDER`, which sorts one place's messages by role and text.
+
+    To keep texts out of the shuffle, `wording` is just the opening wherever that settles the order.
+    """
+    opening = F.left("text", F.lit(16))
+    tie = F.xxhash64(*place, "role", opening).alias("tie")
+    rows = messages.select(*place, *others, "role", "text", _content_id(), tie)
+    differ = (F.min("content_id") != F.max("content_id")).alias("differ")
+    ties, wording = materialize(rows.groupBy("tie").agg(differ).where("differ")), opening
+    if ties.n_rows:
+        rows = flag_matches(rows, ties.read(), ["tie"], "is_tied")
+        wording = F.when(F.col("is_tied"), F.col("text")).otherwise(opening)
+    return rows.withColumn("wording", wording).select(*place, *others, *_CONTENT_ORDER)
 
 
 def _branch_steps(links: DataFrame, messages: DataFrame, n_branches: int | None) -> DataFrame:

@@ -118,6 +118,16 @@ def test_every_row_is_a_turn_whatever_its_number(spark):
     assert [turn.text for turn in row.turns] == list("aabcd")
 
 
+def test_ties_between_texts_that_open_alike_go_by_the_whole_text(spark):
+    # Made-up turns, most of which differ only after a long common opening.
+    texts = ["A", *(f"Please tell me more about {letter}" for letter in "aabcdefgh"), "Z"]
+    [row] = read_back(format_turns(frame(spark, [(1, 0, "user", t) for t in texts[::-1]], TURNS)))
+    assert [turn.text for turn in row.turns] == texts
+    repeats = frame(spark, [(None, 1, None, "user", text, 0.0) for text in texts[1:]], MESSAGES)
+    [row] = read_back(format_reply_trees(repeats))
+    assert [turn.text for turn in row.turns] == [texts[1]]
+
+
 def test_the_texts_of_plain_conversations_are_shuffled_once(spark):
     turns = frame(spark, [(i // 3, i % 3, "user", "hello") for i in range(30)], TURNS)
     assert final_plan(format_turns(turns)).count("Exchange hashpartitioning") == 1
