@@ -8,13 +8,21 @@ source has its own phase u between 0 and 1, or all sources of one row would meet
 Both sorts go by ranges, so neither a source nor a shard has to fit one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postalmill.llm.totals import with_total_before
-from postalmill.operators.joins import hashable_columns, shuffle_partitions, spread_join
+from postalmill.operators.joins import (
+    hashable_columns,
+    shuffle_partitions,
+    splittable_join,
+    spread_join,
+)
 from postalmill.sources.batches import materialize
 
+# The bound on what `write_shards` broadcasts. A source has up to two stretches for each task.
+MAX_STRETCHES = 250_000
+
 
 def assign_shards(
     rows: DataFrame, n_shards: int, *, key: str = "doc_id", source: str = "source", seed: int = 0
@@ -32,7 +40,7 @@ def assign_shards(
         rows.select(
             F.struct("*").alias("row"),
             F.col(source).alias("source"),
-            F.xxhash64(key, F.lit(seed)).alias("draw"),
+            _draw(key, seed).alias("draw"),
             F.xxhash64(*hashable_columns(rows)).alias("content"),
             F.monotonically_increasing_id().alias("serial"),
         )
@@ -64,8 +72,9 @@ def write_shards(
 ) -> None:
     """Write Parquet to a new folder, a subfolder per shard, whose files by name are in slot order.
 
-    Only keys and hashes go through the sorts. Whole rows are shuffled twice: to meet their places,
-    and into their files. Every row gets a slot of its own, also an exact copy.
+    Only keys and hashes go through the sorts. Whole rows are shuffled once, straight to the task
+    that writes them, and meet their slots there. Just those outside the largest `MAX_STRETCHES`
+    need one more to learn their task. Every row gets a slot of its own, also an exact copy.
     """
     docs = docs.drop("shard", "slot")
     rows = docs.select(
@@ -77,15 +86,53 @@ def write_shards(
     places = materialize(assign_shards(rows.drop("row"), n_shards, key="key", seed=seed))
     n_slots, n_tasks = places.n_rows // n_shards + 1, shuffle_partitions(docs)
     task = F.expr(f"int((bigint(shard) * {n_slots} + slot) * {n_tasks} div {n_shards * n_slots})")
-    placed = _with_places(rows, places.read()).repartitionById(n_tasks, task)
+    planned = places.read().withColumn("task", task)
+    draw = _draw("key", seed)
+    cell = F.floor(draw / 2.0**64 * n_tasks)
+    stretches = F.broadcast(materialize(_stretches(planned, draw, cell)).read())
+
+    def by_stretch(side: DataFrame, how: str) -> DataFrame:
+        side, inside = side.withColumn("cell", cell), draw.between(F.col("first"), F.col("last"))
+        on = ["source", "cell"]
+        found = splittable_join(side, stretches, on, how, nulls_equal=True, where=inside)
+        return found.drop("cell", "first", "last")
+
+    direct = by_stretch(rows, "inner").withColumnRenamed("writer", "task")
+    others = _together(by_stretch(rows, "anti"), by_stretch(planned, "anti"))
+    others = _paired(others.repartition("content"), "content").select(*rows.columns, "place.task")
+    met = _together(direct.unionByName(others), planned).repartitionById(n_tasks, "task")
+    placed = _paired(met, "task", "content").select("row.*", "place.shard", "place.slot")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _with_places(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Give the n-th row of each `content` the n-th of its places. A join would multiply copies."""
-    places = places.select("key", "source", "content", F.struct("shard", "slot").alias("place"))
-    met = rows.unionByName(places, allowMissingColumns=True).repartition("content")
-    alike = Window.partitionBy("content", F.isnull("row")).orderBy("key", "source", "place")
-    place = F.first("place", ignorenulls=True).over(Window.partitionBy("content", "copy"))
+def _draw(key: str, seed: int) -> Column:
+    return F.xxhash64(key, F.lit(seed))
+
+
+def _stretches(places: DataFrame, draw: Column, cell: Column) -> DataFrame:
+    """The largest runs of a source's draws, `first` to `last`, that one task is the `writer` of.
+
+    Places rise with the draws of a source, so no run holds a row of another task. A draw whose
+    rows go to several tasks is in no run. Runs end with their `cell`, by which rows find them.
+    """
+    draws = places.groupBy("source", cell.alias("cell"), draw.alias("draw")).agg(
+        F.min("task").alias("writer"), F.max("task").alias("task"), F.count("*").alias("n_rows")
+    )
+    runs = draws.where("writer = task").groupBy("source", "cell", "writer")
+    runs = runs.agg(
+        F.min("draw").alias("first"), F.max("draw").alias("last"), F.sum("n_rows").alias("n_rows")
+    )
+    return runs.orderBy(F.desc("n_rows")).limit(MAX_STRETCHES).drop("n_rows")
+
+
+def _together(rows: DataFrame, places: DataFrame) -> DataFrame:
+    places = places.withColumn("place", F.struct("shard", "slot", "task")).drop("shard", "slot")
+    return rows.unionByName(places, allowMissingColumns=True)
+
+
+def _paired(met: DataFrame, *group: str) -> DataFrame:
+    """Give the n-th row of each group the n-th of its places. A join would multiply copies."""
+    alike = Window.partitionBy(*group, F.isnull("row")).orderBy("key", "source", "place")
+    place = F.first("place", ignorenulls=True).over(Window.partitionBy(*group, "copy"))
     paired = met.withColumn("copy", F.row_number().over(alike)).withColumn("place", place)
-    return paired.where(F.col("row").isNotNull()).select("row.*", "place.*")
+    return paired.where(F.col("row").isNotNull())

@@ -74,3 +74,16 @@ def final_plan(rows):
     """The physical plan after running it, with the choices that adaptive execution made."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def bytes_shuffled(spark, action):
+    """How many bytes the jobs of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter
 
@@ -5,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postalmill.llm import queries
+from postalmill.llm import queries, sharding
 from postalmill.llm.sharding import assign_shards, write_shards
-from tests.helpers import assert_same_rows, bag, frame
+from tests.helpers import assert_same_rows, bag, bytes_shuffled, frame
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, table_rows
 
 SOURCES = ["hot", "hot", "hot", "hot", "mid", "mid", None]
@@ -63,6 +64,26 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select(docs.columns), docs)
 
 
+def test_texts_are_shuffled_once(spark, tmp_path):
+    chance = random.Random(0)
+    given = [(i, chance.randbytes(2_500).hex(), SOURCES[i % 7]) for i in range(500)]
+    docs, path = frame(spark, given, DOCUMENTS), str(tmp_path / "shards")
+    assert bytes_shuffled(spark, lambda: write_shards(docs, path, 4)) < 1.5 * 5_000 * len(given)
+    assert_same_rows(spark.read.parquet(path).select(docs.columns), given)
+
+
+def test_rows_outside_the_stretches_get_the_same_places(spark, tmp_path, monkeypatch):
+    given = [(i if i % 3 else 0, f"text {i % 5}", SOURCES[i % 7]) for i in range(300)]
+    docs, layouts = frame(spark, given, DOCUMENTS), []
+    for limit in (sharding.MAX_STRETCHES, 5, 0):
+        monkeypatch.setattr(sharding, "MAX_STRETCHES", limit)
+        write_shards(docs, str(tmp_path / str(limit)), 3)
+        layouts.append(spark.read.parquet(str(tmp_path / str(limit))).collect())
+        assert_well_sharded(layouts[-1], 3)
+        assert_same_rows([row[:3] for row in layouts[-1]], given)
+        assert_same_rows(layouts[-1], layouts[0])
+
+
 @pytest.mark.parametrize("n_repeats", [0, 20])
 def test_the_layout_is_that_of_written_shards(spark, settings, tmp_path, n_repeats):
     given = [(1, "copy", "a"), (1, "same id", "a"), (None, "no id", None)] * n_repeats
