@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postalmill.operators.joins import spread_join, union_all
+from postalmill.operators.joins import union_all
 from postalmill.plans import backups, keys, publication, refresh
 from postalmill.plans.runs import STAGES, Run
 from postalmill.queries.workspace import PUBLIC_SALT, Workspace
@@ -74,8 +74,7 @@ def merge_changed_codes(
     work = Workspace(spark, data_dir, work_dir)
     warehouse, quarantine = work.warehouse_by_state(), work.quarantine("refresh")
     actions = refresh.merge_changed_codes(work.dimension(), salt, warehouse, quarantine)
-    merged = spread_join(warehouse.read(), actions, ["codigo"], nulls_equal=True)
-    return merged.fillna("kept", "action")
+    return refresh.with_actions(warehouse.read(), actions)
 
 
 def reload_chosen_states(

@@ -1,5 +1,7 @@
 """What the jobs on the warehouse store, also when they fail or run twice."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from postalmill.schemas import (
 )
 from postalmill.sources.inputs import read_table
 from postalmill.sources.tables import Table
-from tests.helpers import SALT, assert_same_rows, frame, write_data_dir
+from tests.helpers import SALT, assert_same_rows, bytes_shuffled, frame, write_data_dir
 from tests.odd_tables import START
 
 SPACE_TOKEN = "e8LfdlUAmyN4ti7SaBDD"
@@ -96,6 +98,22 @@ def test_a_second_merge_writes_nothing(dimension, warehouse, quarantine):
     assert warehouse.version == version
 
 
+def test_a_merge_shuffles_no_stored_row(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # The old tokens are made up, and long, so that moving them would show.
+    chance, codes = random.Random(0), [f"{i * 49_999:08}" for i in range(1_000)]
+    old = [(code, "BRA", "VZ", *[None] * 3, " ", chance.randbytes(1_000).hex()) for code in codes]
+    streets = [dict(cep=code, ufe_sg="VZ") for code in [*codes[2:], "99999999"]]
+    streets.append(dict(cep=codes[1], ufe_sg="VZ", log_no="New"))
+    data_dir = write_data_dir(tmp_path / "data", dim_postal=old, log_logradouro=streets)
+    merge, rows = QUERIES["merge_changed_codes"], []
+    shuffled = bytes_shuffled(spark, lambda: rows.extend(merge(spark, data_dir).collect()))
+    assert_same_rows([row[:-1] for row in rows if row.action == "kept"], old[2:])
+    changed = [(row.codigo, row.action) for row in rows if row.action != "kept"]
+    assert_same_rows(changed, [(codes[1], "replaced"), ("99999999", "inserted")])
+    assert shuffled < 500 * len(old)
+
+
 def stored_files(work_dir, name):
     return set(Table(work_dir / name).read().inputFiles())
 
